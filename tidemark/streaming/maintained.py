@@ -148,7 +148,8 @@ class SectorSpreadState:
         versioned.write_batch(updates, f"{self.work_dir}/keys", batch_id)
         keys = versioned.read_batches(spark, f"{self.work_dir}/keys", self.KEYS).where(F.col("batch_id") <= batch_id)
         keys = versioned.latest_per_key(keys, ["key"], ["spread", "listings"])
-        total = keys.agg(F.sum(F.col("spread") * F.col("listings")).cast("double").alias("total"))
+        paired = F.when(F.col("listings") > 0, F.col("spread") * F.col("listings"))
+        total = keys.agg(F.sum(paired).cast("double").alias("total"))
         versioned.write_batch(total, f"{self.work_dir}/total", batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
