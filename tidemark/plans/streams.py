@@ -97,10 +97,13 @@ def tick_counts_per_stock_stream(spark: SparkSession, tables_dir: str) -> DataFr
 def distinct_stocks_per_exchange_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct stock codes per exchange value, kept current as quotes arrive."""
     work = fresh_dir(spark, "distinct_stocks_per_exchange_stream")
-    stream = _replayed(spark, tables.quotes(spark, tables_dir), work, REPLAY_BATCHES)
-    counts = running.running_distinct_counts(stream, "exchange", "stock_code", "stocks")
-    running.maintain_keyed(counts, f"{work}/out", f"{work}/checkpoint")
-    return running.read_keyed(spark, f"{work}/out", counts.schema, ["exchange"], ["stocks"])
+    quotes = tables.quotes(spark, tables_dir)
+    stream = _replayed(spark, quotes, work, REPLAY_BATCHES)
+    state = running.DistinctCountState(f"{work}/state", "exchange", "stock_code", quotes.schema["exchange"].dataType,
+                                       "stocks")
+    sightings = running.pair_sightings(stream, "exchange", "stock_code")
+    run_available(sightings.writeStream.outputMode("update").foreachBatch(state.apply), f"{work}/checkpoint")
+    return state.result(spark)
 
 
 # ------------------------------------------------------------- sector spread

@@ -134,7 +134,12 @@ def sector_spread_updates(quotes: DataFrame, assets: DataFrame, key: str = "stoc
 
 
 class SectorSpreadState:
-    """Per-key spread state and the total after every micro-batch, under ``work_dir``."""
+    """Per-key spread state and the total after every micro-batch, under ``work_dir``.
+
+    Each batch writes a full snapshot of the per-key state (one row per key),
+    merged from the previous snapshot and the keys the batch changed, so the
+    work per batch grows with the number of stocks, not with history.
+    """
 
     KEYS = StructType([StructField("key", StringType()), StructField("spread", DoubleType()),
                        StructField("listings", LongType())])
@@ -144,13 +149,20 @@ class SectorSpreadState:
         self.work_dir = work_dir
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
+        """Merge the batch's changed keys (their full running state) into the key snapshot."""
         spark = updates.sparkSession
-        versioned.write_batch(updates, f"{self.work_dir}/keys", batch_id)
-        keys = versioned.read_batches(spark, f"{self.work_dir}/keys", self.KEYS).where(F.col("batch_id") <= batch_id)
-        keys = versioned.latest_per_key(keys, ["key"], ["spread", "listings"])
+        prev = versioned.batch_before(versioned.read_batches(spark, f"{self.work_dir}/keys", self.KEYS), batch_id)
+        merged = prev.withColumn("_newer", F.lit(0)).unionByName(
+            updates.select("key", "spread", "listings").withColumn("_newer", F.lit(1)).withColumn(
+                "batch_id", F.lit(batch_id).cast("bigint")))
+        keys = merged.groupBy("key").agg(F.max_by(F.struct("spread", "listings"), F.col("_newer")).alias("_v")).select(
+            "key", "_v.spread", "_v.listings")
+        keys = keys.persist()
+        versioned.write_batch(keys, f"{self.work_dir}/keys", batch_id)
         paired = F.when(F.col("listings") > 0, F.col("spread") * F.col("listings"))
         total = keys.agg(F.sum(paired).cast("double").alias("total"))
         versioned.write_batch(total, f"{self.work_dir}/total", batch_id)
+        keys.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
         totals = versioned.read_batches(spark, f"{self.work_dir}/total", self.TOTAL)

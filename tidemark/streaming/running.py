@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import versioned
@@ -25,14 +25,45 @@ def running_counts(stream: DataFrame, key: str, alias: str = "count", as_type: s
     return stream.groupBy(key).agg(F.count(F.lit(1)).cast(as_type).alias(alias))
 
 
-def running_distinct_counts(stream: DataFrame, key: str, col: str, alias: str = "distinct") -> DataFrame:
-    """Per-key number of distinct non-NULL ``col`` values seen so far.
+def pair_sightings(stream: DataFrame, key: str, col: str) -> DataFrame:
+    """Per (key, value) pair, the micro-batch time it was first and last seen.
 
-    Streams reject a distinct aggregate, so the (key, value) pairs are first
-    deduplicated in the state store and then counted per key.  A value seen
-    again, late or repeated, never counts twice.
+    A keyed streaming aggregate, so each task pre-aggregates its rows before
+    the shuffle and a hot pair sends one row per task.  The query clock is
+    fixed per micro-batch (and kept on replay), so a pair is new in a batch
+    exactly when its first and last sightings are equal.
     """
-    return stream.dropDuplicates([key, col]).groupBy(key).agg(F.count(col).alias(alias))
+    seen = stream.select(key, col, F.current_timestamp().alias("_seen"))
+    return seen.groupBy(key, col).agg(F.min("_seen").alias("first_seen"), F.max("_seen").alias("last_seen"))
+
+
+class DistinctCountState:
+    """Per-key distinct counts kept from pair sightings, one snapshot per micro-batch.
+
+    Streams reject a distinct aggregate.  Each micro-batch adds its new
+    (key, value) pairs to the previous snapshot of counts, so a value seen
+    again, late or repeated, never counts twice; NULL values give their key
+    a row with 0.
+    """
+
+    def __init__(self, work_dir: str, key: str, col: str, key_type, alias: str = "distinct"):
+        self.path = f"{work_dir}/counts"
+        self.key, self.col, self.alias = key, col, alias
+        self.schema = StructType([StructField(key, key_type), StructField(alias, LongType())])
+
+    def apply(self, sightings: DataFrame, batch_id: int) -> None:
+        spark = sightings.sparkSession
+        fresh = sightings.where(F.col("first_seen") == F.col("last_seen")).groupBy(self.key).agg(
+            F.count(self.col).alias(self.alias)
+        )
+        prev = versioned.batch_before(versioned.read_batches(spark, self.path, self.schema), batch_id)
+        snap = prev.drop("batch_id").unionByName(fresh).groupBy(self.key).agg(
+            F.sum(self.alias).cast("bigint").alias(self.alias)
+        )
+        versioned.write_batch(snap, self.path, batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return versioned.latest_batch(versioned.read_batches(spark, self.path, self.schema)).drop("batch_id")
 
 
 def maintain_keyed(updates: DataFrame, out_dir: str, checkpoint: str, sink_schema: StructType | None = None,
