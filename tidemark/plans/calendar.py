@@ -342,3 +342,32 @@ def request_range_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.split_date_ranges(r, "_start", "_end", "period").select(
         "request_id", F.col("piece").cast("int"), "piece_start", "piece_end"
     )
+
+
+REQUEST_RANGE_PIECES_SQL = """
+WITH p AS (
+  SELECT request_id, period,
+    CASE WHEN regexp_full_match(start_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(start_text AS DATE) END AS s,
+    CASE WHEN regexp_full_match(end_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(end_text AS DATE) END AS e
+  FROM report_requests),
+v AS (SELECT * FROM p WHERE s IS NOT NULL AND e IS NOT NULL AND s <= e),
+days AS (
+  SELECT request_id, CAST(k AS INTEGER) AS piece, CAST(s + CAST(k AS INTEGER) AS DATE) AS piece_start,
+         CAST(s + CAST(k AS INTEGER) AS DATE) AS piece_end
+  FROM v, range(0, (e - s) + 1) r(k) WHERE period = 'day'),
+weeks AS (
+  SELECT request_id, CAST(k AS INTEGER) AS piece, CAST(s + CAST(7 * k AS INTEGER) AS DATE) AS piece_start,
+         least(CAST(s + CAST(7 * k + 6 AS INTEGER) AS DATE), e) AS piece_end
+  FROM v, range(0, (e - s) // 7 + 1) r(k) WHERE period = 'week'),
+months AS (
+  SELECT request_id, CAST(k AS INTEGER) AS piece,
+         greatest(CAST(date_trunc('month', s) + k * INTERVAL 1 MONTH AS DATE), s) AS piece_start,
+         least(last_day(CAST(date_trunc('month', s) + k * INTERVAL 1 MONTH AS DATE)), e) AS piece_end
+  FROM v, range(0, (year(e) * 12 + month(e)) - (year(s) * 12 + month(s)) + 1) r(k) WHERE period = 'month'),
+years AS (
+  SELECT request_id, CAST(k AS INTEGER) AS piece,
+         greatest(make_date(CAST(year(s) + k AS INTEGER), 1, 1), s) AS piece_start,
+         least(make_date(CAST(year(s) + k AS INTEGER), 12, 31), e) AS piece_end
+  FROM v, range(0, year(e) - year(s) + 1) r(k) WHERE period = 'year')
+SELECT * FROM days UNION ALL SELECT * FROM weeks UNION ALL SELECT * FROM months UNION ALL SELECT * FROM years
+"""
