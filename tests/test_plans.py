@@ -1,6 +1,5 @@
 """Plan checks: column pruning, filter pushdown, no Python evaluation, no Cartesian product."""
 
-import importlib
 
 import pytest
 

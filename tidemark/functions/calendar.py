@@ -129,7 +129,7 @@ def end_of_day(d: Column) -> Column:
 def period_bounds(c) -> dict[str, Column]:
     """First and last second of the day, Monday-based week, month and year holding ``c``."""
     d = F.to_date(as_col(c))
-    monday = F.date_trunc("week", as_col(c)).cast("date")
+    monday = F.date_sub(d, F.weekday(d))
     month = F.trunc(d, "month")
     year = F.trunc(d, "year")
     return {

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -60,9 +60,9 @@ def shared_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def sort_rows(df: DataFrame, *keys) -> DataFrame:
-    """Total order on the given keys, ascending unless a key is a Column with its own order."""
-    return df.orderBy(*keys)
-
+    """Total order on the given keys, ascending unless a key is a Column with its own order.
 
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    A global sort range-partitions the rows on sampled key bounds, so no
+    single task receives more than its share unless one key value dominates.
+    """
+    return df.orderBy(*keys)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import aggregates, levels, market
-from tidemark.operators.relational import lookback_filter, project
+from tidemark.operators.relational import lookback_filter, project, sort_rows
 from tidemark.sources import schemas, tables
 
 # Report clock for the look-backs: the close of the last trading session
@@ -275,7 +275,7 @@ def approx_distinct_stocks_per_exchange(spark: SparkSession, tables_dir: str) ->
 def sorted_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store's three declared columns, price as a whole-number decimal, in time then price order."""
     s = tables.snapshots(spark, tables_dir, schemas.SNAPSHOTS_LEVELS)
-    return s.orderBy(F.col("trade_time").asc(), F.col("current_price").asc())
+    return sort_rows(s, F.col("trade_time").asc(), F.col("current_price").asc())
 
 
 SORTED_SNAPSHOTS_SQL = """
