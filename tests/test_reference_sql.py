@@ -6,7 +6,7 @@ import pytest
 
 from conftest import as_bag, duck
 
-MODULES = ["market", "calendar", "messages", "streams"]
+MODULES = ["market", "calendar", "messages", "streams", "feed_quality"]
 
 
 def _cases():
