@@ -71,9 +71,6 @@ class VolumeRatioState:
         key_type = {f.name: f.dataType for f in self.tick_schema.fields}[self.key]
         return StructType([StructField(self.key, key_type), StructField("turnover_sum", DoubleType())])
 
-    def _snapshots(self, spark: SparkSession) -> DataFrame:
-        return versioned.read_batches(spark, self.baselines_path, self._baseline_schema())
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*self._columns()).persist()
@@ -83,10 +80,10 @@ class VolumeRatioState:
             .groupBy(self.key)
             .agg(F.sum(self.value).alias("turnover_sum"))
         )
-        prev = versioned.batch_before(self._snapshots(spark), batch_id).drop("batch_id")
+        prev = versioned.newest(spark, self.baselines_path, self._baseline_schema(), before=batch_id).drop("batch_id")
         snap = prev.unionByName(partial).groupBy(self.key).agg(F.sum("turnover_sum").alias("turnover_sum"))
         versioned.write_batch(snap, self.baselines_path, batch_id)
-        current = self._snapshots(spark).where(F.col("batch_id") == batch_id).drop("batch_id")
+        current = versioned.read_batch(spark, self.baselines_path, self._baseline_schema(), batch_id).drop("batch_id")
         ratios = self._ratios(batch, current).select("volume_ratio")
         insert_into(ratios, self.sink_path, batch_id=batch_id)
         batch.unpersist()
@@ -106,7 +103,7 @@ class VolumeRatioState:
         """Current ratio of every arrived tick, one row per ``row_id``."""
         arrivals = versioned.read_batches(spark, self.arrivals_path, self._arrivals_schema())
         arrivals = arrivals.drop("batch_id").dropDuplicates([self.row_id])
-        current = versioned.latest_batch(self._snapshots(spark)).drop("batch_id")
+        current = versioned.newest(spark, self.baselines_path, self._baseline_schema()).drop("batch_id")
         return self._ratios(arrivals, current)
 
 
@@ -151,7 +148,7 @@ class SectorSpreadState:
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Merge the batch's changed keys (their full running state) into the key snapshot."""
         spark = updates.sparkSession
-        prev = versioned.batch_before(versioned.read_batches(spark, f"{self.work_dir}/keys", self.KEYS), batch_id)
+        prev = versioned.newest(spark, f"{self.work_dir}/keys", self.KEYS, before=batch_id)
         merged = prev.withColumn("_newer", F.lit(0)).unionByName(
             updates.select("key", "spread", "listings").withColumn("_newer", F.lit(1)).withColumn(
                 "batch_id", F.lit(batch_id).cast("bigint")))
@@ -165,8 +162,7 @@ class SectorSpreadState:
         keys.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        totals = versioned.read_batches(spark, f"{self.work_dir}/total", self.TOTAL)
-        return versioned.latest_batch(totals).select("total")
+        return versioned.newest(spark, f"{self.work_dir}/total", self.TOTAL).select("total")
 
 
 # ---------------------------------------------------------- top price levels
@@ -189,11 +185,11 @@ class TopLevelsState:
     def apply(self, closed: DataFrame, batch_id: int) -> None:
         spark = closed.sparkSession
         rows = closed.select(self.key, self.price, *window_bounds("window"))
-        prev = versioned.batch_before(versioned.read_batches(spark, self.path, self.schema), batch_id)
+        prev = versioned.newest(spark, self.path, self.schema, before=batch_id)
         rows = rows.unionByName(prev.drop("batch_id"))
         top = rows.orderBy(*level_order(self.price, self.key)).limit(self.n)
         versioned.write_batch(top, self.path, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        top = versioned.latest_batch(versioned.read_batches(spark, self.path, self.schema)).drop("batch_id")
+        top = versioned.newest(spark, self.path, self.schema).drop("batch_id")
         return top.orderBy(*level_order(self.price, self.key))

@@ -56,14 +56,14 @@ class DistinctCountState:
         fresh = sightings.where(F.col("first_seen") == F.col("last_seen")).groupBy(self.key).agg(
             F.count(self.col).alias(self.alias)
         )
-        prev = versioned.batch_before(versioned.read_batches(spark, self.path, self.schema), batch_id)
+        prev = versioned.newest(spark, self.path, self.schema, before=batch_id)
         snap = prev.drop("batch_id").unionByName(fresh).groupBy(self.key).agg(
             F.sum(self.alias).cast("bigint").alias(self.alias)
         )
         versioned.write_batch(snap, self.path, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return versioned.latest_batch(versioned.read_batches(spark, self.path, self.schema)).drop("batch_id")
+        return versioned.newest(spark, self.path, self.schema).drop("batch_id")
 
 
 def maintain_keyed(updates: DataFrame, out_dir: str, checkpoint: str, sink_schema: StructType | None = None,

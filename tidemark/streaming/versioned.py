@@ -46,12 +46,42 @@ def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFra
     return df.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def latest_batch(df: DataFrame) -> DataFrame:
-    """Rows of the newest batch only (one-row broadcast of the newest id)."""
-    top = df.agg(F.max("batch_id").alias("_top"))
-    return df.join(F.broadcast(top), F.col("batch_id") == F.col("_top")).drop("_top")
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the committed batches under ``path``, from its partition folder names.
 
+    Only the folder listing is read, one entry per batch, never the rows.
+    A partition folder appears when its write commits, so a batch that
+    failed half-way is not listed.
+    """
+    if not exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def read_batch(spark: SparkSession, path: str, schema: StructType, batch_id: int, fmt: str = "parquet") -> DataFrame:
+    """Rows of one batch with their ``batch_id``, reading only that batch's folder."""
+    data = StructType([f for f in schema.fields if f.name != "batch_id"])
+    rows = spark.read.schema(data).format(fmt).load(f"{path}/batch_id={int(batch_id)}")
+    return rows.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+
+
+def newest(spark: SparkSession, path: str, schema: StructType, before: int | None = None,
+           fmt: str = "parquet") -> DataFrame:
+    """Rows of the newest committed batch (older than ``before`` when given); empty when there is none.
 
-def batch_before(df: DataFrame, batch_id: int) -> DataFrame:
-    """Rows of the newest batch older than ``batch_id``: the state a replayed batch starts from."""
-    return latest_batch(df.where(F.col("batch_id") < batch_id))
+    A micro-batch reads the state it starts from with ``before=batch_id``,
+    so a replayed batch starts from the same state as its first attempt.
+    The cost is one batch's rows, however many batches came before.
+    """
+    ids = [i for i in batch_ids(spark, path) if before is None or i < before]
+    if not ids:
+        return read_batches(spark, f"{path}/_none", schema, fmt)
+    return read_batch(spark, path, schema, ids[-1], fmt)
