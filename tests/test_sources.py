@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from tidemark.operators import levels
-from tidemark.sources import generate, jdbc, schemas
+from tidemark.sources import generate, jdbc, replay, schemas, tables
 from tidemark.sources.topics import file_topic_source
 from tidemark.streaming.runner import run_available
 from tidemark.workspace import fresh_dir
@@ -102,3 +102,21 @@ def test_generated_stream_feeds_windows(spark):
     assert rows.count() > 0
     assert levels.window_totals(rows, "trade_time", "stock_code", "turnover").count() > 0
     assert rows.where(F.col("turnover") < 1).count() == 0
+
+
+def test_replay_reads_contiguous_ranges_in_arrival_order(spark, sf001):
+    snaps = tables.snapshots(spark, sf001).select("id", "stock_code", "trade_time")
+    work = fresh_dir(spark, "test-replay-order")
+    staged = replay.stage_replay(snaps, f"{work}/replay", [F.col("id")], 5, end_marker_col="trade_time")
+    seen = []
+
+    def record(batch, batch_id):
+        seen.append((batch_id, *batch.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()))
+
+    run_available(replay.read_replay(spark, staged, snaps.schema).writeStream.foreachBatch(record), f"{work}/checkpoint")
+    seen.sort()
+    ranges, marker = seen[:-1], seen[-1]
+    assert len(ranges) == 5
+    assert sum(r[3] for r in ranges) == snaps.count()
+    assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
+    assert marker[1:] == (None, None, 1)

@@ -18,7 +18,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
 # Event time of the end marker: later than any real event.
 END_MARKER_TIME = "9000-01-01 00:00:00"
@@ -40,8 +40,9 @@ def stage_replay(
 
     ``order_cols`` give the arrival order (the table's own row order when
     omitted).  Rows are cut into ``slices`` contiguous ranges by a sampled
-    range partitioning, written once partitioned by range, then copied one
-    range per write so that file times follow arrival order.
+    range partitioning and written in one job, one folder per range; the
+    files are then moved into the data folder with modification times set
+    in range order, which is the order the file stream source reads them.
     """
     spark = df.sparkSession
     data_dir = f"{stage_dir}/data"
@@ -58,10 +59,7 @@ def stage_replay(
             .write.partitionBy("_slice")
             .parquet(ranges_dir)
         )
-        staged = spark.read.schema(StructType([*df.schema.fields, StructField("_slice", IntegerType())])).parquet(ranges_dir)
-        for k in range(slices):
-            part = staged.where(F.col("_slice") == k).drop("_slice")
-            part.coalesce(1).write.mode("append").parquet(data_dir)
+        _line_up(spark, ranges_dir, data_dir)
     if end_marker_col:
         marker = spark.range(1).select(
             *[
@@ -73,6 +71,39 @@ def stage_replay(
     return data_dir
 
 
+def _line_up(spark: SparkSession, ranges_dir: str, data_dir: str) -> None:
+    """Move the range files written under ``ranges_dir`` into ``data_dir``, oldest first.
+
+    Each file gets a modification time one second after the previous
+    range's, all in the past, so the stream reads the ranges in order and
+    later appends (the end marker) come after them.  Only file metadata is
+    touched; no rows are read or rewritten.
+    """
+    jvm = spark.sparkContext._jvm
+    path_cls = jvm.org.apache.hadoop.fs.Path
+    src = path_cls(ranges_dir)
+    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    ranges = []
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("_slice="):
+            ranges.append((int(name.split("=", 1)[1]), status.getPath()))
+    files = []
+    for _, folder in sorted(ranges):
+        names = sorted(
+            st.getPath().getName() for st in fs.listStatus(folder) if st.isFile() and st.getPath().getName().endswith(".parquet")
+        )
+        files.extend(path_cls(folder, n) for n in names)
+    target_dir = path_cls(data_dir)
+    fs.mkdirs(target_dir)
+    first = jvm.java.lang.System.currentTimeMillis() - (len(files) + 1) * 1000
+    for i, source in enumerate(files):
+        target = path_cls(target_dir, f"range-{i:08d}.parquet")
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
+        fs.setTimes(target, first + i * 1000, -1)
+
+
 def read_replay(spark: SparkSession, data_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
     """Streaming read of a staged replay, ``files_per_batch`` staged files per micro-batch."""
     return (
