@@ -29,6 +29,8 @@ REPLAY_BATCHES = 4
 LATE_STUDY_ROWS_PER_BATCH = 540
 # Rows per micro-batch of the high-rate job: 4,000 ticks/s on a 3 s trigger.
 HIGH_RATE_ROWS_PER_BATCH = 12_000
+# Refresh interval of the jobs that emit results in small timed batches.
+REFRESH_TRIGGER = "3 seconds"
 
 
 def _replayed(spark: SparkSession, df: DataFrame, work: str, slices: int, order_cols=None,
@@ -41,14 +43,15 @@ def _replayed(spark: SparkSession, df: DataFrame, work: str, slices: int, order_
 
 
 def _volume_ratio_stream(spark: SparkSession, tables_dir: str, job: str, *, recent: bool, scale: float = 1.0,
-                         slices: int | None = None, rows_per_batch: int | None = None) -> DataFrame:
+                         slices: int | None = None, rows_per_batch: int | None = None,
+                         trigger: str | None = None) -> DataFrame:
     work = fresh_dir(spark, job)
     ticks = tables.ticks(spark, tables_dir)
     if rows_per_batch:
         slices = replay.slices_for(ticks, rows_per_batch)
     stream = _replayed(spark, ticks, work, slices or REPLAY_BATCHES)
     state = VolumeRatioState(f"{work}/state", ticks.schema, recent=recent, scale=scale)
-    run_available(stream.writeStream.foreachBatch(state.apply), f"{work}/checkpoint")
+    run_available(stream.writeStream.foreachBatch(state.apply), f"{work}/checkpoint", trigger)
     return state.result(spark)
 
 
@@ -58,30 +61,31 @@ def volume_ratio_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def volume_ratio_recent_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming recent volume ratio, written to the one-column volume-ratio sink per batch."""
-    return _volume_ratio_stream(spark, tables_dir, "volume_ratio_recent_stream", recent=True)
+    """Streaming recent volume ratio, written to the one-column volume-ratio sink every 3 seconds."""
+    return _volume_ratio_stream(spark, tables_dir, "volume_ratio_recent_stream", recent=True, trigger=REFRESH_TRIGGER)
 
 
 def volume_ratio_recent_scaled_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming recent volume ratio over five times the baseline."""
-    return _volume_ratio_stream(spark, tables_dir, "volume_ratio_recent_scaled_stream", recent=True, scale=5.0)
+    """Streaming recent volume ratio over five times the baseline, refreshed every 3 seconds."""
+    return _volume_ratio_stream(spark, tables_dir, "volume_ratio_recent_scaled_stream", recent=True, scale=5.0,
+                                trigger=REFRESH_TRIGGER)
 
 
 def volume_ratio_high_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming recent volume ratio at about 4,000 ticks per second (12,000 per 3 s batch)."""
     return _volume_ratio_stream(spark, tables_dir, "volume_ratio_high_rate_stream", recent=True,
-                                rows_per_batch=HIGH_RATE_ROWS_PER_BATCH)
+                                rows_per_batch=HIGH_RATE_ROWS_PER_BATCH, trigger=REFRESH_TRIGGER)
 
 
 # ------------------------------------------------------------- keyed running
 
 
 def running_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-stock running turnover totals and tick counts over all history."""
+    """Per-stock running turnover totals and tick counts over all history, changed stocks emitted every 3 seconds."""
     work = fresh_dir(spark, "running_turnover_stream")
     stream = _replayed(spark, tables.ticks(spark, tables_dir), work, REPLAY_BATCHES)
     totals = running.running_totals(stream, "stock_code", "turnover")
-    running.maintain_keyed(totals, f"{work}/out", f"{work}/checkpoint")
+    running.maintain_keyed(totals, f"{work}/out", f"{work}/checkpoint", trigger=REFRESH_TRIGGER)
     return running.read_keyed(spark, f"{work}/out", totals.schema, ["stock_code"], ["total_turnover", "ticks"])
 
 
