@@ -50,3 +50,4 @@ def test_volume_ratio_skips_python_and_joins_by_key(spark, sf001):
     plan = _plan(market.volume_ratio(spark, sf001))
     assert "HashJoin" in plan
     assert "Python" not in plan
+

@@ -10,6 +10,8 @@ from tidemark.operators import calendar as jobs
 from tidemark.operators import levels, market, messages
 from tidemark.sources import schemas
 
+from conftest import as_bag
+
 T = dt.datetime(2024, 3, 4, 9, 30)
 
 
@@ -158,3 +160,17 @@ def test_empty_input(spark):
     quotes = spark.createDataFrame([], schemas.QUOTES)
     assets = spark.createDataFrame([], schemas.ASSETS)
     assert market.sector_spread(quotes, assets).collect()[0]["total"] is None
+
+
+def test_recent_ratio_sink_holds_one_double_column_of_the_returned_ratios(spark, odd):
+    from pyspark.sql.types import DoubleType
+
+    from tidemark.plans import market as market_jobs
+    from tidemark.workspace import fresh_dir
+
+    sink = f"{fresh_dir(spark, 'test-ratio-sink')}/sink"
+    ratios = market_jobs.volume_ratio_recent(spark, odd, sink_dir=sink)
+    written = spark.read.parquet(sink)
+    assert [(f.name, f.dataType) for f in written.schema.fields] == [("volume_ratio", DoubleType())]
+    assert ratios.count() == spark.read.parquet(f"{odd}/company_ticks.parquet").count()
+    assert as_bag(written.collect()) == as_bag(ratios.select("volume_ratio").collect())

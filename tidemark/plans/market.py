@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.operators import aggregates, levels, market
 from tidemark.operators.relational import lookback_filter, project, sort_rows
 from tidemark.sources import schemas, tables
+from tidemark.sources.sinks import insert_into
+from tidemark.workspace import fresh_dir
 
 # Report clock for the look-backs: the close of the last trading session
 # the market tables cover.
@@ -51,11 +53,22 @@ FROM company_ticks t LEFT JOIN b ON t.stock_code = b.stock_code
 """
 
 
-def volume_ratio_recent(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Volume ratio given only to ticks passing the recency test inside the join."""
-    return market.volume_ratio(
+def volume_ratio_recent(spark: SparkSession, tables_dir: str, sink_dir: str | None = None) -> DataFrame:
+    """Volume ratio given only to ticks passing the recency test inside the join.
+
+    The ratios are written once under a fresh folder of the shared work
+    area, and their ``volume_ratio`` column is inserted by position into the
+    declared one-column DOUBLE sink at ``sink_dir`` (beside them when not
+    given).  The returned rows are the ones written.
+    """
+    ratios = market.volume_ratio(
         tables.ticks(spark, tables_dir), keep=TICK_COLUMNS, recent_seconds=market.RECENT_LOOKBACK_SECONDS
     )
+    work = fresh_dir(spark, "volume_ratio_recent")
+    ratios.write.parquet(f"{work}/ratios")
+    written = spark.read.schema(ratios.schema).parquet(f"{work}/ratios")
+    insert_into(written.select("volume_ratio"), sink_dir or f"{work}/sink", schemas.VOLUME_RATIO_SINK)
+    return written
 
 
 VOLUME_RATIO_RECENT_SQL = """

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 from tidemark.operators.joins import checked_broadcast
 from tidemark.operators.levels import level_order
 from tidemark.operators.market import BASELINE_MINUTES
+from tidemark.sources import schemas
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import versioned
 from tidemark.streaming.event_time import window_bounds
@@ -41,12 +42,14 @@ class VolumeRatioState:
 
     def __init__(self, work_dir: str, tick_schema: StructType, key: str = "stock_code", value: str = "turnover",
                  stamp: str = "trade_date", row_id: str = "tick_id", keep=("tick_id", "stock_code", "trade_time"),
-                 recent: bool = False, scale: float = 1.0, minutes: int = BASELINE_MINUTES):
+                 recent: bool = False, scale: float = 1.0, minutes: int = BASELINE_MINUTES,
+                 sink_schema: StructType = schemas.VOLUME_RATIO_SINK):
         self.work_dir = work_dir
         self.tick_schema = tick_schema
         self.key, self.value, self.stamp, self.row_id = key, value, stamp, row_id
         self.keep = tuple(keep)
         self.recent, self.scale, self.minutes = recent, scale, minutes
+        self.sink_schema = sink_schema
 
     @property
     def arrivals_path(self):
@@ -85,7 +88,7 @@ class VolumeRatioState:
         versioned.write_batch(snap, self.baselines_path, batch_id)
         current = versioned.read_batch(spark, self.baselines_path, self._baseline_schema(), batch_id).drop("batch_id")
         ratios = self._ratios(batch, current).select("volume_ratio")
-        insert_into(ratios, self.sink_path, batch_id=batch_id)
+        insert_into(ratios, self.sink_path, self.sink_schema, batch_id=batch_id)
         batch.unpersist()
 
     def _ratios(self, ticks: DataFrame, sums: DataFrame) -> DataFrame:
