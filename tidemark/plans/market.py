@@ -340,3 +340,30 @@ SELECT date_trunc('minute', trade_time) AS window_start, stock_code,
        COUNT(DISTINCT current_price)::BIGINT AS levels
 FROM market_snapshots WHERE trade_time IS NOT NULL GROUP BY 1, 2
 """
+
+
+def tick_turnover_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct stocks, ticks and turnover per exchange prefix of the stock code.
+
+    The prefix is the code's text before its first dash, exactly as
+    written, so lower-case or space-padded prefixes show up as groups of
+    their own; a NULL code gives a NULL prefix.  A handful of prefixes each
+    hold many stocks, and one stock a tenth of all ticks: the sums are
+    partial per task, and the distinct count first reduces the rows to
+    distinct (prefix, code) pairs spread over all partitions.
+    """
+    t = tables.ticks(spark, tables_dir).select(
+        F.substring_index("stock_code", "-", 1).alias("exchange"), "stock_code", "turnover"
+    )
+    return t.groupBy("exchange").agg(
+        F.countDistinct("stock_code").alias("stocks"),
+        F.count(F.lit(1)).alias("ticks"),
+        F.sum("turnover").alias("total_turnover"),
+    )
+
+
+TICK_TURNOVER_BY_EXCHANGE_SQL = """
+SELECT split_part(stock_code, '-', 1) AS exchange, COUNT(DISTINCT stock_code)::BIGINT AS stocks,
+       COUNT(*)::BIGINT AS ticks, SUM(turnover) AS total_turnover
+FROM company_ticks GROUP BY 1
+"""
