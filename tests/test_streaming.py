@@ -3,12 +3,14 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidemark.operators import market
 from tidemark.plans import market as market_jobs
 from tidemark.sources import replay, schemas, tables
-from tidemark.streaming import event_time, running
+from tidemark.streaming import event_time, running, versioned
 from tidemark.streaming.late import LateRowTracker
 from tidemark.streaming.maintained import SectorSpreadState, VolumeRatioState, sector_spread_updates
 from tidemark.streaming.routing import ClientRouter
@@ -167,3 +169,43 @@ def test_declared_sink_matches_by_position(spark, odd):
     counts = market_jobs.tick_counts_per_stock(spark, odd).toDF("code", "n")
     out = conform(counts, schemas.TICK_COUNT_SINK)
     assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in schemas.TICK_COUNT_SINK]
+
+
+def _tick_rows(spark, rows):
+    # Made-up ticks: (tick_id, stock_code, turnover, day of March 2024, hour); trade_time equals trade_date.
+    out = []
+    for tick_id, code, turnover, day, hour in rows:
+        stamp = None if day is None else dt.datetime(2024, 3, day, hour)
+        out.append((tick_id, code, turnover, 1.0, 1.0, stamp, stamp))
+    return spark.createDataFrame(out, schemas.TICKS)
+
+
+def test_elapsed_stream_drops_ticks_that_leave_the_lookback(spark):
+    from tidemark.streaming.maintained import ElapsedVolumeRatioState
+
+    work = fresh_dir(spark, "test-elapsed-stream")
+    state = ElapsedVolumeRatioState(f"{work}/state", schemas.TICKS)
+    batches = [
+        [(1, "A", 10.0, 1, 10), (2, "A", 20.0, 3, 10), (3, "B", 4.0, 1, 11), (4, "A", 1.0, None, 0)],
+        [(5, "A", 30.0, 8, 10), (5, "A", 30.0, 8, 10), (6, None, 2.0, 8, 11)],
+        [(7, "A", 5.0, 12, 10), (8, "A", 7.0, 2, 10), (9, "B", 0.5, 12, 9)],
+    ]
+    frames = [_tick_rows(spark, b) for b in batches]
+    state.apply(frames[0], 0)
+    state.apply(frames[1], 1)
+    # After the second batch the clock is March 8 11:00 and the look-back starts March 3 11:00:
+    # A keeps both copies of tick 5 (its day-3 tick has left), B's only tick has left.
+    sums = {r["stock_code"]: float(r["turnover_sum"]) for r in
+            versioned.newest(spark, state.baselines_path, state._baseline_schema()).collect()}
+    assert sums == {"A": 60.0, "B": 0.0}
+    state.apply(frames[2], 2)
+    state.apply(frames[2], 2)
+    got = {r["tick_id"]: r["volume_ratio"] for r in state.result(spark).collect()}
+    # Clock March 12 10:00, look-back from March 7 10:00: A sums 30 + 30 + 5, B sums 0.5;
+    # the late tick 8 (March 2) arrives outside the look-back and never counts.
+    assert got[1] == pytest.approx(10.0 / (65.0 / 1200)) and got[8] == pytest.approx(7.0 / (65.0 / 1200))
+    assert got[9] == pytest.approx(1200.0) and got[3] == pytest.approx(4.0 / (0.5 / 1200))
+    assert got[6] is None and len(got) == 9
+    everything = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    expected = market.volume_ratio(everything, mode="elapsed", as_of="2024-03-12 10:00:00").dropDuplicates(["tick_id"])
+    assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())

@@ -18,7 +18,8 @@ from tidemark.sources import replay, schemas, tables
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import event_time, running, versioned
 from tidemark.streaming.late import LateRowTracker
-from tidemark.streaming.maintained import SectorSpreadState, TopLevelsState, VolumeRatioState, sector_spread_updates
+from tidemark.streaming.maintained import (ElapsedVolumeRatioState, SectorSpreadState, TopLevelsState, VolumeRatioState,
+                                          sector_spread_updates)
 from tidemark.streaming.routing import ClientRouter
 from tidemark.streaming.runner import run_available
 from tidemark.workspace import fresh_dir
@@ -77,6 +78,21 @@ def volume_ratio_high_rate_stream(spark: SparkSession, tables_dir: str) -> DataF
                                 rows_per_batch=HIGH_RATE_ROWS_PER_BATCH, trigger=REFRESH_TRIGGER)
 
 
+def volume_ratio_elapsed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tick's volume ratio against a five-day baseline that slides with the newest stamp.
+
+    The clock is the newest trade_date seen so far; as it advances, ticks
+    stamped more than five days before it leave their stock's baseline, and
+    the ratios of all that stock's ticks change with it.
+    """
+    work = fresh_dir(spark, "volume_ratio_elapsed_stream")
+    ticks = tables.ticks(spark, tables_dir)
+    stream = _replayed(spark, ticks, work, REPLAY_BATCHES)
+    state = ElapsedVolumeRatioState(f"{work}/state", ticks.schema)
+    run_available(stream.writeStream.foreachBatch(state.apply), f"{work}/checkpoint")
+    return state.result(spark)
+
+
 # ------------------------------------------------------------- keyed running
 
 
@@ -223,6 +239,14 @@ VOLUME_RATIO_STREAM_SQL = _one_row_per_tick(market.VOLUME_RATIO_SQL)
 VOLUME_RATIO_RECENT_STREAM_SQL = _one_row_per_tick(market.VOLUME_RATIO_RECENT_SQL)
 VOLUME_RATIO_RECENT_SCALED_STREAM_SQL = _one_row_per_tick(market.VOLUME_RATIO_RECENT_SCALED_SQL)
 VOLUME_RATIO_HIGH_RATE_STREAM_SQL = VOLUME_RATIO_RECENT_STREAM_SQL
+VOLUME_RATIO_ELAPSED_STREAM_SQL = """
+WITH c AS (SELECT MAX(trade_date) AS as_of FROM company_ticks),
+b AS (
+  SELECT stock_code, SUM(turnover) / 1200.0 AS avg_cnt FROM company_ticks, c
+  WHERE trade_date BETWEEN c.as_of - INTERVAL 5 DAY AND c.as_of GROUP BY stock_code)
+SELECT DISTINCT t.tick_id, t.stock_code, t.trade_time, t.turnover / NULLIF(b.avg_cnt, 0) AS volume_ratio
+FROM company_ticks t LEFT JOIN b ON t.stock_code = b.stock_code
+"""
 RUNNING_TURNOVER_STREAM_SQL = market.TURNOVER_TOTALS_PER_STOCK_SQL
 TICK_COUNTS_PER_STOCK_STREAM_SQL = market.TICK_COUNTS_PER_STOCK_SQL
 DISTINCT_STOCKS_PER_EXCHANGE_STREAM_SQL = market.DISTINCT_STOCKS_PER_EXCHANGE_SQL

@@ -9,13 +9,16 @@ replayed micro-batch rewrites its own output and never counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, LongType, StringType, StructField,
+                               StructType, TimestampNTZType)
 
 from tidemark.operators.joins import checked_broadcast
 from tidemark.operators.levels import level_order
-from tidemark.operators.market import BASELINE_MINUTES
+from tidemark.operators.market import BASELINE_ELAPSED_SECONDS, BASELINE_MINUTES, RECENT_LOOKBACK_SECONDS
 from tidemark.sources import schemas
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import versioned
@@ -91,14 +94,21 @@ class VolumeRatioState:
         insert_into(ratios, self.sink_path, self.sink_schema, batch_id=batch_id)
         batch.unpersist()
 
-    def _ratios(self, ticks: DataFrame, sums: DataFrame) -> DataFrame:
+    def _recent_condition(self, clock=None) -> Column:
+        """The feed's written recency test: any tick with a stamp is recent."""
+        return F.col(self.stamp).isNotNull()
+
+    def _ratios(self, ticks: DataFrame, sums: DataFrame, clock=None) -> DataFrame:
         b = checked_broadcast(
-            sums.select(F.col(self.key).alias("_bkey"), (F.col("turnover_sum") / F.lit(float(self.minutes))).alias("avg_cnt")),
+            sums.select(
+                F.col(self.key).alias("_bkey"),
+                (F.col("turnover_sum").cast("double") / F.lit(float(self.minutes))).alias("avg_cnt"),
+            ),
             materialize=False,
         )
         cond = F.col(self.key) == F.col("_bkey")
         if self.recent:
-            cond = cond & F.col(self.stamp).isNotNull()
+            cond = cond & self._recent_condition(clock)
         ratio = F.try_divide(F.col(self.value), F.col("avg_cnt") * F.lit(float(self.scale)))
         return ticks.join(b, cond, "left").select(*self.keep, ratio.cast("double").alias("volume_ratio"))
 
@@ -110,6 +120,107 @@ class VolumeRatioState:
         return self._ratios(arrivals, current)
 
 
+class ElapsedVolumeRatioState(VolumeRatioState):
+    """Streaming volume ratio whose baseline sums only ticks stamped within a span before the clock.
+
+    The clock is a fixed ``as_of`` or, by default, the newest stamp seen so
+    far, so it moves forward with the stream and ticks leave the look-back
+    as it does.  Each micro-batch adds its own ticks that fall inside the
+    span and subtracts the earlier ticks whose stamps the moving lower bound
+    has just passed: a tick enters and leaves a baseline at most once, so
+    the work per batch follows the batch and the stretch of time the bound
+    crossed, not the history.  A stock whose ticks left changes its baseline,
+    and the result, joined to the newest baseline when read, revises all its
+    ticks.  Sums are exact decimals, so a stock whose ticks have all left has
+    a baseline of exactly zero and NULL ratios.  Arrived ticks are stored by
+    stamp day, and finding the ones that left reads only the days crossed.
+    """
+
+    SUM_TYPE = DecimalType(38, 10)
+    CLOCK = StructType([StructField("as_of", TimestampNTZType()), StructField("low", TimestampNTZType())])
+
+    def __init__(self, work_dir: str, tick_schema: StructType, *, span_seconds: int = BASELINE_ELAPSED_SECONDS,
+                 recent_seconds: int = RECENT_LOOKBACK_SECONDS, as_of: str | None = None, **kwargs):
+        super().__init__(work_dir, tick_schema, **kwargs)
+        self.span, self.recent_span = span_seconds, recent_seconds
+        self.fixed_as_of = None if as_of is None else dt.datetime.fromisoformat(str(as_of))
+
+    @property
+    def clock_path(self):
+        return f"{self.work_dir}/clock"
+
+    def _arrivals_schema(self) -> StructType:
+        return StructType([*super()._arrivals_schema().fields, StructField("_stamp_day", DateType())])
+
+    def _baseline_schema(self) -> StructType:
+        key_type = {f.name: f.dataType for f in self.tick_schema.fields}[self.key]
+        return StructType([StructField(self.key, key_type), StructField("turnover_sum", self.SUM_TYPE)])
+
+    def _recent_condition(self, clock=None) -> Column:
+        if clock is None:
+            return F.lit(False)
+        t = F.col(self.stamp)
+        return t.between(_ntz(clock - dt.timedelta(seconds=self.recent_span)), _ntz(clock))
+
+    def _clock(self, spark: SparkSession, before: int | None = None):
+        row = versioned.newest(spark, self.clock_path, self.CLOCK, before=before).first()
+        return (None, None) if row is None else (row["as_of"], row["low"])
+
+    def _sums(self, rows: DataFrame, sign: int) -> DataFrame:
+        return rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(
+            (F.sum(F.col(self.value).cast(self.SUM_TYPE)) * F.lit(sign)).cast(self.SUM_TYPE).alias("turnover_sum")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.select(*self._columns()).withColumn("_stamp_day", F.to_date(self.stamp)).persist()
+        versioned.write_batch(batch, self.arrivals_path, batch_id, sub_partitions=("_stamp_day",))
+        prev_as_of, prev_low = self._clock(spark, before=batch_id)
+        if self.fixed_as_of is not None:
+            as_of = self.fixed_as_of
+        else:
+            newest_stamp = batch.agg(F.max(self.stamp)).first()[0]
+            as_of = max((t for t in (prev_as_of, newest_stamp) if t is not None), default=None)
+        low = None if as_of is None else as_of - dt.timedelta(seconds=self.span)
+        t = F.col(self.stamp)
+        parts = [versioned.newest(spark, self.baselines_path, self._baseline_schema(), before=batch_id).drop("batch_id")]
+        if as_of is not None:
+            parts.append(self._sums(batch.where(t.between(_ntz(low), _ntz(as_of))), 1))
+        if prev_low is not None and low > prev_low:
+            earlier = versioned.read_batches(spark, self.arrivals_path, self._arrivals_schema()).where(
+                (F.col("batch_id") < batch_id)
+                & F.col("_stamp_day").between(F.lit(prev_low.date()), F.lit(low.date()))
+                & (t >= _ntz(prev_low)) & (t < _ntz(low))
+            )
+            parts.append(self._sums(earlier, -1))
+        snap = parts[0]
+        for part in parts[1:]:
+            snap = snap.unionByName(part)
+        snap = snap.groupBy(self.key).agg(F.sum("turnover_sum").cast(self.SUM_TYPE).alias("turnover_sum"))
+        versioned.write_batch(snap, self.baselines_path, batch_id)
+        clock_row = spark.range(1).select(_ntz(as_of).alias("as_of"), _ntz(low).alias("low"))
+        versioned.write_batch(clock_row, self.clock_path, batch_id)
+        current = versioned.read_batch(spark, self.baselines_path, self._baseline_schema(), batch_id).drop("batch_id")
+        ratios = self._ratios(batch, current, as_of).select("volume_ratio")
+        insert_into(ratios, self.sink_path, self.sink_schema, batch_id=batch_id)
+        batch.unpersist()
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Current ratio of every arrived tick against the newest baseline and clock."""
+        arrivals = versioned.read_batches(spark, self.arrivals_path, self._arrivals_schema())
+        arrivals = arrivals.drop("batch_id", "_stamp_day").dropDuplicates([self.row_id])
+        current = versioned.newest(spark, self.baselines_path, self._baseline_schema()).drop("batch_id")
+        as_of, _ = self._clock(spark)
+        return self._ratios(arrivals, current, as_of)
+
+
+def _ntz(value) -> Column:
+    """A zoneless timestamp literal (NULL for None), built from its wall-clock text."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 # -------------------------------------------------------------- sector spread
 
 

@@ -13,13 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write ``df`` as the ``batch_id`` partition of ``path``, replacing an earlier write of it."""
+def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
+                sub_partitions: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as the ``batch_id`` partition of ``path``, replacing an earlier write of it.
+
+    ``sub_partitions`` split the batch's folder further by columns of
+    ``df``, so that readers filtering on them skip the other folders.
+    """
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *sub_partitions)
         .format(fmt)
         .save(path)
     )
