@@ -174,3 +174,15 @@ def test_recent_ratio_sink_holds_one_double_column_of_the_returned_ratios(spark,
     assert [(f.name, f.dataType) for f in written.schema.fields] == [("volume_ratio", DoubleType())]
     assert ratios.count() == spark.read.parquet(f"{odd}/company_ticks.parquet").count()
     assert as_bag(written.collect()) == as_bag(ratios.select("volume_ratio").collect())
+
+
+def test_equality_filter_is_case_sensitive_and_never_matches_null(spark):
+    from tidemark.operators.relational import filter_equals, shared_view
+
+    rows = [("SZ-1", "medical"), ("SZ-2", "Medical"), ("SZ-3", " medical"), ("SZ-4", None), (None, "medical")]
+    df = spark.createDataFrame(rows, "stock_code string, asset string")
+    assert sorted(r[0] or "" for r in filter_equals(df, asset="medical").collect()) == ["", "SZ-1"]
+    assert filter_equals(df, asset="medical", stock_code="SZ-1").count() == 1
+    view = shared_view(df.where(F.col("asset").isNotNull()), "listed_assets")
+    assert as_bag(view.collect()) == as_bag(spark.table("listed_assets").collect())
+    assert view.count() == 4

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
-from tidemark.operators.relational import lookback_condition
+from tidemark.operators.relational import filter_equals, lookback_condition
 
 # Five trading days of four hours, in minutes: the baseline's constant divisor.
 BASELINE_MINUTES = 1200
@@ -121,7 +121,7 @@ def sector_spread(
         .agg(F.sum(F.col(high) - F.col(open_)).alias("_spread"))
     )
     listings = (
-        assets.where(F.col("asset") == F.lit(sector))
+        filter_equals(assets, asset=sector)
         .groupBy(F.col(key).alias("_listed_key"))
         .agg(F.count(F.lit(1)).alias("_listings"))
     )

@@ -19,6 +19,7 @@ from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, Long
 from tidemark.operators.joins import checked_broadcast
 from tidemark.operators.levels import level_order
 from tidemark.operators.market import BASELINE_ELAPSED_SECONDS, BASELINE_MINUTES, RECENT_LOOKBACK_SECONDS
+from tidemark.operators.relational import filter_equals
 from tidemark.sources import schemas
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import versioned
@@ -236,7 +237,7 @@ def sector_spread_updates(quotes: DataFrame, assets: DataFrame, key: str = "stoc
     q = quotes.where(F.col(stamp).isNotNull() & F.col(key).isNotNull()).select(
         F.col(key).alias("key"), (F.col(high) - F.col(open_)).alias("spread"), F.lit(0).alias("listing")
     )
-    a = assets.where((F.col("asset") == F.lit(sector)) & F.col(key).isNotNull()).select(
+    a = filter_equals(assets, asset=sector).where(F.col(key).isNotNull()).select(
         F.col(key).alias("key"), F.lit(None).cast("double").alias("spread"), F.lit(1).alias("listing")
     )
     return q.unionByName(a).groupBy("key").agg(
