@@ -228,8 +228,6 @@ def client_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return router.routed(spark)
 
 
-
-
 # Reference SQL: after the input drains, each maintained result equals its batch twin.
 def _one_row_per_tick(sql: str) -> str:
     return f"SELECT DISTINCT * FROM ({sql}) AS ratios"
