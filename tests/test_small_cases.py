@@ -2,6 +2,8 @@
 
 import datetime as dt
 import json
+
+import pytest
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -186,3 +188,37 @@ def test_equality_filter_is_case_sensitive_and_never_matches_null(spark):
     view = shared_view(df.where(F.col("asset").isNotNull()), "listed_assets")
     assert as_bag(view.collect()) == as_bag(spark.table("listed_assets").collect())
     assert view.count() == 4
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+@pytest.mark.parametrize("options", [{}, {"recent_seconds": 300}, {"mode": "elapsed", "as_of": "2024-03-29 15:00:00",
+                                                                  "recent_seconds": 300}], ids=["plain", "recent", "elapsed"])
+def test_salted_volume_ratio_equals_the_broadcast_one(spark, folder, options):
+    from conftest import DATA_ROOT
+    from tidemark.sources import tables
+
+    ticks = tables.ticks(spark, f"{DATA_ROOT}/{folder}")
+    broadcast = market.volume_ratio(ticks, **options)
+    salted = market.volume_ratio(ticks, max_broadcast_rows=0, **options)
+    plan = salted._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert as_bag(salted.collect()) == as_bag(broadcast.collect())
+
+
+def test_hot_key_rows_spread_over_salts(spark):
+    from tidemark.operators.joins import keyed_left_join
+
+    # Made-up rows: key "H" holds most of them, "c<i>" one each, plus NULL keys.
+    big = spark.range(2000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("H")).when(F.col("id") % 10 == 8, F.concat(F.lit("c"), F.col("id").cast("string")))
+        .alias("k"), F.col("id").alias("v"))
+    small = big.groupBy(F.col("k").alias("sk")).agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("top"))
+    # "H" holds 1600 of 2000 rows: with 10 partitions of 200 rows it is split 8 ways; NULL keys 1 way.
+    joined = keyed_left_join(big, small, "k", "sk", "n", max_broadcast_rows=0, partitions=10)
+    assert joined.count() == 2000
+    assert joined.where(F.col("k").isNull()).where(F.col("top").isNotNull()).count() == 0
+    assert joined.where(F.col("k") == "H").agg(F.min("top"), F.max("top")).first() == (1997, 1997)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    spread = big.where(F.col("k") == "H").select(F.pmod(F.xxhash64("k", "v"), F.lit(8)).alias("s")).distinct().count()
+    assert spread == 8

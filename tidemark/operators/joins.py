@@ -7,7 +7,7 @@ execution splits skewed partitions (one stock may hold a tenth of all rows).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a keyed side (one row per stock, per sector listing) that may be
@@ -28,3 +28,70 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, mat
     if small.count() <= max_rows:
         return F.broadcast(small)
     return small
+
+
+# A key is hot when it holds more than 1/HOT_KEY_DIVISOR of the big side's rows;
+# at most HOT_KEY_DIVISOR keys can, which bounds the hot-key list that is broadcast.
+HOT_KEY_DIVISOR = 64
+
+
+def keyed_left_join(
+    big: DataFrame,
+    small: DataFrame,
+    key: str,
+    small_key: str,
+    rows_col: str,
+    *,
+    extra_cond: Column | None = None,
+    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    hot_divisor: int = HOT_KEY_DIVISOR,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Left join of ``big`` to a keyed side ``small`` on ``big[key] == small[small_key]`` (and ``extra_cond``).
+
+    ``small`` carries, in ``rows_col``, the number of ``big`` rows of each
+    key.  It is checkpointed and counted; under ``max_broadcast_rows`` it is
+    broadcast and ``big`` never shuffles.  Above the bound the join
+    shuffles on (key, salt).  Keys holding more than ``1/hot_divisor`` of
+    all rows are hot; there are at most ``hot_divisor`` of them, so their
+    list is broadcast.  A hot key's rows get a salt from a hash of the whole
+    row, in as many values as the key has average partitions' worth of rows
+    (``partitions`` being the shuffle's partition count, the session's by
+    default), and only its ``small`` rows are repeated once per salt value.
+    Every other key has salt 0.  Each ``big`` row meets exactly the
+    ``small`` rows of its key, so the result equals the plain left join.
+    """
+    small = small.checkpoint(eager=True)
+    if small.count() <= max_broadcast_rows:
+        cond = F.col(key) == F.col(small_key)
+        if extra_cond is not None:
+            cond = cond & extra_cond
+        return big.join(F.broadcast(small), cond, "left")
+    if partitions is None:
+        partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = small.agg(F.sum(rows_col)).first()[0] or 0
+    per_partition = max(total / partitions, 1.0)
+    salts = F.least(F.greatest(F.ceil(F.col(rows_col) / F.lit(per_partition)), F.lit(1)), F.lit(partitions))
+    hot = F.broadcast(
+        small.where(F.col(rows_col) > F.lit(total / hot_divisor)).select(
+            F.col(small_key).alias("_hot_key"), salts.cast("int").alias("_hot_salts")
+        )
+    )
+    tagged = big.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    big_salted = tagged.withColumn(
+        "_salt",
+        F.when(F.col("_hot_salts").isNotNull(), F.pmod(row_hash, F.col("_hot_salts"))).otherwise(F.lit(0)).cast("int"),
+    ).drop("_hot_salts")
+    pieces = F.when(F.col("_hot_salts").isNotNull(), F.sequence(F.lit(0), F.col("_hot_salts") - 1)).otherwise(
+        F.array(F.lit(0))
+    )
+    small_salted = (
+        small.join(hot, F.col(small_key).eqNullSafe(F.col("_hot_key")), "left")
+        .withColumn("_small_salt", F.explode(pieces))
+        .drop("_hot_key", "_hot_salts")
+    )
+    cond = (F.col(key) == F.col(small_key)) & (F.col("_salt") == F.col("_small_salt"))
+    if extra_cond is not None:
+        cond = cond & extra_cond
+    return big_salted.join(small_salted, cond, "left").drop("_salt", "_small_salt")

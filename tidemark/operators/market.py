@@ -4,8 +4,9 @@ The volume ratio divides each tick's turnover by its stock's per-minute
 baseline: the stock's summed turnover over a look-back, divided by a
 constant number of trading minutes (five four-hour days).  The baseline is
 a keyed aggregate, planned with a partial (map-side) sum, so a stock that
-holds a tenth of all ticks still spreads its work over every task; it is
-joined back with a checked broadcast.
+holds a large share of all ticks still spreads its work over every task; it
+is joined back with a checked broadcast, or with hot stocks salted when the
+baselines are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast
+from tidemark.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, keyed_left_join
 from tidemark.operators.relational import filter_equals, lookback_condition
 
 # Five trading days of four hours, in minutes: the baseline's constant divisor.
@@ -71,15 +72,22 @@ def volume_ratio(
     baseline, or a zero baseline.  With ``recent_seconds`` the join also
     requires the tick itself to pass the recency test inside the join
     condition, so a tick that fails it keeps its row with a NULL ratio.
+
+    One pass over the ticks gives each stock's baseline (a sum restricted to
+    the look-back) and its number of ticks; the join broadcasts the
+    baselines when their count allows and otherwise spreads hot stocks over
+    several partitions (see :func:`keyed_left_join`).
     """
-    baseline = per_minute_baseline(
-        ticks, key, value, stamp, mode=mode, as_of=as_of, seconds=baseline_seconds, minutes=minutes
-    ).withColumnRenamed(key, "_baseline_key")
-    baseline = checked_broadcast(baseline, max_broadcast_rows)
-    cond = F.col(key) == F.col("_baseline_key")
-    if recent_seconds is not None:
-        cond = cond & lookback_condition(stamp, recent_seconds, as_of, mode)
-    joined = ticks.join(baseline, cond, "left")
+    if baseline_seconds is None:
+        baseline_seconds = BASELINE_LOOKBACK_SECONDS if mode == "literal" else BASELINE_ELAPSED_SECONDS
+    in_lookback = lookback_condition(stamp, baseline_seconds, as_of, mode)
+    stats = ticks.groupBy(F.col(key).alias("_baseline_key")).agg(
+        (F.sum(F.when(in_lookback, F.col(value))) / F.lit(float(minutes))).alias("avg_cnt"),
+        F.count(F.lit(1)).alias("_key_rows"),
+    )
+    recent = None if recent_seconds is None else lookback_condition(stamp, recent_seconds, as_of, mode)
+    joined = keyed_left_join(ticks, stats, key, "_baseline_key", "_key_rows", extra_cond=recent,
+                             max_broadcast_rows=max_broadcast_rows)
     ratio = F.try_divide(F.col(value), F.col("avg_cnt") * F.lit(float(scale)))
     return joined.select(*keep, ratio.cast("double").alias("volume_ratio"))
 
