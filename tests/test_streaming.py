@@ -195,9 +195,10 @@ def test_elapsed_stream_drops_ticks_that_leave_the_lookback(spark):
     state.apply(frames[1], 1)
     # After the second batch the clock is March 8 11:00 and the look-back starts March 3 11:00:
     # A keeps both copies of tick 5 (its day-3 tick has left), B's only tick has left.
-    sums = {r["stock_code"]: float(r["turnover_sum"]) for r in
-            versioned.newest(spark, state.baselines_path, state._baseline_schema()).collect()}
+    snapshot = versioned.newest(spark, state.baselines_path, state._baseline_schema()).collect()
+    sums = {r["stock_code"]: float(r["turnover_sum"]) for r in snapshot if r["stock_code"] is not None}
     assert sums == {"A": 60.0, "B": 0.0}
+    assert {r["stock_code"]: r["ticks"] for r in snapshot} == {"A": 5, "B": 1, None: 1}
     state.apply(frames[2], 2)
     state.apply(frames[2], 2)
     got = {r["tick_id"]: r["volume_ratio"] for r in state.result(spark).collect()}
@@ -209,3 +210,17 @@ def test_elapsed_stream_drops_ticks_that_leave_the_lookback(spark):
     everything = frames[0].unionByName(frames[1]).unionByName(frames[2])
     expected = market.volume_ratio(everything, mode="elapsed", as_of="2024-03-12 10:00:00").dropDuplicates(["tick_id"])
     assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())
+
+
+def test_stream_ratios_equal_batch_when_the_join_is_salted(spark, odd):
+    work = fresh_dir(spark, "test-salted-stream")
+    ticks = tables.ticks(spark, odd)
+    halves = ticks.randomSplit([0.5, 0.5], seed=11)
+    state = VolumeRatioState(f"{work}/state", ticks.schema, recent=True, max_broadcast_rows=0)
+    state.apply(halves[0], 0)
+    state.apply(halves[1], 1)
+    sink = spark.read.parquet(state.sink_path)
+    assert sink.count() == ticks.count()
+    expected = market.volume_ratio(ticks, recent_seconds=300).dropDuplicates(["tick_id"])
+    assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())
+

@@ -46,6 +46,7 @@ def keyed_left_join(
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
     hot_divisor: int = HOT_KEY_DIVISOR,
     partitions: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Left join of ``big`` to a keyed side ``small`` on ``big[key] == small[small_key]`` (and ``extra_cond``).
 
@@ -60,8 +61,11 @@ def keyed_left_join(
     default), and only its ``small`` rows are repeated once per salt value.
     Every other key has salt 0.  Each ``big`` row meets exactly the
     ``small`` rows of its key, so the result equals the plain left join.
+    With ``materialize=False`` (``small`` is already a stored table) the
+    checkpoint is skipped.
     """
-    small = small.checkpoint(eager=True)
+    if materialize:
+        small = small.checkpoint(eager=True)
     if small.count() <= max_broadcast_rows:
         cond = F.col(key) == F.col(small_key)
         if extra_cond is not None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from tidemark.operators.joins import checked_broadcast
+from tidemark.operators.joins import BROADCAST_ROW_LIMIT, keyed_left_join
 from tidemark.operators.levels import level_order
 from tidemark.operators.market import BASELINE_ELAPSED_SECONDS, BASELINE_MINUTES, RECENT_LOOKBACK_SECONDS
 from tidemark.operators.relational import filter_equals
@@ -47,13 +47,14 @@ class VolumeRatioState:
     def __init__(self, work_dir: str, tick_schema: StructType, key: str = "stock_code", value: str = "turnover",
                  stamp: str = "trade_date", row_id: str = "tick_id", keep=("tick_id", "stock_code", "trade_time"),
                  recent: bool = False, scale: float = 1.0, minutes: int = BASELINE_MINUTES,
-                 sink_schema: StructType = schemas.VOLUME_RATIO_SINK):
+                 sink_schema: StructType = schemas.VOLUME_RATIO_SINK, max_broadcast_rows: int = BROADCAST_ROW_LIMIT):
         self.work_dir = work_dir
         self.tick_schema = tick_schema
         self.key, self.value, self.stamp, self.row_id = key, value, stamp, row_id
         self.keep = tuple(keep)
         self.recent, self.scale, self.minutes = recent, scale, minutes
         self.sink_schema = sink_schema
+        self.max_broadcast_rows = max_broadcast_rows
 
     @property
     def arrivals_path(self):
@@ -76,19 +77,21 @@ class VolumeRatioState:
 
     def _baseline_schema(self) -> StructType:
         key_type = {f.name: f.dataType for f in self.tick_schema.fields}[self.key]
-        return StructType([StructField(self.key, key_type), StructField("turnover_sum", DoubleType())])
+        return StructType([StructField(self.key, key_type), StructField("turnover_sum", DoubleType()),
+                           StructField("ticks", LongType())])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*self._columns()).persist()
         versioned.write_batch(batch, self.arrivals_path, batch_id)
-        partial = (
-            batch.where(F.col(self.stamp).isNotNull() & F.col(self.key).isNotNull())
-            .groupBy(self.key)
-            .agg(F.sum(self.value).alias("turnover_sum"))
+        partial = batch.groupBy(self.key).agg(
+            F.sum(F.when(F.col(self.stamp).isNotNull(), F.col(self.value))).alias("turnover_sum"),
+            F.count(F.lit(1)).alias("ticks"),
         )
         prev = versioned.newest(spark, self.baselines_path, self._baseline_schema(), before=batch_id).drop("batch_id")
-        snap = prev.unionByName(partial).groupBy(self.key).agg(F.sum("turnover_sum").alias("turnover_sum"))
+        snap = prev.unionByName(partial).groupBy(self.key).agg(
+            F.sum("turnover_sum").alias("turnover_sum"), F.sum("ticks").cast("bigint").alias("ticks")
+        )
         versioned.write_batch(snap, self.baselines_path, batch_id)
         current = versioned.read_batch(spark, self.baselines_path, self._baseline_schema(), batch_id).drop("batch_id")
         ratios = self._ratios(batch, current).select("volume_ratio")
@@ -100,18 +103,17 @@ class VolumeRatioState:
         return F.col(self.stamp).isNotNull()
 
     def _ratios(self, ticks: DataFrame, sums: DataFrame, clock=None) -> DataFrame:
-        b = checked_broadcast(
-            sums.select(
-                F.col(self.key).alias("_bkey"),
-                (F.col("turnover_sum").cast("double") / F.lit(float(self.minutes))).alias("avg_cnt"),
-            ),
-            materialize=False,
+        """Ratios of ``ticks`` against stored baseline ``sums`` (one row per stock, with its tick count)."""
+        b = sums.select(
+            F.col(self.key).alias("_bkey"),
+            (F.col("turnover_sum").cast("double") / F.lit(float(self.minutes))).alias("avg_cnt"),
+            F.col("ticks").alias("_bticks"),
         )
-        cond = F.col(self.key) == F.col("_bkey")
-        if self.recent:
-            cond = cond & self._recent_condition(clock)
+        recent = self._recent_condition(clock) if self.recent else None
+        joined = keyed_left_join(ticks, b, self.key, "_bkey", "_bticks", extra_cond=recent, materialize=False,
+                                 max_broadcast_rows=self.max_broadcast_rows)
         ratio = F.try_divide(F.col(self.value), F.col("avg_cnt") * F.lit(float(self.scale)))
-        return ticks.join(b, cond, "left").select(*self.keep, ratio.cast("double").alias("volume_ratio"))
+        return joined.select(*self.keep, ratio.cast("double").alias("volume_ratio"))
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Current ratio of every arrived tick, one row per ``row_id``."""
@@ -155,7 +157,8 @@ class ElapsedVolumeRatioState(VolumeRatioState):
 
     def _baseline_schema(self) -> StructType:
         key_type = {f.name: f.dataType for f in self.tick_schema.fields}[self.key]
-        return StructType([StructField(self.key, key_type), StructField("turnover_sum", self.SUM_TYPE)])
+        return StructType([StructField(self.key, key_type), StructField("turnover_sum", self.SUM_TYPE),
+                           StructField("ticks", LongType())])
 
     def _recent_condition(self, clock=None) -> Column:
         if clock is None:
@@ -169,7 +172,13 @@ class ElapsedVolumeRatioState(VolumeRatioState):
 
     def _sums(self, rows: DataFrame, sign: int) -> DataFrame:
         return rows.where(F.col(self.key).isNotNull()).groupBy(self.key).agg(
-            (F.sum(F.col(self.value).cast(self.SUM_TYPE)) * F.lit(sign)).cast(self.SUM_TYPE).alias("turnover_sum")
+            (F.sum(F.col(self.value).cast(self.SUM_TYPE)) * F.lit(sign)).cast(self.SUM_TYPE).alias("turnover_sum"),
+            F.lit(0).cast("bigint").alias("ticks"),
+        )
+
+    def _counts(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(
+            F.lit(None).cast(self.SUM_TYPE).alias("turnover_sum"), F.count(F.lit(1)).alias("ticks")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -184,7 +193,8 @@ class ElapsedVolumeRatioState(VolumeRatioState):
             as_of = max((t for t in (prev_as_of, newest_stamp) if t is not None), default=None)
         low = None if as_of is None else as_of - dt.timedelta(seconds=self.span)
         t = F.col(self.stamp)
-        parts = [versioned.newest(spark, self.baselines_path, self._baseline_schema(), before=batch_id).drop("batch_id")]
+        parts = [versioned.newest(spark, self.baselines_path, self._baseline_schema(), before=batch_id).drop("batch_id"),
+                 self._counts(batch)]
         if as_of is not None:
             parts.append(self._sums(batch.where(t.between(_ntz(low), _ntz(as_of))), 1))
         if prev_low is not None and low > prev_low:
@@ -197,7 +207,9 @@ class ElapsedVolumeRatioState(VolumeRatioState):
         snap = parts[0]
         for part in parts[1:]:
             snap = snap.unionByName(part)
-        snap = snap.groupBy(self.key).agg(F.sum("turnover_sum").cast(self.SUM_TYPE).alias("turnover_sum"))
+        snap = snap.groupBy(self.key).agg(
+            F.sum("turnover_sum").cast(self.SUM_TYPE).alias("turnover_sum"), F.sum("ticks").cast("bigint").alias("ticks")
+        )
         versioned.write_batch(snap, self.baselines_path, batch_id)
         clock_row = spark.range(1).select(_ntz(as_of).alias("as_of"), _ntz(low).alias("low"))
         versioned.write_batch(clock_row, self.clock_path, batch_id)
