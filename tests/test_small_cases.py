@@ -42,6 +42,19 @@ def test_volume_ratio_of_one_tick_alone(spark):
     assert market.volume_ratio(ticks, keep=("tick_id",)).first()["volume_ratio"] == 1200.0
 
 
+def test_streamed_tick_is_revised_when_its_stock_trades_again(spark):
+    from tidemark.streaming.maintained import VolumeRatioState
+    from tidemark.workspace import fresh_dir
+
+    state = VolumeRatioState(f"{fresh_dir(spark, 'test-revision')}/state", schemas.TICKS)
+    state.apply(_ticks(spark, [(1, "A", 30.0, T)]), 0)
+    assert {r["tick_id"]: r["volume_ratio"] for r in state.result(spark).collect()} == {1: 1200.0}
+    state.apply(_ticks(spark, [(2, "A", 90.0, dt.datetime(2001, 1, 1))]), 1)
+    assert {r["tick_id"]: r["volume_ratio"] for r in state.result(spark).collect()} == {1: 300.0, 2: 900.0}
+    # The sink keeps each batch's ratios as they were when written.
+    assert sorted(r["volume_ratio"] for r in spark.read.parquet(state.sink_path).collect()) == [900.0, 1200.0]
+
+
 def test_sector_spread_cases(spark):
     quotes = spark.createDataFrame(
         [("A", 10.0, 12.0, T), ("A", 10.0, 9.0, T), ("B", 15.0, 20.0, T), ("C", 1.0, 7.0, T)],
