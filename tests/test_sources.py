@@ -5,6 +5,8 @@ import re
 import uuid
 from decimal import Decimal
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tidemark.operators import levels
@@ -120,3 +122,17 @@ def test_replay_reads_contiguous_ranges_in_arrival_order(spark, sf001):
     assert sum(r[3] for r in ranges) == snaps.count()
     assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
     assert marker[1:] == (None, None, 1)
+
+
+def test_command_line_runner_writes_a_job_result(spark, odd):
+    from tidemark import run
+    from tidemark.plans import market
+
+    names = run.jobs()
+    assert {"volume_ratio", "volume_ratio_stream", "order_hour_labels", "client_routing"} <= set(names)
+    assert all(not n.startswith("_") for n in names)
+    out = f"{fresh_dir(spark, 'test-runner')}/stock_baselines"
+    run.run(spark, "stock_baselines", odd, out)
+    assert as_bag(spark.read.parquet(out).collect()) == as_bag(market.stock_baselines(spark, odd).collect())
+    with pytest.raises(KeyError):
+        run.run(spark, "no_such_job", odd, out)
