@@ -1,6 +1,6 @@
 """Run one job over a folder of tables and write its result.
 
-    spark-submit --py-files tidemark.zip -m tidemark.run volume_ratio /data/warehouse /data/out/volume_ratio
+    spark-submit --py-files tidemark.zip tidemark/run.py volume_ratio /data/warehouse /data/out/volume_ratio
     python -m tidemark.run --list
 
 A job is any public function of the ``tidemark.plans`` modules that takes
