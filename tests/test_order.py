@@ -27,3 +27,22 @@ def test_streamed_top_levels_keep_level_order(spark, sf001):
     rows = streams.minute_price_levels_stream(spark, sf001).collect()
     assert _level_keys(rows) == sorted(_level_keys(rows))
     assert [tuple(r) for r in rows] == [tuple(r) for r in market.minute_price_levels(spark, sf001).collect()]
+
+
+def test_sort_spreads_a_hot_tie_over_partitions(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.operators.relational import sort_rows
+
+    # A third of the rows share one sort key.
+    df = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("t"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = sort_rows(df, F.col("t"))
+        sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+        values = [r["t"] for r in out.collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert values == sorted(values) and len(values) == 30_000
+    assert max(sizes) < 10_000 * 0.75

@@ -59,10 +59,16 @@ def shared_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
-def sort_rows(df: DataFrame, *keys) -> DataFrame:
+def sort_rows(df: DataFrame, *keys, spread_ties: bool = True) -> DataFrame:
     """Total order on the given keys, ascending unless a key is a Column with its own order.
 
-    A global sort range-partitions the rows on sampled key bounds, so no
-    single task receives more than its share unless one key value dominates.
+    A global sort range-partitions the rows on sampled key bounds, and rows
+    equal on every key land in one partition.  With ``spread_ties`` a row
+    sequence number is appended as the last key, so that a key value held by
+    a large share of rows (or a large group of exact copies) is split over
+    several partitions; rows remain in key order, and the order among equal
+    keys is left as it was unspecified.
     """
-    return df.orderBy(*keys)
+    if not spread_ties:
+        return df.orderBy(*keys)
+    return df.withColumn("_row_seq", F.monotonically_increasing_id()).orderBy(*keys, "_row_seq").drop("_row_seq")
