@@ -235,3 +235,19 @@ def test_hot_key_rows_spread_over_salts(spark):
     assert "_salt" in plan
     spread = big.where(F.col("k") == "H").select(F.pmod(F.xxhash64("k", "v"), F.lit(8)).alias("s")).distinct().count()
     assert spread == 8
+
+
+def test_broadcast_needs_both_row_and_byte_bounds(spark):
+    from tidemark.operators.joins import checked_broadcast, measure
+
+    # Made-up keys: two short codes and one very long one.
+    df = spark.createDataFrame([("SZ-1", 1.0), ("SZ-2", 2.0), ("X" * 5000, None)], "k string, v double")
+    rows, size = measure(df)
+    assert rows == 3 and size == 3 * 32 + 4 + 4 + 5000
+
+    def broadcast_marked(d):
+        return "broadcast" in d._jdf.queryExecution().logical().toString().lower()
+
+    assert broadcast_marked(checked_broadcast(df, materialize=False))
+    assert not broadcast_marked(checked_broadcast(df, max_bytes=1000, materialize=False))
+    assert not broadcast_marked(checked_broadcast(df, max_rows=2, materialize=False))

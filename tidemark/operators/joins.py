@@ -1,31 +1,50 @@
 """Join helpers with a checked broadcast.
 
-A side is broadcast only after its row count has been measured and found
-under a bound; above the bound the join shuffles on its keys and adaptive
-execution splits skewed partitions (one stock may hold a tenth of all rows).
+A side is broadcast only after its rows and bytes have been measured and
+found under bounds; above them the join shuffles on its keys, with hot keys
+salted (one stock may hold a third of all rows).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 # Rows of a keyed side (one row per stock, per sector listing) that may be
-# broadcast to every executor.  Such rows are a few dozen bytes, so the bound
-# keeps a broadcast under roughly 100 MB.
+# broadcast to every executor.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Measured bytes of such a side that may be broadcast.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+# Bytes counted per value of a column that is not text, and per row.
+FIXED_VALUE_BYTES = 16
 
 
-def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True) -> DataFrame:
-    """Return ``small`` marked for broadcast when it holds at most ``max_rows`` rows.
+def measure(df: DataFrame) -> tuple[int, int]:
+    """(rows, bytes) of ``df`` in one pass: text is counted by its UTF-8 length, other values at a fixed width."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, (StringType, BinaryType))]
+    fixed = (len(df.schema.fields) - len(texts) + 1) * FIXED_VALUE_BYTES
+    row = df.agg(F.count(F.lit(1)), *[F.sum(F.octet_length(F.col(c))) for c in texts]).first()
+    rows = row[0]
+    return rows, rows * fixed + sum(v or 0 for v in row[1:])
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, max_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    rows, size = measure(df)
+    return rows <= max_rows and size <= max_bytes
+
+
+def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, materialize: bool = True,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Return ``small`` marked for broadcast when its measured rows and bytes are under the bounds.
 
     With ``materialize`` the side is first checkpointed to the shared folder,
-    so that counting it and joining it compute it once.  Above the bound the
-    side is returned unmarked and the join falls back to a shuffle join.
+    so that measuring it and joining it compute it once.  Above the bounds
+    the side is returned unmarked and the join falls back to a shuffle join.
     """
     if materialize:
         small = small.checkpoint(eager=True)
-    if small.count() <= max_rows:
+    if fits_broadcast(small, max_rows, max_bytes):
         return F.broadcast(small)
     return small
 
@@ -44,6 +63,7 @@ def keyed_left_join(
     *,
     extra_cond: Column | None = None,
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
     hot_divisor: int = HOT_KEY_DIVISOR,
     partitions: int | None = None,
     materialize: bool = True,
@@ -51,8 +71,8 @@ def keyed_left_join(
     """Left join of ``big`` to a keyed side ``small`` on ``big[key] == small[small_key]`` (and ``extra_cond``).
 
     ``small`` carries, in ``rows_col``, the number of ``big`` rows of each
-    key.  It is checkpointed and counted; under ``max_broadcast_rows`` it is
-    broadcast and ``big`` never shuffles.  Above the bound the join
+    key.  It is checkpointed and measured; under ``max_broadcast_rows`` and
+    ``max_broadcast_bytes`` it is broadcast and ``big`` never shuffles.  Above the bound the join
     shuffles on (key, salt).  Keys holding more than ``1/hot_divisor`` of
     all rows are hot; there are at most ``hot_divisor`` of them, so their
     list is broadcast.  A hot key's rows get a salt from a hash of the whole
@@ -66,7 +86,7 @@ def keyed_left_join(
     """
     if materialize:
         small = small.checkpoint(eager=True)
-    if small.count() <= max_broadcast_rows:
+    if fits_broadcast(small, max_broadcast_rows, max_broadcast_bytes):
         cond = F.col(key) == F.col(small_key)
         if extra_cond is not None:
             cond = cond & extra_cond
