@@ -224,3 +224,22 @@ def test_stream_ratios_equal_batch_when_the_join_is_salted(spark, odd):
     expected = market.volume_ratio(ticks, recent_seconds=300).dropDuplicates(["tick_id"])
     assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())
 
+
+
+def test_elapsed_stream_resumes_after_a_stop(spark, sf001):
+    from tidemark.streaming.maintained import ElapsedVolumeRatioState
+
+    work = fresh_dir(spark, "test-elapsed-resume")
+    ticks = tables.ticks(spark, sf001)
+    staged = replay.stage_replay(ticks, f"{work}/replay", slices=6)
+    files = _staged_files(spark, staged)
+    landing = f"{work}/landing"
+    state = ElapsedVolumeRatioState(f"{work}/state", ticks.schema)
+    for part in (files[:3], files[3:]):
+        _copy_files(spark, staged, landing, part)
+        run_available(replay.read_replay(spark, landing, ticks.schema).writeStream.foreachBatch(state.apply),
+                      f"{work}/checkpoint")
+    clock = ticks.agg(F.max("trade_date")).first()[0]
+    assert state._clock(spark)[0] == clock
+    expected = market.volume_ratio(ticks, mode="elapsed", as_of=clock.isoformat(sep=" ")).dropDuplicates(["tick_id"])
+    assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())
