@@ -135,8 +135,9 @@ class ElapsedVolumeRatioState(VolumeRatioState):
     crossed, not the history.  A stock whose ticks left changes its baseline,
     and the result, joined to the newest baseline when read, revises all its
     ticks.  Sums are exact decimals, so a stock whose ticks have all left has
-    a baseline of exactly zero and NULL ratios.  Arrived ticks are stored by
-    stamp day, and finding the ones that left reads only the days crossed.
+    a baseline of exactly zero and NULL ratios.  Arrived ticks are stored in
+    one folder per stamp day, and finding the ones that left lists and reads
+    only the folders of the days the bound crossed.
     """
 
     SUM_TYPE = DecimalType(38, 10)
@@ -184,7 +185,7 @@ class ElapsedVolumeRatioState(VolumeRatioState):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*self._columns()).withColumn("_stamp_day", F.to_date(self.stamp)).persist()
-        versioned.write_batch(batch, self.arrivals_path, batch_id, sub_partitions=("_stamp_day",))
+        versioned.write_batch(batch, self.arrivals_path, batch_id, outer_partitions=("_stamp_day",))
         prev_as_of, prev_low = self._clock(spark, before=batch_id)
         if self.fixed_as_of is not None:
             as_of = self.fixed_as_of
@@ -198,11 +199,10 @@ class ElapsedVolumeRatioState(VolumeRatioState):
         if as_of is not None:
             parts.append(self._sums(batch.where(t.between(_ntz(low), _ntz(as_of))), 1))
         if prev_low is not None and low > prev_low:
-            earlier = versioned.read_batches(spark, self.arrivals_path, self._arrivals_schema()).where(
-                (F.col("batch_id") < batch_id)
-                & F.col("_stamp_day").between(F.lit(prev_low.date()), F.lit(low.date()))
-                & (t >= _ntz(prev_low)) & (t < _ntz(low))
-            )
+            crossed = [prev_low.date() + dt.timedelta(days=d) for d in range((low.date() - prev_low.date()).days + 1)]
+            earlier = versioned.read_folders(
+                spark, self.arrivals_path, self._arrivals_schema(), [f"_stamp_day={d.isoformat()}" for d in crossed]
+            ).where((F.col("batch_id") < batch_id) & (t >= _ntz(prev_low)) & (t < _ntz(low)))
             parts.append(self._sums(earlier, -1))
         snap = parts[0]
         for part in parts[1:]:

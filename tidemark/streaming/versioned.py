@@ -14,17 +14,18 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
-                sub_partitions: tuple[str, ...] = ()) -> None:
+                outer_partitions: tuple[str, ...] = ()) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path``, replacing an earlier write of it.
 
-    ``sub_partitions`` split the batch's folder further by columns of
-    ``df``, so that readers filtering on them skip the other folders.
+    ``outer_partitions`` are columns of ``df`` that split the table above
+    the batch level (``col=value/batch_id=N``), so that a reader wanting
+    some values of them lists and reads only those folders.
     """
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id", *sub_partitions)
+        .partitionBy(*outer_partitions, "batch_id")
         .format(fmt)
         .save(path)
     )
@@ -45,6 +46,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def read_folders(spark: SparkSession, path: str, schema: StructType, folders: list[str],
+                 fmt: str = "parquet") -> DataFrame:
+    """Rows under the given partition folders of ``path`` (those that exist), partition columns included."""
+    present = [f"{path}/{f}" for f in folders if exists(spark, f"{path}/{f}")]
+    if not present:
+        return read_batches(spark, f"{path}/_none", schema, fmt)
+    full = StructType([f for f in schema.fields if f.name != "batch_id"] + [StructField("batch_id", LongType())])
+    return spark.read.schema(full).option("basePath", path).format(fmt).load(present)
+
+
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """Per key (NULL keys as a group), the values of the row with the largest ``batch_id``."""
     newest = F.max_by(F.struct(*values), F.col("batch_id"))
