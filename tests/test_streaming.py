@@ -243,3 +243,23 @@ def test_elapsed_stream_resumes_after_a_stop(spark, sf001):
     assert state._clock(spark)[0] == clock
     expected = market.volume_ratio(ticks, mode="elapsed", as_of=clock.isoformat(sep=" ")).dropDuplicates(["tick_id"])
     assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())
+
+
+def test_versioned_state_keeps_only_the_newest_versions(spark):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    work = fresh_dir(spark, "test-versions")
+    schema = StructType([StructField("v", LongType())])
+    table = versioned.VersionedTable(f"{work}/t", schema, keep=2)
+    for b in range(5):
+        table.write(spark.range(1).select(F.lit(b).cast("bigint").alias("v")), b)
+    assert versioned.batch_ids(spark, f"{work}/t") == [3, 4]
+    assert table.newest(spark, before=4).first()["v"] == 3
+    table.write(spark.range(1).select(F.lit(40).cast("bigint").alias("v")), 4)
+    assert table.newest(spark).first()["v"] == 40
+    # A table object of another process removes only what it wrote itself.
+    other = versioned.VersionedTable(f"{work}/t", schema, keep=2)
+    other.write(spark.range(1).select(F.lit(5).cast("bigint").alias("v")), 5)
+    other.write(spark.range(1).select(F.lit(6).cast("bigint").alias("v")), 6)
+    assert versioned.batch_ids(spark, f"{work}/t") == [3, 4, 5, 6]
+    assert versioned.newest(spark, f"{work}/t", schema, before=3).count() == 0

@@ -55,6 +55,7 @@ class VolumeRatioState:
         self.recent, self.scale, self.minutes = recent, scale, minutes
         self.sink_schema = sink_schema
         self.max_broadcast_rows = max_broadcast_rows
+        self.baselines = versioned.VersionedTable(self.baselines_path, self._baseline_schema())
 
     @property
     def arrivals_path(self):
@@ -88,12 +89,12 @@ class VolumeRatioState:
             F.sum(F.when(F.col(self.stamp).isNotNull(), F.col(self.value))).alias("turnover_sum"),
             F.count(F.lit(1)).alias("ticks"),
         )
-        prev = versioned.newest(spark, self.baselines_path, self._baseline_schema(), before=batch_id).drop("batch_id")
+        prev = self.baselines.newest(spark, before=batch_id).drop("batch_id")
         snap = prev.unionByName(partial).groupBy(self.key).agg(
             F.sum("turnover_sum").alias("turnover_sum"), F.sum("ticks").cast("bigint").alias("ticks")
         )
-        versioned.write_batch(snap, self.baselines_path, batch_id)
-        current = versioned.read_batch(spark, self.baselines_path, self._baseline_schema(), batch_id).drop("batch_id")
+        self.baselines.write(snap, batch_id)
+        current = self.baselines.read(spark, batch_id).drop("batch_id")
         ratios = self._ratios(batch, current).select("volume_ratio")
         insert_into(ratios, self.sink_path, self.sink_schema, batch_id=batch_id)
         batch.unpersist()
@@ -119,7 +120,7 @@ class VolumeRatioState:
         """Current ratio of every arrived tick, one row per ``row_id``."""
         arrivals = versioned.read_batches(spark, self.arrivals_path, self._arrivals_schema())
         arrivals = arrivals.drop("batch_id").dropDuplicates([self.row_id])
-        current = versioned.newest(spark, self.baselines_path, self._baseline_schema()).drop("batch_id")
+        current = self.baselines.newest(spark).drop("batch_id")
         return self._ratios(arrivals, current)
 
 
@@ -146,13 +147,10 @@ class ElapsedVolumeRatioState(VolumeRatioState):
     def __init__(self, work_dir: str, tick_schema: StructType, *, span_seconds: int = BASELINE_ELAPSED_SECONDS,
                  recent_seconds: int = RECENT_LOOKBACK_SECONDS, as_of: str | None = None, **kwargs):
         super().__init__(work_dir, tick_schema, **kwargs)
+        self.clock = versioned.VersionedTable(f"{work_dir}/clock", self.CLOCK)
         self.span, self.recent_span = span_seconds, recent_seconds
         self.fixed_as_of = None if as_of is None else dt.datetime.fromisoformat(str(as_of))
 
-    @property
-    def clock_path(self):
-        return f"{self.work_dir}/clock"
-
     def _arrivals_schema(self) -> StructType:
         return StructType([*super()._arrivals_schema().fields, StructField("_stamp_day", DateType())])
 
@@ -168,7 +166,7 @@ class ElapsedVolumeRatioState(VolumeRatioState):
         return t.between(_ntz(clock - dt.timedelta(seconds=self.recent_span)), _ntz(clock))
 
     def _clock(self, spark: SparkSession, before: int | None = None):
-        row = versioned.newest(spark, self.clock_path, self.CLOCK, before=before).first()
+        row = self.clock.newest(spark, before=before).first()
         return (None, None) if row is None else (row["as_of"], row["low"])
 
     def _sums(self, rows: DataFrame, sign: int) -> DataFrame:
@@ -194,7 +192,7 @@ class ElapsedVolumeRatioState(VolumeRatioState):
             as_of = max((t for t in (prev_as_of, newest_stamp) if t is not None), default=None)
         low = None if as_of is None else as_of - dt.timedelta(seconds=self.span)
         t = F.col(self.stamp)
-        parts = [versioned.newest(spark, self.baselines_path, self._baseline_schema(), before=batch_id).drop("batch_id"),
+        parts = [self.baselines.newest(spark, before=batch_id).drop("batch_id"),
                  self._counts(batch)]
         if as_of is not None:
             parts.append(self._sums(batch.where(t.between(_ntz(low), _ntz(as_of))), 1))
@@ -210,10 +208,10 @@ class ElapsedVolumeRatioState(VolumeRatioState):
         snap = snap.groupBy(self.key).agg(
             F.sum("turnover_sum").cast(self.SUM_TYPE).alias("turnover_sum"), F.sum("ticks").cast("bigint").alias("ticks")
         )
-        versioned.write_batch(snap, self.baselines_path, batch_id)
+        self.baselines.write(snap, batch_id)
         clock_row = spark.range(1).select(_ntz(as_of).alias("as_of"), _ntz(low).alias("low"))
-        versioned.write_batch(clock_row, self.clock_path, batch_id)
-        current = versioned.read_batch(spark, self.baselines_path, self._baseline_schema(), batch_id).drop("batch_id")
+        self.clock.write(clock_row, batch_id)
+        current = self.baselines.read(spark, batch_id).drop("batch_id")
         ratios = self._ratios(batch, current, as_of).select("volume_ratio")
         insert_into(ratios, self.sink_path, self.sink_schema, batch_id=batch_id)
         batch.unpersist()
@@ -222,7 +220,7 @@ class ElapsedVolumeRatioState(VolumeRatioState):
         """Current ratio of every arrived tick against the newest baseline and clock."""
         arrivals = versioned.read_batches(spark, self.arrivals_path, self._arrivals_schema())
         arrivals = arrivals.drop("batch_id", "_stamp_day").dropDuplicates([self.row_id])
-        current = versioned.newest(spark, self.baselines_path, self._baseline_schema()).drop("batch_id")
+        current = self.baselines.newest(spark).drop("batch_id")
         as_of, _ = self._clock(spark)
         return self._ratios(arrivals, current, as_of)
 
@@ -271,25 +269,27 @@ class SectorSpreadState:
 
     def __init__(self, work_dir: str):
         self.work_dir = work_dir
+        self.keys = versioned.VersionedTable(f"{work_dir}/keys", self.KEYS)
+        self.totals = versioned.VersionedTable(f"{work_dir}/total", self.TOTAL)
 
     def apply(self, updates: DataFrame, batch_id: int) -> None:
         """Merge the batch's changed keys (their full running state) into the key snapshot."""
         spark = updates.sparkSession
-        prev = versioned.newest(spark, f"{self.work_dir}/keys", self.KEYS, before=batch_id)
+        prev = self.keys.newest(spark, before=batch_id)
         merged = prev.withColumn("_newer", F.lit(0)).unionByName(
             updates.select("key", "spread", "listings").withColumn("_newer", F.lit(1)).withColumn(
                 "batch_id", F.lit(batch_id).cast("bigint")))
         keys = merged.groupBy("key").agg(F.max_by(F.struct("spread", "listings"), F.col("_newer")).alias("_v")).select(
             "key", "_v.spread", "_v.listings")
         keys = keys.persist()
-        versioned.write_batch(keys, f"{self.work_dir}/keys", batch_id)
+        self.keys.write(keys, batch_id)
         paired = F.when(F.col("listings") > 0, F.col("spread") * F.col("listings"))
         total = keys.agg(F.sum(paired).cast("double").alias("total"))
-        versioned.write_batch(total, f"{self.work_dir}/total", batch_id)
+        self.totals.write(total, batch_id)
         keys.unpersist()
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return versioned.newest(spark, f"{self.work_dir}/total", self.TOTAL).select("total")
+        return self.totals.newest(spark).select("total")
 
 
 # ---------------------------------------------------------- top price levels
@@ -304,6 +304,7 @@ class TopLevelsState:
         ntz = TimestampNTZType()
         self.schema = StructType([StructField(key, StringType()), StructField(price, price_type),
                                   StructField("window_start", ntz), StructField("window_end", ntz)])
+        self.table = versioned.VersionedTable(self.path, self.schema)
 
     @property
     def path(self):
@@ -312,11 +313,11 @@ class TopLevelsState:
     def apply(self, closed: DataFrame, batch_id: int) -> None:
         spark = closed.sparkSession
         rows = closed.select(self.key, self.price, *window_bounds("window"))
-        prev = versioned.newest(spark, self.path, self.schema, before=batch_id)
+        prev = self.table.newest(spark, before=batch_id)
         rows = rows.unionByName(prev.drop("batch_id"))
         top = rows.orderBy(*level_order(self.price, self.key)).limit(self.n)
-        versioned.write_batch(top, self.path, batch_id)
+        self.table.write(top, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        top = versioned.newest(spark, self.path, self.schema).drop("batch_id")
+        top = self.table.newest(spark).drop("batch_id")
         return top.orderBy(*level_order(self.price, self.key))

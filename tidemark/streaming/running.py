@@ -50,20 +50,21 @@ class DistinctCountState:
         self.path = f"{work_dir}/counts"
         self.key, self.col, self.alias = key, col, alias
         self.schema = StructType([StructField(key, key_type), StructField(alias, LongType())])
+        self.table = versioned.VersionedTable(self.path, self.schema)
 
     def apply(self, sightings: DataFrame, batch_id: int) -> None:
         spark = sightings.sparkSession
         fresh = sightings.where(F.col("first_seen") == F.col("last_seen")).groupBy(self.key).agg(
             F.count(self.col).alias(self.alias)
         )
-        prev = versioned.newest(spark, self.path, self.schema, before=batch_id)
+        prev = self.table.newest(spark, before=batch_id)
         snap = prev.drop("batch_id").unionByName(fresh).groupBy(self.key).agg(
             F.sum(self.alias).cast("bigint").alias(self.alias)
         )
-        versioned.write_batch(snap, self.path, batch_id)
+        self.table.write(snap, batch_id)
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return versioned.newest(spark, self.path, self.schema).drop("batch_id")
+        return self.table.newest(spark).drop("batch_id")
 
 
 def maintain_keyed(updates: DataFrame, out_dir: str, checkpoint: str, sink_schema: StructType | None = None,

@@ -95,9 +95,47 @@ def newest(spark: SparkSession, path: str, schema: StructType, before: int | Non
 
     A micro-batch reads the state it starts from with ``before=batch_id``,
     so a replayed batch starts from the same state as its first attempt.
-    The cost is one batch's rows, however many batches came before.
+    The previous batch's version is looked up directly; the folder listing
+    is needed only when it is missing.  The cost is one batch's rows,
+    however many batches came before.
     """
+    if before is not None and before > 0 and exists(spark, f"{path}/batch_id={int(before) - 1}"):
+        return read_batch(spark, path, schema, int(before) - 1, fmt)
     ids = [i for i in batch_ids(spark, path) if before is None or i < before]
     if not ids:
         return read_batches(spark, f"{path}/_none", schema, fmt)
     return read_batch(spark, path, schema, ids[-1], fmt)
+
+
+class VersionedTable:
+    """A state table with one version per micro-batch, of which only the newest few are kept.
+
+    After writing version ``b`` it removes the versions older than
+    ``b - keep + 1`` that this object itself wrote, so a long-running stream
+    holds ``keep`` versions rather than one per batch.  A replayed batch
+    still finds the version it starts from, since ``keep`` covers the
+    versions a batch reads.  Versions written by an earlier process are
+    left in place.
+    """
+
+    def __init__(self, path: str, schema: StructType, keep: int = 2, fmt: str = "parquet"):
+        self.path, self.schema, self.keep, self.fmt = path, schema, keep, fmt
+        self._written: set[int] = set()
+
+    def newest(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        return newest(spark, self.path, self.schema, before, self.fmt)
+
+    def read(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        return read_batch(spark, self.path, self.schema, batch_id, self.fmt)
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id, self.fmt)
+        self._written.add(int(batch_id))
+        stale = sorted(b for b in self._written if b <= int(batch_id) - self.keep)
+        if stale:
+            jvm = df.sparkSession.sparkContext._jvm
+            root = jvm.org.apache.hadoop.fs.Path(self.path)
+            fs = root.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+            for b in stale:
+                fs.delete(jvm.org.apache.hadoop.fs.Path(root, f"batch_id={b}"), True)
+                self._written.discard(b)
