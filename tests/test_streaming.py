@@ -98,13 +98,17 @@ def test_keyed_running_totals_resume(spark, odd):
     staged = replay.stage_replay(ticks, f"{work}/replay", slices=4)
     files = _staged_files(spark, staged)
     landing = f"{work}/landing"
-    totals = None
+    state = None
     for part in (files[:2], files[2:]):
         _copy_files(spark, staged, landing, part)
         totals = running.running_totals(replay.read_replay(spark, landing, ticks.schema), "stock_code", "turnover")
-        running.maintain_keyed(totals, f"{work}/out", f"{work}/checkpoint")
-    got = running.read_keyed(spark, f"{work}/out", totals.schema, ["stock_code"], ["total_turnover", "ticks"])
-    assert as_bag(got.collect()) == as_bag(market_jobs.turnover_totals_per_stock(spark, odd).collect())
+        # A new state object for each run, as a restarted job would have.
+        state = running.KeyedState(f"{work}/state", totals.schema, ["stock_code"])
+        running.maintain_keyed(totals, state, f"{work}/checkpoint")
+    assert as_bag(state.result(spark).collect()) == as_bag(market_jobs.turnover_totals_per_stock(spark, odd).collect())
+    changes = spark.read.parquet(state.changes_path)
+    assert changes.select("batch_id").distinct().count() == 4
+    assert changes.groupBy("batch_id", "stock_code").count().where("count > 1").count() == 0
 
 
 def test_late_rows_follow_the_watermark_of_two_batches_back(spark):

@@ -101,8 +101,9 @@ def running_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     work = fresh_dir(spark, "running_turnover_stream")
     stream = _replayed(spark, tables.ticks(spark, tables_dir), work, REPLAY_BATCHES)
     totals = running.running_totals(stream, "stock_code", "turnover")
-    running.maintain_keyed(totals, f"{work}/out", f"{work}/checkpoint", trigger=REFRESH_TRIGGER)
-    return running.read_keyed(spark, f"{work}/out", totals.schema, ["stock_code"], ["total_turnover", "ticks"])
+    state = running.KeyedState(f"{work}/state", totals.schema, ["stock_code"])
+    running.maintain_keyed(totals, state, f"{work}/checkpoint", trigger=REFRESH_TRIGGER)
+    return state.result(spark)
 
 
 def tick_counts_per_stock_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,8 +111,9 @@ def tick_counts_per_stock_stream(spark: SparkSession, tables_dir: str) -> DataFr
     work = fresh_dir(spark, "tick_counts_per_stock_stream")
     stream = _replayed(spark, tables.ticks(spark, tables_dir), work, REPLAY_BATCHES)
     counts = running.running_counts(stream, "stock_code", "tick_count")
-    running.maintain_keyed(counts, f"{work}/out", f"{work}/checkpoint", schemas.TICK_COUNT_SINK)
-    return running.read_keyed(spark, f"{work}/out", schemas.TICK_COUNT_SINK, ["stock_code"], ["tick_count"])
+    state = running.KeyedState(f"{work}/state", counts.schema, ["stock_code"], schemas.TICK_COUNT_SINK)
+    running.maintain_keyed(counts, state, f"{work}/checkpoint")
+    return state.result(spark)
 
 
 def distinct_stocks_per_exchange_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Keyed running aggregates over streams, emitted as changed keys per micro-batch.
 
 Spark keeps the per-key state in its state store and emits only the keys a
-micro-batch changed (update mode); ``foreachBatch`` appends those rows to a
-result table versioned by batch id, and readers take each key's newest row.
+micro-batch changed (update mode); ``foreachBatch`` writes those rows as the
+batch's changes and merges them into a snapshot of every key's current row,
+so that readers read one row per key.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.sources.sinks import insert_into
+from tidemark.sources.sinks import conform, insert_into
 from tidemark.streaming import versioned
 from tidemark.streaming.runner import run_available
 
@@ -67,17 +68,37 @@ class DistinctCountState:
         return self.table.newest(spark).drop("batch_id")
 
 
-def maintain_keyed(updates: DataFrame, out_dir: str, checkpoint: str, sink_schema: StructType | None = None,
-                   trigger: str | None = None):
-    """Run an update-mode keyed aggregate, appending each batch's changed keys under ``out_dir``."""
+class KeyedState:
+    """Current rows of an update-mode keyed aggregate, under ``work_dir``.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        insert_into(batch, out_dir, sink_schema, batch_id=batch_id)
+    Each micro-batch's changed keys (their full current values, as update
+    mode emits them) are written as that batch's changes, the emitted
+    output, and merged into a snapshot of all keys, replacing the keys they
+    name.  Reading the current result reads one row per key, not the
+    history of changes; the snapshot keeps its two newest versions.
+    """
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(write)
-    return run_available(writer, checkpoint, trigger)
+    def __init__(self, work_dir: str, schema: StructType, keys: list[str], sink_schema: StructType | None = None):
+        self.keys = list(keys)
+        self.schema = sink_schema or schema
+        self.values = [f.name for f in self.schema.fields if f.name not in self.keys]
+        self.sink_schema = sink_schema
+        self.changes_path = f"{work_dir}/changes"
+        self.table = versioned.VersionedTable(f"{work_dir}/current", self.schema)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        changes = conform(batch, self.sink_schema) if self.sink_schema is not None else batch
+        insert_into(changes, self.changes_path, batch_id=batch_id)
+        changed = versioned.read_batch(spark, self.changes_path, self.schema, batch_id)
+        prev = self.table.newest(spark, before=batch_id)
+        self.table.write(versioned.latest_per_key(prev.unionByName(changed), self.keys, self.values), batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.table.newest(spark).drop("batch_id")
 
 
-def read_keyed(spark: SparkSession, out_dir: str, schema: StructType, keys: list[str], values: list[str]) -> DataFrame:
-    """Each key's newest row of a keyed result table."""
-    return versioned.latest_per_key(versioned.read_batches(spark, out_dir, schema), keys, values)
+def maintain_keyed(updates: DataFrame, state: KeyedState, checkpoint: str, trigger: str | None = None):
+    """Run an update-mode keyed aggregate, keeping ``state`` current after every micro-batch."""
+    writer = updates.writeStream.outputMode("update").foreachBatch(state.apply)
+    return run_available(writer, checkpoint, trigger)
