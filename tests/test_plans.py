@@ -51,3 +51,8 @@ def test_volume_ratio_skips_python_and_joins_by_key(spark, sf001):
     assert "HashJoin" in plan
     assert "Python" not in plan
 
+
+
+@pytest.mark.parametrize("job", ["message_decode", "message_quarantine", "client_message_counts", "trim_messages"])
+def test_each_message_is_parsed_once(spark, sf001, job):
+    assert _plan(getattr(messages, job)(spark, sf001)).count("from_json") == 1

@@ -28,8 +28,13 @@ def _wrapped(value: Column, fields: StructType) -> Column:
 
 
 def decode(df: DataFrame, value: str = "value", fields: StructType = MESSAGE_FIELDS, valid: str = "_valid") -> DataFrame:
-    """Add the declared ``fields`` and a ``valid`` flag (true for one JSON object)."""
-    parsed = _wrapped(F.col(value), fields)
+    """Add the declared ``fields`` and a ``valid`` flag (true for one JSON object).
+
+    Each value is parsed once: the parse result comes out of a one-row
+    generator, which the optimizer does not inline into the later flag,
+    fields or filters on them.
+    """
+    parsed = F.col("_decoded")
     one_object = (
         F.col(value).isNotNull()
         & F.col(value).rlike(r"\}[ \t\r\n]*$")
@@ -37,7 +42,7 @@ def decode(df: DataFrame, value: str = "value", fields: StructType = MESSAGE_FIE
         & F.element_at(parsed, 1).isNotNull()
     )
     return (
-        df.withColumn("_decoded", parsed)
+        df.select("*", F.explode_outer(F.array(_wrapped(F.col(value), fields))).alias("_decoded"))
         .withColumn(valid, F.coalesce(one_object, F.lit(False)))
         .withColumns({f.name: F.when(F.col(valid), F.element_at("_decoded", 1)[f.name]) for f in fields.fields})
         .drop("_decoded")
