@@ -251,3 +251,23 @@ def test_broadcast_needs_both_row_and_byte_bounds(spark):
     assert broadcast_marked(checked_broadcast(df, materialize=False))
     assert not broadcast_marked(checked_broadcast(df, max_bytes=1000, materialize=False))
     assert not broadcast_marked(checked_broadcast(df, max_rows=2, materialize=False))
+
+
+def test_shift_accepts_every_calendar_unit(spark):
+    from tidemark.functions import calendar as cal
+
+    t = dt.datetime(2020, 2, 29, 23, 30)
+    df = spark.createDataFrame([(t,)], "t timestamp_ntz")
+    cases = {
+        (1, "HALF_DAYS"): dt.datetime(2020, 3, 1, 11, 30),
+        (-2, "DECADES"): dt.datetime(2000, 2, 29, 23, 30),
+        (1, "CENTURIES"): dt.datetime(2120, 2, 29, 23, 30),
+        (-1, "MILLENNIA"): dt.datetime(1020, 2, 29, 23, 30),
+        (1, "YEARS"): dt.datetime(2021, 2, 28, 23, 30),
+        (3, "millis"): dt.datetime(2020, 2, 29, 23, 30, 0, 3000),
+        (1, "QUARTER"): dt.datetime(2020, 5, 29, 23, 30),
+    }
+    row = df.select(*[cal.shift("t", n, u).alias(f"c{i}") for i, (n, u) in enumerate(cases)]).first()
+    assert list(row) == list(cases.values())
+    with pytest.raises(ValueError):
+        cal.shift("t", 1, "NANOS")

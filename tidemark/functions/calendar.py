@@ -79,9 +79,33 @@ def parse_flag(text, parsed) -> Column:
     return F.when(as_col(text).isNotNull(), as_col(parsed).isNotNull())
 
 
+# Units Spark adds natively, and longer or shorter calendar units as multiples of one of them.
+SPARK_UNITS = ("YEAR", "QUARTER", "MONTH", "WEEK", "DAY", "HOUR", "MINUTE", "SECOND", "MILLISECOND", "MICROSECOND")
+UNIT_MULTIPLES = {"HALF_DAY": (12, "HOUR"), "DECADE": (10, "YEAR"), "CENTURY": (100, "YEAR"),
+                  "MILLENNIUM": (1000, "YEAR")}
+# Plural and short spellings of the units.
+UNIT_SPELLINGS = {"MICROS": "MICROSECOND", "MILLIS": "MILLISECOND", "SECONDS": "SECOND", "MINUTES": "MINUTE",
+                  "HOURS": "HOUR", "HALF_DAYS": "HALF_DAY", "DAYS": "DAY", "WEEKS": "WEEK", "MONTHS": "MONTH",
+                  "QUARTERS": "QUARTER", "YEARS": "YEAR", "DECADES": "DECADE", "CENTURIES": "CENTURY",
+                  "MILLENNIA": "MILLENNIUM"}
+
+
+def spark_unit(n: int, unit: str) -> tuple[int, str]:
+    """(count, Spark unit) equal to ``n`` of ``unit``; nanoseconds are finer than Spark keeps and are refused."""
+    name = unit.strip().upper()
+    name = UNIT_SPELLINGS.get(name, name)
+    if name in UNIT_MULTIPLES:
+        factor, base = UNIT_MULTIPLES[name]
+        return n * factor, base
+    if name not in SPARK_UNITS:
+        raise ValueError(f"unsupported time unit {unit!r}")
+    return n, name
+
+
 def shift(c, n: int, unit: str) -> Column:
     """Move a time by ``n`` units; calendar units clamp the day to the month's end."""
-    return F.timestamp_add(unit, F.lit(n), as_col(c))
+    count, base = spark_unit(n, unit)
+    return F.timestamp_add(base, F.lit(count), as_col(c))
 
 
 def seconds_between(start, end) -> Column:
