@@ -271,3 +271,13 @@ def test_shift_accepts_every_calendar_unit(spark):
     assert list(row) == list(cases.values())
     with pytest.raises(ValueError):
         cal.shift("t", 1, "NANOS")
+
+
+def test_whole_units_between_in_long_and_short_units(spark):
+    from tidemark.functions import calendar as cal
+
+    df = spark.createDataFrame([(dt.datetime(2001, 3, 1, 6, 0), dt.datetime(2021, 2, 28, 17, 59))],
+                               "a timestamp_ntz, b timestamp_ntz")
+    units = ["DECADES", "YEAR", "MONTHS", "HALF_DAYS", "CENTURY"]
+    row = df.select(*[cal.whole_units_between("b", "a", u).alias(u) for u in units]).first()
+    assert row.asDict() == {"DECADES": 1, "YEAR": 19, "MONTHS": 239, "HALF_DAYS": 14_608, "CENTURY": 0}

@@ -130,15 +130,18 @@ def _div(c: Column, d: int) -> Column:
 
 
 def whole_units_between(a, b, unit: str) -> Column:
-    """Absolute whole ``unit``s (DAY, WEEK, MONTH, YEAR) from the earlier to the later time.
+    """Absolute whole ``unit``s (any unit :func:`shift` takes) from the earlier to the later time.
 
     Months count calendar months less one when the later time's day of month
     and time of day fall before the earlier's, so 2021-01-31 to 2021-02-28
-    is 0 months.
+    is 0 months.  Half-days, decades, centuries and millennia are whole
+    multiples of hours or years.
     """
+    factor, base = spark_unit(1, unit)
     lo = F.least(as_col(a), as_col(b))
     hi = F.greatest(as_col(a), as_col(b))
-    return F.timestamp_diff(unit, lo, hi)
+    diff = F.timestamp_diff(base, lo, hi)
+    return diff if factor == 1 else F.floor(diff / F.lit(factor)).cast("bigint")
 
 
 def day_start(c) -> Column:
