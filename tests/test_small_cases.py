@@ -281,3 +281,10 @@ def test_whole_units_between_in_long_and_short_units(spark):
     units = ["DECADES", "YEAR", "MONTHS", "HALF_DAYS", "CENTURY"]
     row = df.select(*[cal.whole_units_between("b", "a", u).alias(u) for u in units]).first()
     assert row.asDict() == {"DECADES": 1, "YEAR": 19, "MONTHS": 239, "HALF_DAYS": 14_608, "CENTURY": 0}
+
+
+def test_weekday_labels_in_both_languages(spark):
+    df = spark.createDataFrame([(dt.datetime(2021, 12, 12, 12, 3, 12),), (None,)], "t timestamp_ntz")
+    zh = [r["weekday"] for r in jobs.weekday_labels(df, "t").collect()]
+    en = [r["weekday"] for r in jobs.weekday_labels(df, "t", language="en").collect()]
+    assert zh == ["星期日", None] and en == ["Sun", None]

@@ -69,8 +69,13 @@ def elapsed_parts(df: DataFrame, start: str, end: str) -> DataFrame:
     return out.withColumns({k: v.cast("bigint") for k, v in parts.items()})
 
 
-def weekday_labels(df: DataFrame, col: str, name: str = "weekday") -> DataFrame:
-    return df.withColumn(name, cal.weekday_name(col))
+def weekday_labels(df: DataFrame, col: str, name: str = "weekday", language: str = "zh") -> DataFrame:
+    """Add the weekday of ``col``: its Chinese name (``zh``) or its short English name (``en``, Mon to Sun)."""
+    if language == "zh":
+        return df.withColumn(name, cal.weekday_name(col))
+    if language == "en":
+        return df.withColumn(name, F.date_format(F.col(col), "E"))
+    raise ValueError(f"unknown weekday language {language!r}")
 
 
 def period_bounds(df: DataFrame, col: str) -> DataFrame:
