@@ -288,3 +288,13 @@ def test_weekday_labels_in_both_languages(spark):
     zh = [r["weekday"] for r in jobs.weekday_labels(df, "t").collect()]
     en = [r["weekday"] for r in jobs.weekday_labels(df, "t", language="en").collect()]
     assert zh == ["星期日", None] and en == ["Sun", None]
+
+
+def test_period_bounds_of_chosen_grains_as_text(spark):
+    df = spark.createDataFrame([(dt.datetime(2021, 12, 12, 12, 3, 12),)], "t timestamp_ntz")
+    row = jobs.period_bounds(df, "t", grains=("week", "year"), pattern="yyyy-MM-dd HH:mm:ss").first().asDict()
+    assert row == {"t": dt.datetime(2021, 12, 12, 12, 3, 12),
+                   "week_start": "2021-12-06 00:00:00", "week_end": "2021-12-12 23:59:59",
+                   "year_start": "2021-01-01 00:00:00", "year_end": "2021-12-31 23:59:59"}
+    with pytest.raises(ValueError):
+        jobs.period_bounds(df, "t", grains=("fortnight",))

@@ -78,8 +78,17 @@ def weekday_labels(df: DataFrame, col: str, name: str = "weekday", language: str
     raise ValueError(f"unknown weekday language {language!r}")
 
 
-def period_bounds(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumns(cal.period_bounds(col))
+def period_bounds(df: DataFrame, col: str, grains: tuple[str, ...] = ("day", "week", "month", "year"),
+                  pattern: str | None = None) -> DataFrame:
+    """Add ``{grain}_start`` and ``{grain}_end`` for each grain, as times or, with ``pattern``, as text."""
+    bounds = cal.period_bounds(col)
+    unknown = set(grains) - {name.rsplit("_", 1)[0] for name in bounds}
+    if unknown:
+        raise ValueError(f"unknown grains {sorted(unknown)}")
+    chosen = {name: c for name, c in bounds.items() if name.rsplit("_", 1)[0] in grains}
+    if pattern is not None:
+        chosen = {name: cal.fmt(c, pattern) for name, c in chosen.items()}
+    return df.withColumns(chosen)
 
 
 def report_month_bounds(df: DataFrame, year: str, month: str, clock: str) -> DataFrame:
