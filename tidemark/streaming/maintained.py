@@ -32,16 +32,18 @@ class VolumeRatioState:
     """State of a streaming volume ratio under ``work_dir``.
 
     * ``arrivals``: every arrived tick, one partition per micro-batch.
-    * ``baselines``: after each micro-batch, the per-stock summed turnover of
-      all arrived ticks stamped with a trade_date (copies counted each time):
-      the previous snapshot plus the batch's partial sums, one row per stock.
+    * ``baselines``: after each micro-batch, per stock, the summed turnover of
+      all arrived ticks stamped with a trade_date (copies counted each time)
+      and the number of arrived ticks: the previous snapshot plus the batch's
+      partial sums, one row per stock; the two newest snapshots are kept.
     * ``sink``: the ratios of each batch's ticks, as of that batch, written to
       the declared one-column sink by position.
 
     The current result joins the arrived ticks (one row per tick_id) to the
     newest baseline snapshot, so a batch revises the ratios of every earlier
-    tick of the stocks it touched without rewriting their rows.  State per
-    batch is one row per touched stock; the hot stock adds one row per batch.
+    tick of the stocks it touched without rewriting their rows.  The join
+    broadcasts the snapshot when it is small enough and otherwise salts the
+    stocks whose tick counts make them hot.
     """
 
     def __init__(self, work_dir: str, tick_schema: StructType, key: str = "stock_code", value: str = "turnover",
