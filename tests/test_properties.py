@@ -75,3 +75,59 @@ def test_range_pieces_tile_the_range(spark, start, days, period):
     assert pieces[0][0] == start and pieces[-1][1] == end
     for (a, b), (c, _) in zip(pieces, pieces[1:]):
         assert a <= b and c == b + dt.timedelta(days=1)
+
+
+_KEYS = st.sampled_from(["A", "B", "C", "D", None])
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    rows=st.lists(st.tuples(_KEYS, st.integers(-5, 50)), min_size=1, max_size=60),
+    partitions=st.integers(1, 12),
+)
+def test_salted_join_equals_the_plain_left_join(spark, rows, partitions):
+    from tidemark.operators.joins import keyed_left_join
+
+    big = spark.createDataFrame(rows, "k string, v int")
+    small = big.groupBy(F.col("k").alias("sk")).agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("total"))
+    plain = big.join(small, big.k == small.sk, "left")
+    salted = keyed_left_join(big, small, "k", "sk", "n", max_broadcast_rows=0, partitions=partitions, hot_divisor=4)
+    assert as_bag(salted.select("k", "v", "sk", "n", "total").collect()) == as_bag(plain.collect())
+
+
+@settings(max_examples=4, deadline=None)
+@given(
+    batches=st.lists(
+        st.lists(st.tuples(st.sampled_from(["A", "B", None]), st.integers(0, 40), st.integers(0, 20 * 24)),
+                 min_size=1, max_size=8),
+        min_size=1, max_size=3),
+)
+def test_sliding_lookback_stream_equals_batch_at_its_final_clock(spark, batches):
+    from tidemark.operators import market as ops
+    from tidemark.sources import schemas
+    from tidemark.streaming.maintained import ElapsedVolumeRatioState
+    from tidemark.workspace import fresh_dir
+
+    # Made-up ticks: (stock, turnover, hours after 2024-03-04 00:00); ids are unique across batches.
+    start = dt.datetime(2024, 3, 4)
+    frames, next_id = [], 0
+    for batch in batches:
+        data = []
+        for code, turnover, hours in batch:
+            stamp = start + dt.timedelta(hours=hours)
+            data.append((next_id, code, float(turnover), None, None, stamp, stamp))
+            next_id += 1
+        frames.append(spark.createDataFrame(data, schemas.TICKS))
+    state = ElapsedVolumeRatioState(f"{fresh_dir(spark, 'test-sliding-property')}/state", schemas.TICKS)
+    for i, frame in enumerate(frames):
+        state.apply(frame, i)
+    everything = frames[0]
+    for frame in frames[1:]:
+        everything = everything.unionByName(frame)
+    clock = everything.agg(F.max("trade_date")).first()[0]
+    expected = ops.volume_ratio(everything, mode="elapsed", as_of=clock.isoformat(sep=" "))
+    got = as_bag(state.result(spark).collect())
+    want = as_bag(expected.collect())
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    for g, w in zip(got, want):
+        assert (g[3] is None and w[3] is None) or abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3]))
