@@ -84,15 +84,22 @@ _KEYS = st.sampled_from(["A", "B", "C", "D", None])
 @given(
     rows=st.lists(st.tuples(_KEYS, st.integers(-5, 50)), min_size=1, max_size=60),
     partitions=st.integers(1, 12),
+    listings=st.lists(st.tuples(_KEYS, st.integers(0, 3)), max_size=8),
 )
-def test_salted_join_equals_the_plain_left_join(spark, rows, partitions):
-    from tidemark.operators.joins import keyed_left_join
+def test_salted_join_equals_the_plain_join(spark, rows, partitions, listings):
+    from tidemark.operators.joins import keyed_join
 
     big = spark.createDataFrame(rows, "k string, v int")
     small = big.groupBy(F.col("k").alias("sk")).agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("total"))
     plain = big.join(small, big.k == small.sk, "left")
-    salted = keyed_left_join(big, small, "k", "sk", "n", max_broadcast_rows=0, partitions=partitions, hot_divisor=4)
+    salted = keyed_join(big, small, "k", "sk", "n", max_broadcast_rows=0, partitions=partitions, hot_divisor=4)
     assert as_bag(salted.select("k", "v", "sk", "n", "total").collect()) == as_bag(plain.collect())
+    # An inner join to a side with repeated keys, counting the big side itself.
+    side = spark.createDataFrame(listings, "lk string, tag int")
+    plain_inner = big.join(side, big.k == side.lk, "inner")
+    salted_inner = keyed_join(big, side, "k", "lk", how="inner", max_broadcast_rows=0, partitions=partitions,
+                              hot_divisor=4)
+    assert as_bag(salted_inner.select("k", "v", "lk", "tag").collect()) == as_bag(plain_inner.collect())
 
 
 @settings(max_examples=4, deadline=None)

@@ -219,7 +219,7 @@ def test_salted_volume_ratio_equals_the_broadcast_one(spark, folder, options):
 
 
 def test_hot_key_rows_spread_over_salts(spark):
-    from tidemark.operators.joins import keyed_left_join
+    from tidemark.operators.joins import keyed_join
 
     # Made-up rows: key "H" holds most of them, "c<i>" one each, plus NULL keys.
     big = spark.range(2000).select(
@@ -227,7 +227,7 @@ def test_hot_key_rows_spread_over_salts(spark):
         .alias("k"), F.col("id").alias("v"))
     small = big.groupBy(F.col("k").alias("sk")).agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("top"))
     # "H" holds 1600 of 2000 rows: with 10 partitions of 200 rows it is split 8 ways; NULL keys 1 way.
-    joined = keyed_left_join(big, small, "k", "sk", "n", max_broadcast_rows=0, partitions=10)
+    joined = keyed_join(big, small, "k", "sk", "n", max_broadcast_rows=0, partitions=10)
     assert joined.count() == 2000
     assert joined.where(F.col("k").isNull()).where(F.col("top").isNotNull()).count() == 0
     assert joined.where(F.col("k") == "H").agg(F.min("top"), F.max("top")).first() == (1997, 1997)
@@ -298,3 +298,16 @@ def test_period_bounds_of_chosen_grains_as_text(spark):
                    "year_start": "2021-01-01 00:00:00", "year_end": "2021-12-31 23:59:59"}
     with pytest.raises(ValueError):
         jobs.period_bounds(df, "t", grains=("fortnight",))
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_salted_sector_pairs_equal_the_broadcast_ones(spark, folder):
+    from conftest import DATA_ROOT
+    from tidemark.sources import tables
+
+    quotes, assets = tables.quotes(spark, f"{DATA_ROOT}/{folder}"), tables.assets(spark, f"{DATA_ROOT}/{folder}")
+    broadcast = market.sector_pairs(quotes, assets)
+    salted = market.sector_pairs(quotes, assets, max_broadcast_rows=0)
+    assert "_salt" in salted._jdf.queryExecution().executedPlan().toString()
+    assert as_bag(salted.collect()) == as_bag(broadcast.collect())
+

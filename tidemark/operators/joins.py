@@ -54,13 +54,14 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, mat
 HOT_KEY_DIVISOR = 64
 
 
-def keyed_left_join(
+def keyed_join(
     big: DataFrame,
     small: DataFrame,
     key: str,
     small_key: str,
-    rows_col: str,
+    rows_col: str | None = None,
     *,
+    how: str = "left",
     extra_cond: Column | None = None,
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
     max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
@@ -68,37 +69,45 @@ def keyed_left_join(
     partitions: int | None = None,
     materialize: bool = True,
 ) -> DataFrame:
-    """Left join of ``big`` to a keyed side ``small`` on ``big[key] == small[small_key]`` (and ``extra_cond``).
-
-    ``small`` carries, in ``rows_col``, the number of ``big`` rows of each
-    key.  It is checkpointed and measured; under ``max_broadcast_rows`` and
-    ``max_broadcast_bytes`` it is broadcast and ``big`` never shuffles.  Above the bound the join
-    shuffles on (key, salt).  Keys holding more than ``1/hot_divisor`` of
-    all rows are hot; there are at most ``hot_divisor`` of them, so their
-    list is broadcast.  A hot key's rows get a salt from a hash of the whole
-    row, in as many values as the key has average partitions' worth of rows
-    (``partitions`` being the shuffle's partition count, the session's by
-    default), and only its ``small`` rows are repeated once per salt value.
-    Every other key has salt 0.  Each ``big`` row meets exactly the
-    ``small`` rows of its key, so the result equals the plain left join.
+    """Left or inner join of ``big`` to ``small`` on ``big[key] == small[small_key]`` (and ``extra_cond``).
+
+    ``small`` is checkpointed and measured; under ``max_broadcast_rows`` and
+    ``max_broadcast_bytes`` it is broadcast and ``big`` never shuffles.
+    Above the bounds the join shuffles on (key, salt).  Keys holding more
+    than ``1/hot_divisor`` of ``big``'s rows are hot; there are at most
+    ``hot_divisor`` of them, so their list is broadcast.  The rows per key
+    come from ``rows_col`` of ``small`` (one row per key) or, without it,
+    from a count of ``big`` per key.  A hot key's rows get a salt from a hash
+    of the whole row, in as many values as the key has average partitions'
+    worth of rows (``partitions`` being the shuffle's partition count, the
+    session's by default), and only its ``small`` rows are repeated once per
+    salt value.  Every other key has salt 0.  Each ``big`` row meets exactly
+    the ``small`` rows of its key, so the result equals the plain join.
     With ``materialize=False`` (``small`` is already a stored table) the
     checkpoint is skipped.
     """
+    if how not in ("left", "inner"):
+        raise ValueError(f"unsupported join type {how!r}")
     if materialize:
         small = small.checkpoint(eager=True)
     if fits_broadcast(small, max_broadcast_rows, max_broadcast_bytes):
         cond = F.col(key) == F.col(small_key)
         if extra_cond is not None:
             cond = cond & extra_cond
-        return big.join(F.broadcast(small), cond, "left")
+        return big.join(F.broadcast(small), cond, how)
     if partitions is None:
         partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    total = small.agg(F.sum(rows_col)).first()[0] or 0
+    if rows_col is None:
+        key_rows = big.groupBy(F.col(key).alias("_count_key")).agg(F.count(F.lit(1)).alias("_key_rows"))
+    else:
+        key_rows = small.select(F.col(small_key).alias("_count_key"), F.col(rows_col).alias("_key_rows"))
+    key_rows = key_rows.checkpoint(eager=True)
+    total = key_rows.agg(F.sum("_key_rows")).first()[0] or 0
     per_partition = max(total / partitions, 1.0)
-    salts = F.least(F.greatest(F.ceil(F.col(rows_col) / F.lit(per_partition)), F.lit(1)), F.lit(partitions))
+    salts = F.least(F.greatest(F.ceil(F.col("_key_rows") / F.lit(per_partition)), F.lit(1)), F.lit(partitions))
     hot = F.broadcast(
-        small.where(F.col(rows_col) > F.lit(total / hot_divisor)).select(
-            F.col(small_key).alias("_hot_key"), salts.cast("int").alias("_hot_salts")
+        key_rows.where(F.col("_key_rows") > F.lit(total / hot_divisor)).select(
+            F.col("_count_key").alias("_hot_key"), salts.cast("int").alias("_hot_salts")
         )
     )
     tagged = big.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
@@ -118,4 +127,4 @@ def keyed_left_join(
     cond = (F.col(key) == F.col(small_key)) & (F.col("_salt") == F.col("_small_salt"))
     if extra_cond is not None:
         cond = cond & extra_cond
-    return big_salted.join(small_salted, cond, "left").drop("_salt", "_small_salt")
+    return big_salted.join(small_salted, cond, how).drop("_salt", "_small_salt")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, keyed_left_join
+from tidemark.operators.joins import BROADCAST_ROW_LIMIT, checked_broadcast, keyed_join
 from tidemark.operators.relational import filter_equals, lookback_condition
 
 # Five trading days of four hours, in minutes: the baseline's constant divisor.
@@ -76,7 +76,7 @@ def volume_ratio(
     One pass over the ticks gives each stock's baseline (a sum restricted to
     the look-back) and its number of ticks; the join broadcasts the
     baselines when their count allows and otherwise spreads hot stocks over
-    several partitions (see :func:`keyed_left_join`).
+    several partitions (see :func:`keyed_join`).
     """
     if baseline_seconds is None:
         baseline_seconds = BASELINE_LOOKBACK_SECONDS if mode == "literal" else BASELINE_ELAPSED_SECONDS
@@ -86,7 +86,7 @@ def volume_ratio(
         F.count(F.lit(1)).alias("_key_rows"),
     )
     recent = None if recent_seconds is None else lookback_condition(stamp, recent_seconds, as_of, mode)
-    joined = keyed_left_join(ticks, stats, key, "_baseline_key", "_key_rows", extra_cond=recent,
+    joined = keyed_join(ticks, stats, key, "_baseline_key", "_key_rows", extra_cond=recent,
                              max_broadcast_rows=max_broadcast_rows)
     ratio = F.try_divide(F.col(value), F.col("avg_cnt") * F.lit(float(scale)))
     return joined.select(*keep, ratio.cast("double").alias("volume_ratio"))
@@ -95,11 +95,14 @@ def volume_ratio(
 def sector_pairs(quotes: DataFrame, assets: DataFrame, key: str = "stock_code",
                  quote_cols: tuple[str, ...] = ("topen", "tmax", "trade_time", "trade_date"),
                  max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Inner equi-join of quotes to sector rows; repeated sector rows multiply matches."""
-    a = checked_broadcast(assets.select(F.col(key).alias("_asset_key"), "asset"), max_broadcast_rows)
-    return quotes.join(a, F.col(key) == F.col("_asset_key"), "inner").select(
-        F.col("_asset_key").alias(key), "asset", *quote_cols
-    )
+    """Inner equi-join of quotes to sector rows; repeated sector rows multiply matches.
+
+    The sector rows are broadcast when measured small enough; otherwise the
+    join shuffles with hot stocks salted (see :func:`keyed_join`).
+    """
+    a = assets.select(F.col(key).alias("_asset_key"), "asset")
+    joined = keyed_join(quotes, a, key, "_asset_key", how="inner", max_broadcast_rows=max_broadcast_rows)
+    return joined.select(F.col("_asset_key").alias(key), "asset", *quote_cols)
 
 
 def sector_spread(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
-from tidemark.operators.joins import BROADCAST_ROW_LIMIT, keyed_left_join
+from tidemark.operators.joins import BROADCAST_ROW_LIMIT, keyed_join
 from tidemark.operators.levels import level_order
 from tidemark.operators.market import BASELINE_ELAPSED_SECONDS, BASELINE_MINUTES, RECENT_LOOKBACK_SECONDS
 from tidemark.operators.relational import filter_equals
@@ -113,7 +113,7 @@ class VolumeRatioState:
             F.col("ticks").alias("_bticks"),
         )
         recent = self._recent_condition(clock) if self.recent else None
-        joined = keyed_left_join(ticks, b, self.key, "_bkey", "_bticks", extra_cond=recent, materialize=False,
+        joined = keyed_join(ticks, b, self.key, "_bkey", "_bticks", extra_cond=recent, materialize=False,
                                  max_broadcast_rows=self.max_broadcast_rows)
         ratio = F.try_divide(F.col(self.value), F.col("avg_cnt") * F.lit(float(self.scale)))
         return joined.select(*self.keep, ratio.cast("double").alias("volume_ratio"))
