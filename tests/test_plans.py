@@ -56,3 +56,10 @@ def test_volume_ratio_skips_python_and_joins_by_key(spark, sf001):
 @pytest.mark.parametrize("job", ["message_decode", "message_quarantine", "client_message_counts", "trim_messages"])
 def test_each_message_is_parsed_once(spark, sf001, job):
     assert _plan(getattr(messages, job)(spark, sf001)).count("from_json") == 1
+
+
+def test_volume_ratio_broadcasts_baselines_and_never_shuffles_ticks(spark, sf001):
+    plan = _plan(market.volume_ratio(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+    assert "Exchange hashpartitioning" not in plan
