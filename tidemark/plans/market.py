@@ -348,7 +348,7 @@ def tick_turnover_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame
     The prefix is the code's text before its first dash, exactly as
     written, so lower-case or space-padded prefixes show up as groups of
     their own; a NULL code gives a NULL prefix.  A handful of prefixes each
-    hold many stocks, and one stock a tenth of all ticks: the sums are
+    hold many stocks, and one stock may hold a third of all ticks: the sums are
     partial per task, and the distinct count first reduces the rows to
     distinct (prefix, code) pairs spread over all partitions.
     """
