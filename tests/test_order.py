@@ -46,3 +46,20 @@ def test_sort_spreads_a_hot_tie_over_partitions(spark):
         spark.conf.set("spark.sql.adaptive.enabled", before)
     assert values == sorted(values) and len(values) == 30_000
     assert max(sizes) < 10_000 * 0.75
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, odd):
+    from tidemark.plans import calendar, market
+
+    jobs = [market.minute_turnover_per_stock, market.daily_turnover_per_stock, calendar.tick_stamp_delays,
+            calendar.order_period_bounds, calendar.order_hour_labels]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        # America/New_York changes to daylight saving time on 2024-03-10, inside the market tables' dates.
+        for tz in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results.append([sorted(map(repr, job(spark, odd).collect())) for job in jobs])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results[0] == results[1]
