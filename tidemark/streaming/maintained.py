@@ -35,7 +35,7 @@ class VolumeRatioState:
     * ``baselines``: after each micro-batch, per stock, the summed turnover of
       all arrived ticks stamped with a trade_date (copies counted each time)
       and the number of arrived ticks: the previous snapshot plus the batch's
-      partial sums, one row per stock; the two newest snapshots are kept.
+      partial sums, one row per stock; the three newest snapshots are kept.
     * ``sink``: the ratios of each batch's ticks, as of that batch, written to
       the declared one-column sink by position.
 

@@ -75,7 +75,7 @@ class KeyedState:
     mode emits them) are written as that batch's changes, the emitted
     output, and merged into a snapshot of all keys, replacing the keys they
     name.  Reading the current result reads one row per key, not the
-    history of changes; the snapshot keeps its two newest versions.
+    history of changes; the snapshot keeps its three newest versions.
     """
 
     def __init__(self, work_dir: str, schema: StructType, keys: list[str], sink_schema: StructType | None = None):

@@ -114,11 +114,12 @@ class VersionedTable:
     ``b - keep + 1`` that this object itself wrote, so a long-running stream
     holds ``keep`` versions rather than one per batch.  A replayed batch
     still finds the version it starts from, since ``keep`` covers the
-    versions a batch reads.  Versions written by an earlier process are
+    versions a batch reads, with one more for readers of the result that
+    started a batch earlier.  Versions written by an earlier process are
     left in place.
     """
 
-    def __init__(self, path: str, schema: StructType, keep: int = 2, fmt: str = "parquet"):
+    def __init__(self, path: str, schema: StructType, keep: int = 3, fmt: str = "parquet"):
         self.path, self.schema, self.keep, self.fmt = path, schema, keep, fmt
         self._written: set[int] = set()
 
