@@ -140,7 +140,9 @@ def split_date_ranges(df: DataFrame, start: str, end: str, period: str) -> DataF
         .when(p == "year", F.sequence(first, e, F.expr("INTERVAL 1 YEAR")))
     )
     ok = s.isNotNull() & e.isNotNull() & (s <= e) & p.isin("day", "week", "month", "year")
-    exploded = df.where(ok).select("*", F.posexplode(seq).alias("piece", "_p"))
+    # An invalid range explodes a NULL, which gives no rows; with no filter to push down, bounds computed
+    # by the caller (parsed text, say) are evaluated once.
+    exploded = df.select("*", F.posexplode(F.when(ok, seq)).alias("piece", "_p"))
     piece_end = (
         F.when(p == "day", F.col("_p"))
         .when(p == "week", F.date_add("_p", 6))
