@@ -37,7 +37,7 @@ def decode(df: DataFrame, value: str = "value", fields: StructType = MESSAGE_FIE
     parsed = F.col("_decoded")
     one_object = (
         F.col(value).isNotNull()
-        & F.col(value).rlike(r"\}[ \t\r\n]*$")
+        & F.expr(f"trim(TRAILING ' \\t\\r\\n' FROM {value})").endswith("}")
         & (F.size(parsed) == 1)
         & F.element_at(parsed, 1).isNotNull()
     )
