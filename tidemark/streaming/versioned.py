@@ -2,8 +2,9 @@
 
 Each micro-batch writes its rows under ``batch_id=<id>``, overwriting only
 that partition, so a micro-batch replayed after a failure replaces its own
-earlier output instead of adding to it.  Readers take, per key, the row of
-the newest batch.
+earlier output instead of adding to it.  Output tables keep every batch;
+state tables (:class:`VersionedTable`) hold one full snapshot per batch,
+keep only the newest few, and are read one version at a time.
 """
 
 from __future__ import annotations
