@@ -267,3 +267,17 @@ def test_versioned_state_keeps_only_the_newest_versions(spark):
     other.write(spark.range(1).select(F.lit(6).cast("bigint").alias("v")), 6)
     assert versioned.batch_ids(spark, f"{work}/t") == [3, 4, 5, 6]
     assert versioned.newest(spark, f"{work}/t", schema, before=3).count() == 0
+
+
+def test_elapsed_stream_with_a_fixed_clock_equals_the_batch_job(spark, odd):
+    from tidemark.streaming.maintained import ElapsedVolumeRatioState
+
+    work = fresh_dir(spark, "test-fixed-clock")
+    ticks = tables.ticks(spark, odd)
+    parts = ticks.randomSplit([0.3, 0.3, 0.4], seed=5)
+    state = ElapsedVolumeRatioState(f"{work}/state", ticks.schema, as_of="2024-03-29 15:00:00", recent=True)
+    for i, part in enumerate(parts):
+        state.apply(part, i)
+    expected = market.volume_ratio(ticks, mode="elapsed", as_of="2024-03-29 15:00:00",
+                                   recent_seconds=300).dropDuplicates(["tick_id"])
+    assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())
