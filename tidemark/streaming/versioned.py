@@ -49,8 +49,17 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def read_folders(spark: SparkSession, path: str, schema: StructType, folders: list[str],
                  fmt: str = "parquet") -> DataFrame:
-    """Rows under the given partition folders of ``path`` (those that exist), partition columns included."""
-    present = [f"{path}/{f}" for f in folders if exists(spark, f"{path}/{f}")]
+    """Rows under the given partition folders of ``path`` (those that exist), partition columns included.
+
+    The folders present are found with one listing of ``path``.
+    """
+    listed = set()
+    if exists(spark, path):
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        listed = {st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()}
+    present = [f"{path}/{f}" for f in folders if f in listed]
     if not present:
         return read_batches(spark, f"{path}/_none", schema, fmt)
     full = StructType([f for f in schema.fields if f.name != "batch_id"] + [StructField("batch_id", LongType())])
