@@ -1,0 +1 @@
+"""Column expressions: calendar labels, parsing, shifts, differences and period bounds, all native Spark."""

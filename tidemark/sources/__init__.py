@@ -1,0 +1,2 @@
+"""Readers and writers: declared schemas, Parquet tables, JDBC, message topics, staged replays, generated
+tables and streams, and sinks."""
