@@ -63,3 +63,16 @@ def test_volume_ratio_broadcasts_baselines_and_never_shuffles_ticks(spark, sf001
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_sector_quotes_broadcast_the_sector_rows(spark, sf001):
+    plan = _plan(market.sector_quotes(spark, sf001))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_exchange_totals_combine_per_stock_before_the_shuffle(spark, sf001):
+    df = market.tick_turnover_by_exchange(spark, sf001)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    first_exchange = plan.rfind("Exchange hashpartitioning")
+    assert first_exchange > 0
+    assert "partial_count" in plan[first_exchange:] and "partial_sum" in plan[first_exchange:]
