@@ -281,3 +281,22 @@ def test_elapsed_stream_with_a_fixed_clock_equals_the_batch_job(spark, odd):
     expected = market.volume_ratio(ticks, mode="elapsed", as_of="2024-03-29 15:00:00",
                                    recent_seconds=300).dropDuplicates(["tick_id"])
     assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())
+
+
+def test_sector_spread_stream_resumes_after_a_stop(spark, sf001):
+    work = fresh_dir(spark, "test-spread-resume")
+    quotes, assets = tables.quotes(spark, sf001), tables.assets(spark, sf001)
+    staged_q = replay.stage_replay(quotes, f"{work}/replay-q", slices=4)
+    staged_a = replay.stage_replay(assets, f"{work}/replay-a", slices=2)
+    files_q, files_a = _staged_files(spark, staged_q), _staged_files(spark, staged_a)
+    for part_q, part_a in ((files_q[:2], files_a[:1]), (files_q[2:], files_a[1:])):
+        _copy_files(spark, staged_q, f"{work}/landing-q", part_q)
+        _copy_files(spark, staged_a, f"{work}/landing-a", part_a)
+        # A new state object for each run, as a restarted job would have.
+        state = SectorSpreadState(f"{work}/state")
+        updates = sector_spread_updates(replay.read_replay(spark, f"{work}/landing-q", quotes.schema),
+                                        replay.read_replay(spark, f"{work}/landing-a", assets.schema))
+        run_available(updates.writeStream.outputMode("update").foreachBatch(state.apply), f"{work}/checkpoint")
+    got = state.result(spark).first()["total"]
+    want = market.sector_spread(quotes, assets).first()["total"]
+    assert abs(got - want) <= 1e-9 * abs(want)
