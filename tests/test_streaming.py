@@ -300,3 +300,39 @@ def test_sector_spread_stream_resumes_after_a_stop(spark, sf001):
     got = state.result(spark).first()["total"]
     want = market.sector_spread(quotes, assets).first()["total"]
     assert abs(got - want) <= 1e-9 * abs(want)
+
+
+def test_distinct_count_stream_resumes_without_counting_a_code_twice(spark, sf001):
+    work = fresh_dir(spark, "test-distinct-resume")
+    quotes = tables.quotes(spark, sf001)
+    staged = replay.stage_replay(quotes, f"{work}/replay", slices=4)
+    files = _staged_files(spark, staged)
+    key_type = quotes.schema["exchange"].dataType
+    for part in (files[:2], files[2:]):
+        _copy_files(spark, staged, f"{work}/landing", part)
+        state = running.DistinctCountState(f"{work}/state", "exchange", "stock_code", key_type, "stocks")
+        sightings = running.pair_sightings(replay.read_replay(spark, f"{work}/landing", quotes.schema),
+                                           "exchange", "stock_code")
+        run_available(sightings.writeStream.outputMode("update").foreachBatch(state.apply), f"{work}/checkpoint")
+    assert as_bag(state.result(spark).collect()) == as_bag(market_jobs.distinct_stocks_per_exchange(spark, sf001).collect())
+
+
+def test_top_levels_stream_resumes_after_a_stop(spark, sf001):
+    from tidemark.operators.levels import level_order
+    from tidemark.streaming.maintained import TopLevelsState
+
+    work = fresh_dir(spark, "test-levels-resume")
+    snaps = tables.snapshots(spark, sf001, schemas.SNAPSHOTS_LEVELS)
+    staged = replay.stage_replay(snaps, f"{work}/replay", [F.col("trade_time")], 4, end_marker_col="trade_time")
+    files = _staged_files(spark, staged)
+    for part in (files[:2], files[2:]):
+        _copy_files(spark, staged, f"{work}/landing", part)
+        stream = replay.read_replay(spark, f"{work}/landing", snaps.schema)
+        timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", "1 minute")
+        levels = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code", "current_price").count()
+        state = TopLevelsState(f"{work}/state", schemas.SNAPSHOTS_LEVELS["current_price"].dataType, 1000)
+        run_available(levels.writeStream.outputMode("append").foreachBatch(state.apply), f"{work}/checkpoint")
+    got = state.result(spark).collect()
+    want = market_jobs.minute_price_levels(spark, sf001).collect()
+    assert as_bag(got) == as_bag(want)
+    assert [tuple(r) for r in got] == [tuple(r) for r in spark.createDataFrame(got).orderBy(*level_order()).collect()]
