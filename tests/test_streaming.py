@@ -336,3 +336,20 @@ def test_top_levels_stream_resumes_after_a_stop(spark, sf001):
     want = market_jobs.minute_price_levels(spark, sf001).collect()
     assert as_bag(got) == as_bag(want)
     assert [tuple(r) for r in got] == [tuple(r) for r in spark.createDataFrame(got).orderBy(*level_order()).collect()]
+
+
+def test_router_resumes_without_skipping_messages(spark, odd):
+    from tidemark.plans import messages as message_jobs
+
+    work = fresh_dir(spark, "test-router-resume")
+    msgs = tables.messages(spark, odd)
+    staged = replay.stage_replay(msgs, f"{work}/replay", slices=4)
+    files = _staged_files(spark, staged)
+    for part in (files[:2], files[2:]):
+        _copy_files(spark, staged, f"{work}/landing", part)
+        router = ClientRouter(f"{work}/state")
+        router.run(replay.read_replay(spark, f"{work}/landing", msgs.schema), f"{work}/checkpoint")
+    assert as_bag(router.routed(spark).collect()) == as_bag(message_jobs.routed_messages(spark, odd).collect())
+    quarantined = router.quarantined(spark).select("msg_partition", "msg_offset")
+    assert as_bag(quarantined.collect()) == as_bag(
+        message_jobs.message_quarantine(spark, odd).select("msg_partition", "msg_offset").collect())
