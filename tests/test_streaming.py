@@ -353,3 +353,24 @@ def test_router_resumes_without_skipping_messages(spark, odd):
     quarantined = router.quarantined(spark).select("msg_partition", "msg_offset")
     assert as_bag(quarantined.collect()) == as_bag(
         message_jobs.message_quarantine(spark, odd).select("msg_partition", "msg_offset").collect())
+
+
+def test_minute_windows_resume_after_a_stop(spark, sf001):
+    from tidemark.sources.sinks import insert_into
+
+    work = fresh_dir(spark, "test-windows-resume")
+    ticks = tables.ticks(spark, sf001)
+    staged = replay.stage_replay(ticks, f"{work}/replay", slices=1, end_marker_col="trade_time")
+    files = _staged_files(spark, staged)
+    assert len(files) == 2
+    for part in (files[:1], files[1:]):
+        _copy_files(spark, staged, f"{work}/landing", part)
+        stream = replay.read_replay(spark, f"{work}/landing", ticks.schema)
+        timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", "5 seconds")
+        windows = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code").agg(
+            F.sum("turnover").alias("turnover"), F.count(F.lit(1)).alias("ticks"))
+        shaped = windows.select(*event_time.window_bounds("window"), "stock_code", "turnover", "ticks")
+        run_available(shaped.writeStream.outputMode("append").foreachBatch(
+            lambda b, i: insert_into(b, f"{work}/out", batch_id=i)), f"{work}/checkpoint")
+    got = spark.read.parquet(f"{work}/out").drop("batch_id")
+    assert as_bag(got.collect()) == as_bag(market_jobs.minute_turnover_per_stock(spark, sf001).collect())
