@@ -374,3 +374,21 @@ def test_minute_windows_resume_after_a_stop(spark, sf001):
             lambda b, i: insert_into(b, f"{work}/out", batch_id=i)), f"{work}/checkpoint")
     got = spark.read.parquet(f"{work}/out").drop("batch_id")
     assert as_bag(got.collect()) == as_bag(market_jobs.minute_turnover_per_stock(spark, sf001).collect())
+
+
+def test_tick_counts_resume_into_the_declared_double_sink(spark, odd):
+    from pyspark.sql.types import DoubleType
+
+    work = fresh_dir(spark, "test-counts-resume")
+    ticks = tables.ticks(spark, odd)
+    staged = replay.stage_replay(ticks, f"{work}/replay", slices=4)
+    files = _staged_files(spark, staged)
+    for part in (files[:2], files[2:]):
+        _copy_files(spark, staged, f"{work}/landing", part)
+        counts = running.running_counts(replay.read_replay(spark, f"{work}/landing", ticks.schema), "stock_code",
+                                        "tick_count")
+        state = running.KeyedState(f"{work}/state", counts.schema, ["stock_code"], schemas.TICK_COUNT_SINK)
+        running.maintain_keyed(counts, state, f"{work}/checkpoint")
+    result = state.result(spark)
+    assert result.schema["tick_count"].dataType == DoubleType()
+    assert as_bag(result.collect()) == as_bag(market_jobs.tick_counts_per_stock(spark, odd).collect())
