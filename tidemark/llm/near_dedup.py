@@ -74,7 +74,8 @@ def _rows(values: np.ndarray) -> pa.Array:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    # A slice's sets are held together, so slices are short.
+    for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
         sets = list(shingle_sets(batch.column(1)))
         sizes = np.array([len(s) for s in sets], np.int64)
         full = np.flatnonzero(sizes)

@@ -20,8 +20,8 @@ import pyarrow as pa
 from tidemark.llm.words import groups, hash_spans, text_bytes
 
 # Distinct pieces remembered by a worker; beyond it the memory starts afresh.
-REMEMBERED_PIECES = 3_000_000
-GROUP_BYTES = 3_000_000
+REMEMBERED_PIECES = 1_000_000
+GROUP_BYTES = 1_000_000
 
 _ALNUM = np.zeros(256, bool)
 for _first, _last in ("09", "az", "AZ"):
@@ -61,8 +61,8 @@ class TextCoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.begin, self.size, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.keys, self.slots = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.begin, self.size, self.ids = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.uint32)
 
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         coded = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
@@ -71,9 +71,9 @@ class TextCoder:
         order = np.argsort(keys)
         at = np.searchsorted(self.keys, keys[order])
         self.keys = np.insert(self.keys, at, keys[order])
-        self.slots = np.insert(self.slots, at, order + len(self.size))
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum(size) - size])
-        self.size = np.concatenate([self.size, size])
+        self.slots = np.insert(self.slots, at, (order + len(self.size)).astype(np.int32))
+        self.begin = np.concatenate([self.begin, (len(self.ids) + np.cumsum(size) - size).astype(np.int32)])
+        self.size = np.concatenate([self.size, size.astype(np.int32)])
         self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:

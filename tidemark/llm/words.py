@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Texts are taken in groups of about this many bytes, which bounds the arrays made for them.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 1_000_000
 
 # Bytes that belong to words: everything but white space; or ASCII letters, digits and all non-ASCII characters.
 NOT_SPACE = np.ones(256, bool)
@@ -66,7 +66,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
     """Hash of ``data[starts[i]: ends[i]]`` for every i; ``codes`` gives each byte's 64-bit code."""
     with np.errstate(over="ignore"):
-        size = 1 << max(22, int(len(data) + 1).bit_length())
+        size = 1 << max(20, int(len(data) + 1).bit_length())
         total = np.zeros(len(data) + 1, np.uint64)
         np.cumsum((_EXACT_CODES if codes is None else codes)[data] * _powers(_BASE, size)[: len(data)], out=total[1:])
         return mix((total[ends] - total[starts]) * _powers(_INVERSE, size)[starts])
@@ -74,6 +74,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All UTF-8 bytes of ``texts`` and each text's offset in them; a null is an empty text."""
+    # Arrow keeps the memory of earlier batches otherwise, beside what NumPy needs for this one.
+    pa.default_memory_pool().release_unused()
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if texts.null_count:
