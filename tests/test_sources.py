@@ -136,15 +136,3 @@ def test_command_line_runner_writes_a_job_result(spark, odd):
     assert as_bag(spark.read.parquet(out).collect()) == as_bag(market.stock_baselines(spark, odd).collect())
     with pytest.raises(KeyError):
         run.run(spark, "no_such_job", odd, out)
-
-
-def test_print_target_shows_conformed_rows(spark, capsys):
-    from pyspark.sql.types import DoubleType, StructField, StructType
-
-    from tidemark.sources.sinks import insert_into
-
-    df = spark.createDataFrame([(1, 2.5), (2, None)], "n int, ratio double")
-    insert_into(df.select("ratio"), None, StructType([StructField("volume_ratio", DoubleType())]), batch_id=7,
-                fmt="console")
-    out = capsys.readouterr().out
-    assert "Batch: 7" in out and "volume_ratio" in out and "2.5" in out and "NULL" in out

@@ -11,7 +11,6 @@ from tidemark.operators import market
 from tidemark.plans import market as market_jobs
 from tidemark.sources import replay, schemas, tables
 from tidemark.streaming import event_time, running, versioned
-from tidemark.streaming.late import LateRowTracker
 from tidemark.streaming.maintained import SectorSpreadState, VolumeRatioState, sector_spread_updates
 from tidemark.streaming.routing import ClientRouter
 from tidemark.streaming.runner import run_available
@@ -111,25 +110,12 @@ def test_keyed_running_totals_resume(spark, odd):
     assert changes.groupBy("batch_id", "stock_code").count().where("count > 1").count() == 0
 
 
-def test_late_rows_follow_the_watermark_of_two_batches_back(spark):
-    work = fresh_dir(spark, "test-late")
-    tracker = LateRowTracker(work, "t", delay_seconds=60)
-    day = dt.datetime(2024, 3, 4)
-    batches = [["09:30:10", "09:30:50"], ["09:31:30", "09:30:20"], ["09:33:00"], ["09:30:30"], ["09:30:40"]]
-    for i, times in enumerate(batches):
-        rows = [(day.replace(hour=int(x[:2]), minute=int(x[3:5]), second=int(x[6:])),) for x in times]
-        tracker.apply(spark.createDataFrame(rows, "t timestamp_ntz"), i)
-    flagged = tracker.flagged(spark, spark.createDataFrame([], "t timestamp_ntz").schema)
-    dropped = [r.t.strftime("%H:%M:%S") for r in flagged.where("dropped").collect()]
-    assert dropped == ["09:30:40"]
-
-
 def test_minute_windows_match_spark_watermark_drops(spark, odd):
     """The stream emits every window once input ends, equal to the batch windows."""
     work = fresh_dir(spark, "test-windows")
     ticks = tables.ticks(spark, odd)
     staged = replay.stage_replay(ticks, f"{work}/replay", slices=1, end_marker_col="trade_time")
-    stream = replay.read_replay(spark, staged, ticks.schema)
+    stream = replay.read_replay(spark, staged, ticks.schema, None)
     timed = event_time.with_event_time(stream.where("trade_time is not null"), "trade_time", "5 seconds")
     counts = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code").count()
     out = counts.select(*event_time.window_bounds("window"), "stock_code", "count")

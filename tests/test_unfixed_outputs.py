@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import messages, streams
 from tidemark.sources import tables
-from tidemark.streaming.late import window_end
 
 
 def test_encoded_messages_parse_back_to_their_fields(spark, odd):
@@ -26,20 +25,3 @@ def test_arrival_stamps_are_one_clock_per_micro_batch(spark, odd):
     clocks = stamped.select("arrival_time").distinct().count()
     assert 1 <= clocks <= streams.REPLAY_BATCHES
     assert sorted(stamped.select("tick_id").collect()) == sorted(ticks.select("tick_id").collect())
-
-
-def test_dropped_snapshots_are_counted_per_micro_batch(spark, odd):
-    report = streams.late_snapshot_drops_stream(spark, odd).orderBy("micro_batch").collect()
-    assert sum(r["rows"] for r in report) == tables.snapshots(spark, odd).count()
-    assert [r["micro_batch"] for r in report] == list(range(len(report)))
-    assert all(0 <= r["dropped"] <= r["rows"] for r in report)
-    assert all(r["watermark"] is None for r in report[:2])
-
-
-def test_dropped_ticks_lie_behind_their_watermark(spark, odd):
-    dropped = streams.late_tick_drops_stream(spark, odd)
-    assert dropped.columns == ["tick_id", "stock_code", "trade_time", "micro_batch", "watermark"]
-    behind = dropped.where(window_end("trade_time", 60) <= F.col("watermark")).count()
-    assert behind == dropped.count()
-    known = tables.ticks(spark, odd).select("tick_id")
-    assert dropped.join(known, "tick_id", "left_anti").count() == 0

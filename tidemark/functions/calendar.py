@@ -7,6 +7,8 @@ whole-stage code generation; there is no Python per row.  Times are zoneless
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,9 +39,49 @@ def as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Pattern letters a label may hold: how each is printed, and the part of the time it prints.
+LABEL_PARTS = {
+    "yyyy": ("%04d", F.year),
+    "MM": ("%02d", F.month),
+    "M": ("%d", F.month),
+    "dd": ("%02d", F.dayofmonth),
+    "HH": ("%02d", F.hour),
+    "mm": ("%02d", F.minute),
+    "ss": ("%02d", F.second),
+}
+
+
+def _label_words(pattern: str) -> list[str]:
+    """The pattern's runs of one letter, and the text between them."""
+    words = [first + more or text for first, more, text in re.findall(r"([A-Za-z])(\1*)|([^A-Za-z]+)", pattern)]
+    unknown = [w for w in words if w[0].isalpha() and w not in LABEL_PARTS]
+    if unknown:
+        raise ValueError(f"pattern {pattern!r} holds {unknown[0]!r}; labels take {', '.join(LABEL_PARTS)}")
+    return words
+
+
+def _printed(words: list[str]) -> str:
+    return "".join(LABEL_PARTS[w][0] if w in LABEL_PARTS else w.replace("%", "%%") for w in words)
+
+
 def fmt(c, pattern: str) -> Column:
-    """Text label of a date or time; fractions of a second are dropped, never rounded."""
-    return F.date_format(as_col(c), pattern)
+    """Text label of a date or time; fractions of a second are dropped, never rounded.
+
+    The label is printed from the time's own parts, so that a zoneless time
+    keeps its hour whatever the session time zone is.
+    """
+    t = as_col(c)
+    words = _label_words(pattern)
+    parts = [LABEL_PARTS[w][1](t) for w in words if w in LABEL_PARTS]
+    return F.when(t.isNotNull(), F.format_string(_printed(words), *parts))
+
+
+def label_sql(pattern: str, time: str = "t") -> str:
+    """The SQL expression of :func:`fmt` over the column or argument ``time``."""
+    words = _label_words(pattern)
+    parts = ", ".join(f"{LABEL_PARTS[w][1].__name__}({time})" for w in words if w in LABEL_PARTS)
+    printed = _printed(words).replace("\\", "\\\\").replace("'", "\\'")
+    return f"CASE WHEN {time} IS NOT NULL THEN format_string('{printed}'{', ' * bool(parts)}{parts}) END"
 
 
 def week_year_hour_label(c) -> Column:
@@ -135,11 +177,12 @@ def whole_units_between(a, b, unit: str) -> Column:
     Months count calendar months less one when the later time's day of month
     and time of day fall before the earlier's, so 2021-01-31 to 2021-02-28
     is 0 months.  Half-days, decades, centuries and millennia are whole
-    multiples of hours or years.
+    multiples of hours or years.  A missing time gives NULL.
     """
     factor, base = spark_unit(1, unit)
-    lo = F.least(as_col(a), as_col(b))
-    hi = F.greatest(as_col(a), as_col(b))
+    both = as_col(a).isNotNull() & as_col(b).isNotNull()
+    lo = F.when(both, F.least(as_col(a), as_col(b)))
+    hi = F.when(both, F.greatest(as_col(a), as_col(b)))
     diff = F.timestamp_diff(base, lo, hi)
     return diff if factor == 1 else F.floor(diff / F.lit(factor)).cast("bigint")
 

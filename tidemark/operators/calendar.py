@@ -154,15 +154,15 @@ def split_date_ranges(df: DataFrame, start: str, end: str, period: str) -> DataF
     ).drop("_p")
 
 
-def register_hour_label_function(spark: SparkSession, name: str = "dateHour") -> str:
-    """Register ``name(t TIMESTAMP_NTZ) -> STRING``, the week-year hour label, as a SQL function.
+def register_hour_label_function(spark: SparkSession, name: str = "dateHour", pattern: str | None = None) -> str:
+    """Register ``name(t TIMESTAMP_NTZ) -> STRING`` as a SQL function: the label in ``pattern``, by default the week-year hour label.
 
     The body is a SQL expression, so calls inline into the plan rather than
     running Python per row.
     """
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(t TIMESTAMP_NTZ) RETURNS STRING "
-        f"RETURN {cal.WEEK_YEAR_HOUR_SQL}"
+        f"RETURN {cal.label_sql(pattern) if pattern else cal.WEEK_YEAR_HOUR_SQL}"
     )
     return name
 

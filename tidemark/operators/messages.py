@@ -1,10 +1,11 @@
 """Client message decoding, validation, encoding, trimming and routing.
 
 A message value is decodable when its whole text is one JSON object, JSON
-white space around it allowed.  Decoding parses the value once, wrapped as
-a one-element JSON array: trailing text, a second object, a byte-order mark,
-an empty text, a bare ``null`` or a scalar then fail to parse or do not give
-exactly one object.  Fields are read with the declared schema, never an
+white space around it allowed.  Decoding parses the value once, as the first
+element of a JSON array whose second element is a marker: trailing text, a
+value that closes the array early, a second object, a byte-order mark, an empty
+text, a bare ``null`` or a scalar then fail to parse or do not give exactly one
+object before the marker.  Fields are read with the declared schema, never an
 inferred one.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tidemark.sources.schemas import MESSAGE_FIELDS
 
@@ -23,8 +24,18 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 CLIENT_ROUTES = {"android": "sink_table1", "ios": "sink_table2"}
 
 
+_MARKER = "_end_of_value"
+
+
 def _wrapped(value: Column, fields: StructType) -> Column:
-    return F.from_json(F.concat(F.lit("["), value, F.lit("]")), ArrayType(fields), _STRICT_JSON)
+    marked = StructType([*fields.fields, StructField(_MARKER, StringType())])
+    end = F.concat(F.lit(f', {{"{_MARKER}": "'), _hash_of(value), F.lit('"}]'))
+    return F.from_json(F.concat(F.lit("["), value, end), ArrayType(marked), _STRICT_JSON)
+
+
+def _hash_of(value: Column) -> Column:
+    """The marker's content: a value cannot bring the marker itself, since that would change its hash."""
+    return F.xxhash64(value).cast("string")
 
 
 def decode(df: DataFrame, value: str = "value", fields: StructType = MESSAGE_FIELDS, valid: str = "_valid") -> DataFrame:
@@ -36,15 +47,14 @@ def decode(df: DataFrame, value: str = "value", fields: StructType = MESSAGE_FIE
     """
     parsed = F.col("_decoded")
     one_object = (
-        F.col(value).isNotNull()
-        & F.expr(f"trim(TRAILING ' \\t\\r\\n' FROM {value})").endswith("}")
-        & (F.size(parsed) == 1)
-        & F.element_at(parsed, 1).isNotNull()
+        (F.size(parsed) == 2)
+        & F.get(parsed, F.lit(0)).isNotNull()
+        & (F.get(parsed, F.lit(1))[_MARKER] == _hash_of(F.col(value)))
     )
     return (
         df.select("*", F.explode_outer(F.array(_wrapped(F.col(value), fields))).alias("_decoded"))
         .withColumn(valid, F.coalesce(one_object, F.lit(False)))
-        .withColumns({f.name: F.when(F.col(valid), F.element_at("_decoded", 1)[f.name]) for f in fields.fields})
+        .withColumns({f.name: F.when(F.col(valid), F.get("_decoded", F.lit(0))[f.name]) for f in fields.fields})
         .drop("_decoded")
     )
 
@@ -60,11 +70,11 @@ def quarantined_messages(df: DataFrame, value: str = "value") -> DataFrame:
 
 
 def decode_strict(df: DataFrame, value: str = "value", fields: StructType = MESSAGE_FIELDS) -> DataFrame:
-    """Decode with no parse-error tolerance: a malformed message fails the job."""
-    parsed = F.from_json(F.col(value), fields, {"mode": "FAILFAST", **_STRICT_JSON})
-    return df.withColumn("_decoded", parsed).withColumns(
-        {f.name: F.col("_decoded")[f.name] for f in fields.fields}
-    ).drop("_decoded")
+    """Decode with no parse-error tolerance: a value that :func:`decode` rejects fails the job; a NULL one gives NULLs."""
+    good = F.col("_valid") | F.col(value).isNull()
+    failed = F.raise_error(F.concat(F.lit("malformed message: "), F.col(value)))
+    return decode(df, value, fields).withColumns(
+        {f.name: F.when(good, F.col(f.name)).otherwise(failed.cast(f.dataType)) for f in fields.fields}).drop("_valid")
 
 
 def encode(df: DataFrame, cols: tuple[str, ...] = ("data", "client"), out: str = "value_json") -> DataFrame:

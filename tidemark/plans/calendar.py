@@ -169,8 +169,9 @@ def order_age_units(spark: SparkSession, tables_dir: str, as_of: str = REPORT_CL
 
 ORDER_AGE_UNITS_SQL = """
 WITH b AS (
-  SELECT order_no, send_time, least(send_time, TIMESTAMP '2024-03-29 15:00:00') AS lo,
-         greatest(send_time, TIMESTAMP '2024-03-29 15:00:00') AS hi FROM trade_orders),
+  SELECT order_no, send_time,
+         CASE WHEN send_time IS NOT NULL THEN least(send_time, TIMESTAMP '2024-03-29 15:00:00') END AS lo,
+         CASE WHEN send_time IS NOT NULL THEN greatest(send_time, TIMESTAMP '2024-03-29 15:00:00') END AS hi FROM trade_orders),
 d AS (
   SELECT *, CAST(floor(epoch_us(hi - lo) / 86400000000) AS BIGINT) AS days,
     (year(hi) * 12 + month(hi)) - (year(lo) * 12 + month(lo))

@@ -17,7 +17,6 @@ from tidemark.plans import market, messages
 from tidemark.sources import replay, schemas, tables
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import event_time, running, versioned
-from tidemark.streaming.late import LateRowTracker
 from tidemark.streaming.maintained import (ElapsedVolumeRatioState, SectorSpreadState, TopLevelsState, VolumeRatioState,
                                           sector_spread_updates)
 from tidemark.streaming.routing import ClientRouter
@@ -26,8 +25,6 @@ from tidemark.workspace import fresh_dir
 
 # Micro-batches a replayed table is cut into, unless a job sets a rate.
 REPLAY_BATCHES = 4
-# Rows per micro-batch for the jobs that study late rows: 180 rows/s on a 3 s trigger.
-LATE_STUDY_ROWS_PER_BATCH = 540
 # Rows per micro-batch of the high-rate job: 4,000 ticks/s on a 3 s trigger.
 HIGH_RATE_ROWS_PER_BATCH = 12_000
 # Refresh interval of the jobs that emit results in small timed batches.
@@ -37,7 +34,7 @@ REFRESH_TRIGGER = "3 seconds"
 def _replayed(spark: SparkSession, df: DataFrame, work: str, slices: int, order_cols=None,
               end_marker_col: str | None = None) -> DataFrame:
     data_dir = replay.stage_replay(df, f"{work}/replay", order_cols, slices, end_marker_col)
-    return replay.read_replay(spark, data_dir, df.schema)
+    return replay.read_replay(spark, data_dir, df.schema, 1 if slices > 1 else None)
 
 
 # ------------------------------------------------------------- volume ratio
@@ -175,33 +172,7 @@ def minute_price_levels_stream(spark: SparkSession, tables_dir: str, n: int = 10
     return state.result(spark)
 
 
-# ------------------------------------------------------------- late rows
-
-
-def late_tick_drops_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ticks a five-second watermark drops from one-minute windows, replayed in arrival order."""
-    work = fresh_dir(spark, "late_tick_drops_stream")
-    ticks = tables.ticks(spark, tables_dir)
-    stream = _replayed(spark, ticks, work, replay.slices_for(ticks, LATE_STUDY_ROWS_PER_BATCH))
-    tracker = LateRowTracker(f"{work}/state", "trade_time", delay_seconds=5)
-    run_available(stream.writeStream.foreachBatch(tracker.apply), f"{work}/checkpoint")
-    return tracker.flagged(spark, ticks.schema).where("dropped").select(
-        "tick_id", "stock_code", "trade_time", F.col("batch_id").alias("micro_batch"), "watermark"
-    )
-
-
-def late_snapshot_drops_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot rows a one-minute watermark drops, per micro-batch of a replay in insert order."""
-    work = fresh_dir(spark, "late_snapshot_drops_stream")
-    snaps = tables.snapshots(spark, tables_dir).select("id", "stock_code", "current_price", "trade_time")
-    stream = _replayed(spark, snaps, work, replay.slices_for(snaps, LATE_STUDY_ROWS_PER_BATCH), order_cols=[F.col("id")])
-    tracker = LateRowTracker(f"{work}/state", "trade_time", delay_seconds=60)
-    run_available(stream.writeStream.foreachBatch(tracker.apply), f"{work}/checkpoint")
-    return tracker.flagged(spark, snaps.schema).groupBy(F.col("batch_id").alias("micro_batch")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.col("dropped").cast("int")).cast("bigint").alias("dropped"),
-        F.max("watermark").alias("watermark"),
-    )
+# ------------------------------------------------------------- arrival
 
 
 def tick_arrival_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:

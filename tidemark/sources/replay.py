@@ -43,12 +43,15 @@ def stage_replay(
     range partitioning and written in one job, one folder per range; the
     files are then moved into the data folder with modification times set
     in range order, which is the order the file stream source reads them.
+    A single slice is one micro-batch of as many files as there are tasks; read
+    whole, end marker included, no row of it can be late.
     """
     spark = df.sparkSession
     data_dir = f"{stage_dir}/data"
     order = order_cols or [F.monotonically_increasing_id()]
     if slices <= 1:
-        df.coalesce(1).write.parquet(data_dir)
+        ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols) if order_cols else df
+        ordered.write.parquet(data_dir)
     else:
         ranges_dir = f"{stage_dir}/ranges"
         (
@@ -104,10 +107,9 @@ def _line_up(spark: SparkSession, ranges_dir: str, data_dir: str) -> None:
         fs.setTimes(target, first + i * 1000, -1)
 
 
-def read_replay(spark: SparkSession, data_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
-    """Streaming read of a staged replay, ``files_per_batch`` staged files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(data_dir)
-    )
+def read_replay(spark: SparkSession, data_dir: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
+    """Streaming read of a staged replay, ``files_per_batch`` staged files (all of them when None) per micro-batch."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(data_dir)

@@ -1,2 +1,2 @@
 """Structured Streaming pieces: event time and watermarks, keyed running aggregates, results maintained per
-micro-batch in versioned tables, late-row tracking and routing to several sinks."""
+micro-batch in versioned tables, routing to several sinks."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.operators import messages as msg
 from tidemark.sources.sinks import json_topic_sink
@@ -18,6 +19,8 @@ from tidemark.streaming import versioned
 from tidemark.streaming.runner import run_available
 
 ROUTED_COLUMNS = ["sink", "msg_partition", "msg_offset", "data", "client"]
+ROUTED = "sink string, msg_partition int, msg_offset long, data string, client string"
+QUARANTINED = "msg_partition int, msg_offset long, value string"
 
 
 class ClientRouter:
@@ -47,10 +50,10 @@ class ClientRouter:
         return run_available(stream.writeStream.foreachBatch(self.apply), checkpoint, trigger)
 
     def routed(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.work_dir}/routed").select(*ROUTED_COLUMNS)
+        return versioned.read_batches(spark, f"{self.work_dir}/routed", StructType.fromDDL(ROUTED)).select(*ROUTED_COLUMNS)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(f"{self.work_dir}/quarantine").drop("batch_id")
+        return versioned.read_batches(spark, f"{self.work_dir}/quarantine", StructType.fromDDL(QUARANTINED)).drop("batch_id")
 
     def sink_values(self, spark: SparkSession, sink: str) -> DataFrame:
         return spark.read.text(f"{self.work_dir}/sinks/{sink}")

@@ -18,10 +18,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                 outer_partitions: tuple[str, ...] = ()) -> None:
     """Write ``df`` as the ``batch_id`` partition of ``path``, replacing an earlier write of it.
 
+    The partition exists afterwards even when ``df`` has no rows.
     ``outer_partitions`` are columns of ``df`` that split the table above
     the batch level (``col=value/batch_id=N``), so that a reader wanting
     some values of them lists and reads only those folders.
     """
+    if not outer_partitions:
+        df.drop("batch_id").write.mode("overwrite").format(fmt).save(f"{path}/batch_id={int(batch_id)}")
+        return
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
