@@ -54,9 +54,9 @@ def _lines(texts: pa.Array) -> Iterator[tuple]:
         starts = np.empty_like(ends)
         starts[1:] = ends[:-1] + 1
         starts[first[:-1]] = bounds[:-1]
-        solid = np.append(np.flatnonzero(NOT_SPACE[data]), len(data))
-        begin = np.minimum(solid[np.searchsorted(solid, starts)], ends)
-        stop = np.maximum(solid[np.searchsorted(solid, ends) - 1] + 1 if len(data) else ends, begin)
+        solid = np.flatnonzero(NOT_SPACE[data])
+        begin = np.minimum(np.append(solid, len(data))[np.searchsorted(solid, starts)], ends)
+        stop = np.maximum(np.append(-1, solid)[np.searchsorted(solid, ends)] + 1, begin)
         characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
         keys = np.stack([hash_spans(data, begin, stop, codes) for codes in _CODES])
         yield part, data, starts, ends, first, keys, characters[stop] - characters[begin] >= MIN_CHARACTERS

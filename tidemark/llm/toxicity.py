@@ -149,6 +149,8 @@ def _fit_classifier(labels: np.ndarray, doc: np.ndarray, feature: np.ndarray, n_
     positive = np.clip(labels.sum(), 1e-6, None)
     weight = np.where(labels > 0.5, len(labels) / positive, len(labels) / max(len(labels) - positive, 1e-6)) / 2
     w, bias, dw, db = np.zeros(n_features), -1.0, np.zeros(n_features), 0.0
+    if not len(labels):
+        return w, bias
     for _ in range(400):
         margin = np.bincount(doc, w[feature], len(labels)) + bias
         slope = weight * (1 / (1 + np.exp(-margin)) - labels)
