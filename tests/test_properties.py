@@ -138,3 +138,19 @@ def test_sliding_lookback_stream_equals_batch_at_its_final_clock(spark, batches)
     assert [r[:3] for r in got] == [r[:3] for r in want]
     for g, w in zip(got, want):
         assert (g[3] is None and w[3] is None) or abs(g[3] - w[3]) <= 1e-9 * max(1.0, abs(w[3]))
+
+
+def test_a_key_of_a_hundredth_of_the_rows_is_split_over_many_partitions(spark):
+    from tidemark.operators.joins import keyed_join
+
+    big = spark.range(20_000).select(F.when(F.col("id") < 200, F.lit(-1)).otherwise(F.col("id")).alias("k"), "id")
+    small = big.groupBy(F.col("k").alias("sk")).agg(F.count(F.lit(1)).alias("n"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = keyed_join(big, small, "k", "sk", "n", max_broadcast_rows=0, partitions=1000)
+        hot = joined.where("k = -1").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(r["count"] for r in hot) == 200
+    assert len(hot) > 2

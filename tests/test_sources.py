@@ -54,7 +54,8 @@ def test_jdbc_replay_streams_the_store_in_time_order(spark):
     df = spark.createDataFrame(rows, "id long, stock_code string, current_price decimal(10,4), trade_time timestamp_ntz")
     jdbc.write_table(df, url, "snaps", "stock_code VARCHAR(64)")
     work = fresh_dir(spark, "test-jdbc-replay")
-    stream = jdbc.jdbc_replay(spark, url, "snaps", schemas.SNAPSHOTS_EXACT, "trade_time", f"{work}/stage", slices=3)
+    stream = jdbc.jdbc_replay(spark, url, "snaps", schemas.SNAPSHOTS_EXACT, "trade_time", f"{work}/stage", slices=3,
+                              partition_column="id", lower_bound=0, upper_bound=40, num_partitions=4)
     q = run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     assert q.lastProgress is not None
     got = spark.read.parquet(f"{work}/out").where("stock_code is not null")
@@ -124,6 +125,22 @@ def test_replay_reads_contiguous_ranges_in_arrival_order(spark, sf001):
     assert marker[1:] == (None, None, 1)
 
 
+def test_a_replay_of_several_files_per_batch_keeps_its_order(spark, sf001):
+    snaps = tables.snapshots(spark, sf001).select("id", "stock_code", "trade_time").repartition(8)
+    assert replay.files_per_slice(snaps, 3) == 3
+    work = fresh_dir(spark, "test-replay-files")
+    staged = replay.stage_replay(snaps, f"{work}/replay", [F.col("id")], 3, files_per_slice=3)
+    seen = []
+
+    def record(batch, batch_id):
+        seen.append((batch_id, *batch.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()))
+
+    run_available(replay.read_replay(spark, staged, snaps.schema, 3).writeStream.foreachBatch(record), f"{work}/checkpoint")
+    seen.sort()
+    assert len(seen) == 3 and sum(r[3] for r in seen) == snaps.count()
+    assert all(a[2] < b[1] for a, b in zip(seen, seen[1:]))
+
+
 def test_command_line_runner_writes_a_job_result(spark, odd):
     from tidemark import run
     from tidemark.plans import market

@@ -378,3 +378,25 @@ def test_tick_counts_resume_into_the_declared_double_sink(spark, odd):
     result = state.result(spark)
     assert result.schema["tick_count"].dataType == DoubleType()
     assert as_bag(result.collect()) == as_bag(market_jobs.tick_counts_per_stock(spark, odd).collect())
+
+
+def test_sector_turnover_stream_resumes_and_ignores_a_replayed_batch(spark, odd):
+    from tidemark.streaming.maintained import SectorTurnoverState, sector_turnover_updates
+
+    work = fresh_dir(spark, "test-turnover-resume")
+    ticks, assets = tables.ticks(spark, odd), tables.assets(spark, odd)
+    staged_t = replay.stage_replay(ticks, f"{work}/replay-t", slices=4)
+    staged_a = replay.stage_replay(assets, f"{work}/replay-a", slices=2)
+    files_t, files_a = _staged_files(spark, staged_t), _staged_files(spark, staged_a)
+    for part_t, part_a in ((files_t[:2], files_a[:1]), (files_t[2:], files_a[1:])):
+        _copy_files(spark, staged_t, f"{work}/landing-t", part_t)
+        _copy_files(spark, staged_a, f"{work}/landing-a", part_a)
+        state = SectorTurnoverState(f"{work}/state")
+        updates = sector_turnover_updates(replay.read_replay(spark, f"{work}/landing-t", ticks.schema),
+                                          replay.read_replay(spark, f"{work}/landing-a", assets.schema))
+        running.maintain_keyed(updates, state, f"{work}/checkpoint")
+    want = as_bag(market_jobs.sector_turnover(spark, odd).collect())
+    assert as_bag(state.result(spark).collect()) == want
+    last = max(versioned.batch_ids(spark, state.table.path))
+    state.apply(versioned.read_batch(spark, state.changes_path, state.schema, last).drop("batch_id"), last + 1)
+    assert as_bag(state.result(spark).collect()) == want

@@ -79,3 +79,23 @@ def test_a_router_without_messages_has_empty_results(spark):
     assert router.routed(spark).count() == router.quarantined(spark).count() == 0
     router.apply(spark.createDataFrame([], "msg_partition int, msg_offset long, value string"), 0)
     assert router.routed(spark).count() == router.quarantined(spark).count() == 0
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_times_parse_only_when_they_are_exactly_the_pattern(spark, zone):
+    good = {"2024-03-10 02:30:05": dt.datetime(2024, 3, 10, 2, 30, 5), "20240229": dt.datetime(2024, 2, 29),
+            "2024/12/31": dt.datetime(2024, 12, 31)}
+    # Texts made up to look almost right.
+    bad = ["2021-02-30", "2024-03-10 24:00:00", "2024-03-10 10:00:60", "2024-03-10\n", " 20240229", "2024-3-10", "0000-01-01", "", "２０２４0229"]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        df = spark.createDataFrame([(t,) for t in [*good, *bad, None]], "t string")
+        rows = jobs.parse_times_as(df, "t", "p", ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "yyyyMMdd", "yyyy/MM/dd")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {r["t"]: r["p_time"] for r in rows if r["p_valid"]} == good
+    assert [r["t"] for r in rows if r["p_valid"] is False] == bad
+    assert [r["p_valid"] for r in rows][-1] is None
+    with pytest.raises(ValueError):
+        cal.parse_time_strict("t", "yyyy-M-dd")

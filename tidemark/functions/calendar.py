@@ -116,6 +116,24 @@ def parse_date_strict(text) -> Column:
     return F.when(t.rlike(_ISO_DATE_TEXT), F.try_to_date(t, DATE_PATTERN))
 
 
+def parse_time_strict(text, pattern: str) -> Column:
+    """Zoneless time of a text that is exactly ``pattern``, at 00:00:00 if it has no time; NULL for any other text.
+
+    The pattern takes the fixed-width parts of :data:`LABEL_PARTS`.  The time
+    is made from the text's own digits, so no session time zone moves it.
+    """
+    t, form, places, at = as_col(text), "", {}, 1
+    for word in _label_words(pattern):
+        if word == "M":
+            raise ValueError(f"pattern {pattern!r} holds 'M', which has no fixed width")
+        places[word] = F.substring(t, at, len(word)).try_cast("int")
+        at += len(word)
+        form += {"yyyy": "(?!0000)[0-9]{4}", "ss": "[0-5][0-9]"}.get(word, "[0-9]{2}" if word in LABEL_PARTS else re.escape(word))
+    parts = [places.get(word, F.lit(default)) for word, default in
+             (("yyyy", 1970), ("MM", 1), ("dd", 1), ("HH", 0), ("mm", 0), ("ss", 0))]
+    return F.when(t.rlike(rf"\A{form}\z"), F.call_function("try_make_timestamp_ntz", *parts))
+
+
 def parse_flag(text, parsed) -> Column:
     """NULL for NULL text, false when present text fails, true when it parses."""
     return F.when(as_col(text).isNotNull(), as_col(parsed).isNotNull())

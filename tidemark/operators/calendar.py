@@ -28,6 +28,14 @@ def parse_times(df: DataFrame, col: str, prefix: str) -> DataFrame:
     )
 
 
+def parse_times_as(df: DataFrame, col: str, prefix: str, patterns: tuple[str, ...]) -> DataFrame:
+    """Add ``{prefix}_time``, the ``{prefix}_pattern`` that the text fits (the first, if several) and ``{prefix}_valid``."""
+    times = [(cal.parse_time_strict(col, p), p) for p in patterns]
+    fits = F.coalesce(*[F.when(t.isNotNull(), F.struct(t.alias("time"), F.lit(p).alias("pattern"))) for t, p in times])
+    return df.withColumns({f"{prefix}_time": fits["time"], f"{prefix}_pattern": fits["pattern"],
+                           f"{prefix}_valid": cal.parse_flag(col, fits)})
+
+
 def stamp_load_time(df: DataFrame, patterns: dict[str, str], as_of=None) -> DataFrame:
     """Stamp every row with labels of the load clock ``as_of``."""
     clock = as_of_column(as_of)
@@ -167,6 +175,17 @@ def register_hour_label_function(spark: SparkSession, name: str = "dateHour", pa
     return name
 
 
+def labels_by_pattern(df: DataFrame, time_col: str, patterns: tuple[str, ...], function_name: str = "dateHour") -> DataFrame:
+    """Every row once per pattern, with ``pattern`` and the ``label`` that the SQL function gives when bound to it."""
+    labels = []
+    for i, pattern in enumerate(patterns):
+        # The call is resolved here, so the next registration leaves it as it is.
+        register_hour_label_function(df.sparkSession, function_name, pattern)
+        df = df.withColumn(f"_label_{i}", F.expr(f"{function_name}({time_col})"))
+        labels.append(F.struct(F.lit(pattern).alias("pattern"), F.col(f"_label_{i}").alias("label")))
+    return df.select("*", F.inline(F.array(*labels))).drop(*[f"_label_{i}" for i in range(len(patterns))])
+
+
 def hour_labels(df: DataFrame, time_col: str, out: str = "send_time_hour", function_name: str = "dateHour",
                 view: str = "tidemark_hour_label_input") -> DataFrame:
     """Add ``out`` = function_name(time_col) through Spark SQL, as a user query would."""

@@ -49,9 +49,9 @@ def checked_broadcast(small: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, mat
     return small
 
 
-# A key is hot when it holds more than 1/HOT_KEY_DIVISOR of the big side's rows;
-# at most HOT_KEY_DIVISOR keys can, which bounds the hot-key list that is broadcast.
-HOT_KEY_DIVISOR = 64
+# A key is hot when it holds more rows than this many average partitions.  At most half as many
+# keys as there are partitions can, which bounds the hot-key list that is broadcast.
+HOT_KEY_PARTITIONS = 2
 
 
 def keyed_join(
@@ -65,7 +65,7 @@ def keyed_join(
     extra_cond: Column | None = None,
     max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
     max_broadcast_bytes: int = BROADCAST_BYTE_LIMIT,
-    hot_divisor: int = HOT_KEY_DIVISOR,
+    hot_divisor: int | None = None,
     partitions: int | None = None,
     materialize: bool = True,
 ) -> DataFrame:
@@ -74,7 +74,8 @@ def keyed_join(
     ``small`` is checkpointed and measured; under ``max_broadcast_rows`` and
     ``max_broadcast_bytes`` it is broadcast and ``big`` never shuffles.
     Above the bounds the join shuffles on (key, salt).  Keys holding more
-    than ``1/hot_divisor`` of ``big``'s rows are hot; there are at most
+    than ``1/hot_divisor`` of ``big``'s rows (by default, more than
+    ``HOT_KEY_PARTITIONS`` average partitions) are hot; there are at most
     ``hot_divisor`` of them, so their list is broadcast.  The rows per key
     come from ``rows_col`` of ``small`` (one row per key) or, without it,
     from a count of ``big`` per key.  A hot key's rows get a salt from a hash
@@ -97,6 +98,8 @@ def keyed_join(
         return big.join(F.broadcast(small), cond, how)
     if partitions is None:
         partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if hot_divisor is None:
+        hot_divisor = max(partitions / HOT_KEY_PARTITIONS, 1)
     if rows_col is None:
         key_rows = big.groupBy(F.col(key).alias("_count_key")).agg(F.count(F.lit(1)).alias("_key_rows"))
     else:

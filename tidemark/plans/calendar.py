@@ -88,6 +88,33 @@ SELECT request_id, start_date, end_date,
 FROM p
 """
 
+# Patterns in which users type the bounds of a report.
+REQUEST_PATTERNS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "yyyyMMddHHmmss", "yyyyMMdd", "yyyy/MM/dd")
+
+
+def request_time_parse(spark: SparkSession, tables_dir: str, patterns: tuple[str, ...] = REQUEST_PATTERNS) -> DataFrame:
+    """Range bounds typed as times under the given patterns, each flagged when it fits none."""
+    r = tables.requests(spark, tables_dir).select("request_id", "start_text", "end_text")
+    r = jobs.parse_times_as(jobs.parse_times_as(r, "start_text", "start", patterns), "end_text", "end", patterns)
+    return r.drop("start_text", "end_text")
+
+
+REQUEST_TIME_PARSE_SQL = """
+WITH patterns(pattern, form) AS (VALUES
+  ('yyyy-MM-dd HH:mm:ss', '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'), ('yyyy-MM-dd', '[0-9]{4}-[0-9]{2}-[0-9]{2}'),
+  ('yyyyMMddHHmmss', '[0-9]{14}'), ('yyyyMMdd', '[0-9]{8}'), ('yyyy/MM/dd', '[0-9]{4}/[0-9]{2}/[0-9]{2}')),
+texts AS (SELECT start_text AS bound FROM report_requests UNION SELECT end_text FROM report_requests),
+times AS (
+  SELECT * FROM (
+    SELECT bound, pattern, try_strptime(rpad(regexp_replace(bound, '[^0-9]', '', 'g'), 14, '0'), '%Y%m%d%H%M%S') AS time
+    FROM texts JOIN patterns ON regexp_full_match(bound, form))
+  WHERE time IS NOT NULL)
+SELECT request_id, s.time AS start_time, s.pattern AS start_pattern,
+       CASE WHEN start_text IS NOT NULL THEN s.time IS NOT NULL END AS start_valid,
+       e.time AS end_time, e.pattern AS end_pattern, CASE WHEN end_text IS NOT NULL THEN e.time IS NOT NULL END AS end_valid
+FROM report_requests LEFT JOIN times s ON start_text = s.bound LEFT JOIN times e ON end_text = e.bound
+"""
+
 
 def load_time_stamps(spark: SparkSession, tables_dir: str, as_of: str = REPORT_CLOCK) -> DataFrame:
     """Every order stamped with labels of the load clock ``as_of``."""
@@ -372,3 +399,22 @@ years AS (
   FROM v, range(0, year(e) - year(s) + 1) r(k) WHERE period = 'year')
 SELECT * FROM days UNION ALL SELECT * FROM weeks UNION ALL SELECT * FROM months UNION ALL SELECT * FROM years
 """
+
+
+def order_counts_by_pattern(spark: SparkSession, tables_dir: str,
+                            patterns: tuple[str, ...] = (cal.HOUR_PATTERN, cal.DATE_PATTERN, cal.MONTH_PATTERN)) -> DataFrame:
+    """Distinct orders per hour, day and month of their send time in one report, labelled by the SQL function dateHour."""
+    orders = tables.orders(spark, tables_dir).where(F.col("order_no").isNotNull() & F.col("send_time").isNotNull())
+    labelled = jobs.labels_by_pattern(orders, "send_time", patterns)
+    # Distinct first, so that a month's orders are spread over all tasks.
+    return labelled.select("pattern", "label", "order_no").distinct().groupBy("pattern", "label").agg(
+        F.count(F.lit(1)).alias("orders"))
+
+
+ORDER_COUNTS_BY_PATTERN_SQL = """
+WITH labelled AS (
+  SELECT order_no, UNNEST(['yyyy-MM-dd HH', 'yyyy-MM-dd', 'yyyy-MM']) AS pattern,
+         UNNEST([strftime(send_time, '%Y-%m-%d %H'), strftime(send_time, '%Y-%m-%d'), strftime(send_time, '%Y-%m')]) AS label
+  FROM trade_orders WHERE order_no IS NOT NULL AND send_time IS NOT NULL)
+SELECT pattern, label, COUNT(DISTINCT order_no)::BIGINT AS orders FROM labelled GROUP BY 1, 2
+"""

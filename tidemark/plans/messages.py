@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import messages as msg
+from tidemark.operators.relational import shared_view
 from tidemark.sources import tables
 
 _VALID_SQL = "(CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END)"
@@ -96,6 +97,24 @@ SELECT CASE json_extract_string(value, '$.client') WHEN 'android' THEN 'sink_tab
 FROM app_messages WHERE {_VALID_SQL} AND json_extract_string(value, '$.client') IN ('android', 'ios') GROUP BY 1
 """
 
+
+def client_payload_comparison(spark: SparkSession, tables_dir: str, view: str = "tidemark_trimmed_messages") -> DataFrame:
+    """What android and ios clients send, side by side: both selections read one view of the trimmed messages."""
+    trimmed = msg.trim_payload(msg.decoded_messages(tables.messages(spark, tables_dir)))
+    rows = shared_view(trimmed.select("client", "data"), view).where(F.col("client").isin("android", "ios"))
+    return rows.groupBy("data").agg(F.count_if(F.col("client") == "android").alias("android_messages"),
+                                    F.count_if(F.col("client") == "ios").alias("ios_messages"))
+
+
+CLIENT_PAYLOAD_COMPARISON_SQL = f"""
+WITH trimmed AS (
+  SELECT CASE WHEN {_VALID_SQL} THEN json_extract_string(value, '$.client') END AS client,
+         CASE WHEN {_VALID_SQL} THEN substring(json_extract_string(value, '$.data'), 1, 6) END AS data
+  FROM app_messages)
+SELECT data, COUNT(*) FILTER (client = 'android') AS android_messages, COUNT(*) FILTER (client = 'ios') AS ios_messages
+FROM trimmed WHERE client IN ('android', 'ios') GROUP BY data
+"""
+
 CLIENT_ROUTING_SQL = f"""
 SELECT CASE json_extract_string(value, '$.client') WHEN 'android' THEN 'sink_table1' ELSE 'sink_table2' END AS sink,
        msg_partition, msg_offset, substring(json_extract_string(value, '$.data'), 1, 6) AS data,

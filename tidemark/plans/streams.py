@@ -1,8 +1,8 @@
 """Streaming jobs: each replays its tables as a finite stream and returns the maintained result.
 
 A job stages its input table under a fresh folder of the shared work area
-(``spark.checkpoint.dir``), reads it with the file stream source one staged
-file per micro-batch, runs the streaming query until the input is drained,
+(``spark.checkpoint.dir``), reads it with the file stream source in a few
+micro-batches, runs the streaming query until the input is drained,
 and returns the result table it maintained.  In production the same
 operators read a broker topic or a landing folder instead of a replay and
 run on a processing-time trigger.
@@ -17,8 +17,8 @@ from tidemark.plans import market, messages
 from tidemark.sources import replay, schemas, tables
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import event_time, running, versioned
-from tidemark.streaming.maintained import (ElapsedVolumeRatioState, SectorSpreadState, TopLevelsState, VolumeRatioState,
-                                          sector_spread_updates)
+from tidemark.streaming.maintained import (ElapsedVolumeRatioState, SectorSpreadState, SectorTurnoverState, TopLevelsState,
+                                          VolumeRatioState, sector_spread_updates, sector_turnover_updates)
 from tidemark.streaming.routing import ClientRouter
 from tidemark.streaming.runner import run_available
 from tidemark.workspace import fresh_dir
@@ -33,8 +33,9 @@ REFRESH_TRIGGER = "3 seconds"
 
 def _replayed(spark: SparkSession, df: DataFrame, work: str, slices: int, order_cols=None,
               end_marker_col: str | None = None) -> DataFrame:
-    data_dir = replay.stage_replay(df, f"{work}/replay", order_cols, slices, end_marker_col)
-    return replay.read_replay(spark, data_dir, df.schema, 1 if slices > 1 else None)
+    files = replay.files_per_slice(df, slices)
+    data_dir = replay.stage_replay(df, f"{work}/replay", order_cols, slices, end_marker_col, files)
+    return replay.read_replay(spark, data_dir, df.schema, files if slices > 1 else None)
 
 
 # ------------------------------------------------------------- volume ratio
@@ -139,6 +140,16 @@ def sector_spread_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.result(spark)
 
 
+def sector_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turnover and tick/sector pairs per sector kept current while ticks and sector rows both stream in."""
+    work = fresh_dir(spark, "sector_turnover_stream")
+    ticks = _replayed(spark, tables.ticks(spark, tables_dir), f"{work}/ticks", REPLAY_BATCHES)
+    assets = _replayed(spark, tables.assets(spark, tables_dir), f"{work}/assets", 2)
+    state = SectorTurnoverState(f"{work}/state")
+    running.maintain_keyed(sector_turnover_updates(ticks, assets), state, f"{work}/checkpoint")
+    return state.result(spark)
+
+
 # ------------------------------------------------------------- windows
 
 
@@ -222,6 +233,7 @@ RUNNING_TURNOVER_STREAM_SQL = market.TURNOVER_TOTALS_PER_STOCK_SQL
 TICK_COUNTS_PER_STOCK_STREAM_SQL = market.TICK_COUNTS_PER_STOCK_SQL
 DISTINCT_STOCKS_PER_EXCHANGE_STREAM_SQL = market.DISTINCT_STOCKS_PER_EXCHANGE_SQL
 SECTOR_SPREAD_STREAM_SQL = market.SECTOR_SPREAD_SQL
+SECTOR_TURNOVER_STREAM_SQL = market.SECTOR_TURNOVER_SQL
 MINUTE_TURNOVER_STREAM_SQL = market.MINUTE_TURNOVER_PER_STOCK_SQL
 MINUTE_PRICE_LEVELS_STREAM_SQL = market.MINUTE_PRICE_LEVELS_SQL
 CLIENT_ROUTING_SQL = messages.CLIENT_ROUTING_SQL

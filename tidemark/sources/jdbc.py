@@ -68,14 +68,17 @@ def jdbc_replay(
     slices: int = 1,
     properties: dict[str, str] | None = None,
     end_marker: bool = True,
+    **partitioning,
 ) -> DataFrame:
     """The table consumed as a finite event-time stream, ordered by ``time_col``.
 
     The scan is staged under ``stage_dir`` in ``slices`` time-ordered files,
     with an end marker that lets the last windows close; the returned
-    streaming DataFrame reads one staged file per micro-batch.
+    streaming DataFrame reads one staged file per micro-batch.  With
+    ``partitioning`` (:func:`jdbc_scan`'s ``partition_column``, bounds and
+    ``num_partitions``) the store is read over several connections.
     """
-    scan = jdbc_scan(spark, url, table, schema, properties)
+    scan = jdbc_scan(spark, url, table, schema, properties, **partitioning)
     data_dir = replay.stage_replay(scan, stage_dir, [F.col(time_col)], slices, time_col if end_marker else None)
     return replay.read_replay(spark, data_dir, schema)
 

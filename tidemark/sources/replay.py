@@ -1,8 +1,8 @@
 """Replay a stored table as a finite, ordered stream.
 
-A table is staged as Parquet files, one file per micro-batch, written one
-after another in arrival order; the file stream source then reads them
-oldest first, one file per trigger.  This is how a snapshot store (or a
+A table is staged as Parquet files in arrival order, one or more per
+micro-batch, written in parallel; the file stream source then reads them
+oldest first, one micro-batch's files per trigger.  This is how a snapshot store (or a
 table kept for back-testing) is consumed as an event-time stream: Spark has
 no streaming JDBC source, so a JDBC scan is staged the same way.
 
@@ -29,18 +29,24 @@ def slices_for(df: DataFrame, rows_per_batch: int) -> int:
     return max(1, math.ceil(df.count() / rows_per_batch))
 
 
+def files_per_slice(df: DataFrame, slices: int) -> int:
+    """Files per micro-batch that let as many tasks stage ``df`` as read it, so that they grow with the table."""
+    return max(1, math.ceil(df.rdd.getNumPartitions() / slices))
+
+
 def stage_replay(
     df: DataFrame,
     stage_dir: str,
     order_cols: list | None = None,
     slices: int = 1,
     end_marker_col: str | None = None,
+    files_per_slice: int = 1,
 ) -> str:
-    """Stage ``df`` under ``stage_dir`` as ``slices`` files in arrival order; returns the data folder.
+    """Stage ``df`` under ``stage_dir`` as ``slices * files_per_slice`` files in arrival order; returns the data folder.
 
     ``order_cols`` give the arrival order (the table's own row order when
-    omitted).  Rows are cut into ``slices`` contiguous ranges by a sampled
-    range partitioning and written in one job, one folder per range; the
+    omitted).  Rows are cut into as many contiguous ranges by a sampled
+    range partitioning and written in one job, one task and folder per range; the
     files are then moved into the data folder with modification times set
     in range order, which is the order the file stream source reads them.
     A single slice is one micro-batch of as many files as there are tasks; read
@@ -56,7 +62,7 @@ def stage_replay(
         ranges_dir = f"{stage_dir}/ranges"
         (
             df.withColumn("_arrival", F.struct(*order))
-            .repartitionByRange(slices, "_arrival")
+            .repartitionByRange(slices * files_per_slice, "_arrival")
             .withColumn("_slice", F.spark_partition_id())
             .drop("_arrival")
             .write.partitionBy("_slice")

@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DataType, DateType, DecimalType, DoubleType, LongType, StringType, StructField,
+from pyspark.sql.types import (BooleanType, DataType, DateType, DecimalType, DoubleType, LongType, StringType, StructField,
                                StructType, TimestampNTZType)
 
 from tidemark.operators.joins import BROADCAST_ROW_LIMIT, keyed_join
@@ -24,6 +24,7 @@ from tidemark.sources import schemas
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import versioned
 from tidemark.streaming.event_time import window_bounds
+from tidemark.streaming.running import KeyedState
 
 # ---------------------------------------------------------------- volume ratio
 
@@ -294,6 +295,48 @@ class SectorSpreadState:
         return self.totals.newest(spark).select("total")
 
 
+# ------------------------------------------------------------ sector turnover
+
+
+def sector_turnover_updates(ticks: DataFrame, assets: DataFrame, key: str = "stock_code", value: str = "turnover") -> DataFrame:
+    """Running state of the sector turnover over two streams: per key its ticks, and per key and sector its listings."""
+    t = ticks.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.lit(True).alias("traded"), F.lit(None).cast("string").alias("asset"), F.col(value).alias("value"))
+    a = assets.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("key"), F.lit(False).alias("traded"), "asset", F.lit(None).cast("double").alias("value"))
+    return t.unionByName(a).groupBy("key", "traded", "asset").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("rows"))
+
+
+class SectorTurnoverState(KeyedState):
+    """Per-key ticks and listings, and every sector's turnover after each micro-batch, under ``work_dir``.
+
+    The totals pair each key's summed ticks with its listings, so a sector
+    row that arrives after its ticks pairs with all of them, and a batch's
+    work grows with the number of stocks, not with history.
+    """
+
+    PARTS = StructType([StructField("key", StringType()), StructField("traded", BooleanType()), StructField("asset", StringType()),
+                        StructField("total", DoubleType()), StructField("rows", LongType())])
+    TOTALS = StructType([StructField("asset", StringType()), StructField("total_turnover", DoubleType()),
+                         StructField("pairs", LongType())])
+
+    def __init__(self, work_dir: str):
+        super().__init__(work_dir, self.PARTS, ["key", "traded", "asset"])
+        self.totals = versioned.VersionedTable(f"{work_dir}/totals", self.TOTALS)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        super().apply(batch, batch_id)
+        current = self.table.read(batch.sparkSession, batch_id)
+        ticks = current.where("traded").select("key", "total", "rows")
+        listings = current.where("not traded").select("key", "asset", F.col("rows").alias("listings"))
+        self.totals.write(ticks.join(listings, "key").groupBy("asset").agg(
+            F.sum(F.col("total") * F.col("listings")).alias("total_turnover"),
+            F.sum(F.col("rows") * F.col("listings")).alias("pairs")), batch_id)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.totals.newest(spark).drop("batch_id")
+
+
 # ---------------------------------------------------------- top price levels
 
 
