@@ -15,7 +15,7 @@ import corpus_pipeline
 from tidemark.llm import (decontamination, embedding_dedup, license_scan, line_dedup, near_dedup, packing, passages,
                           personal_data, simple8b, token_files, tokens, toxicity)
 from tidemark.llm.cuckoo import CuckooFilter
-from tidemark.llm.license_rules import PHRASES
+from tidemark.llm.license_rules import PHRASES, RULES
 from tidemark.workspace import fresh_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -57,6 +57,36 @@ def test_licence_phrases_and_suppressed_detections(spark):
     assert not found[6].detections
 
 
+def _example(pattern, r):
+    """A text that the parsed pattern matches."""
+    out = ""
+    for op, value in pattern:
+        match str(op):
+            case "LITERAL":
+                out += chr(value)
+            case "IN":
+                out += r.choice([chr(c) for kind, v in value for c in ([v] if str(kind) == "LITERAL" else range(v[0], v[1] + 1))])
+            case "MAX_REPEAT":
+                out += "".join(_example(value[2], r) for _ in range(r.randint(*value[:2])))
+            case "SUBPATTERN":
+                out += _example(value[3], r)
+            case "BRANCH":
+                out += _example(r.choice(value[1]), r)
+    return out
+
+
+def test_every_form_of_a_licence_name_opens_its_rule():
+    r = random.Random(8)
+    for rule in RULES:
+        parsed = re._parser.parse(rule.pattern.pattern)
+        for text in {_example(parsed, r) for _ in range(100)}:
+            assert set(rule.keywords) & set(text.split()), (rule.label, text)
+    for text, label in {"GPLv3": "gpl-3.0", "GPLv2 or later": "gpl-2.0", "LGPLv3": "lgpl-3.0", "AGPLv3": "agpl-3.0", "Expat license": "mit",
+                        "FreeBSD license": "bsd-2-clause", "PSF license": "python-2.0"}.items():
+        scanned = license_scan._scan(pa.array([f"Released under the {text}."])).to_pylist()
+        assert [d["label"] for d in scanned[0]["detections"]] == [label]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_ids_equal_those_of_whole_texts(name):
     r = random.Random(1)
@@ -224,6 +254,13 @@ def test_personal_data_spans(spark):
     assert [(s.kind, s.start) for s in got[14].added] == [("secret", 7)]
 
 
+def test_phone_numbers_with_spaces_only_are_proposed(spark):
+    # A made-up number.
+    rows = documents(spark, [(1, "call 555 123 4567 now")])
+    assert [(s.kind, s.start, s.end) for s in rows.select(personal_data.proposed_spans(rows.text)[1].alias("s")).first().s] == [
+        ("local-phone", 5, 17)]
+
+
 def _components(n, linked):
     label = list(range(n))
     for a, b in linked:

@@ -1,7 +1,7 @@
 """Signature rules for licence statements, over a text's lower-case words joined by single spaces.
 
-``LICENSES`` names each licence once: label, a word that every mention of it
-holds, and a pattern of its names.  ``RULES`` applies the usual forms of a
+``LICENSES`` names each licence once: label, words of which every mention of it
+holds one, and a pattern of its names.  ``RULES`` applies the usual forms of a
 statement (a tag, a grant, a link, a bare name) to each; ``NOTICES`` adds
 sentences that licence texts and file headers carry.
 """
@@ -14,25 +14,25 @@ from typing import NamedTuple
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: re.Pattern
     priority: int
     confidence: float
 
 
-# label | keyword | names
+# label | keywords | names
 LICENSES = """
 agpl-3.0 | affero | gnu affero general public licen[cs]e(?: v(?:ersion )?3)?
-agpl-3.0 | agpl | agpl(?: ?v?3)?(?: 0)?
+agpl-3.0 | agpl agplv3 agpl3 | agpl(?: ?v?3)?(?: 0)?
 gpl | gnu | gnu general public licen[cs]e
-gpl-1.0 | gpl | gpl ?v?1(?: 0)?
-gpl-2.0 | gpl | gpl ?v?2(?: 0)?(?: only| or later)?
+gpl-1.0 | gpl gplv1 gpl1 | gpl ?v?1(?: 0)?
+gpl-2.0 | gpl gplv2 gpl2 | gpl ?v?2(?: 0)?(?: only| or later)?
 gpl-2.0 | gnu | gnu general public licen[cs]e v(?:ersion )?2
-gpl-3.0 | gpl | gpl ?v?3(?: 0)?(?: only| or later)?
+gpl-3.0 | gpl gplv3 gpl3 | gpl ?v?3(?: 0)?(?: only| or later)?
 gpl-3.0 | gnu | gnu general public licen[cs]e v(?:ersion )?3
-lgpl-2.1 | lgpl | lgpl ?v?2 1(?: only| or later)?
-lgpl-2.1 | lesser | gnu (?:lesser|library) general public licen[cs]e v(?:ersion )?2(?: 1)?
-lgpl-3.0 | lgpl | lgpl ?v?3(?: 0)?(?: only| or later)?
+lgpl-2.1 | lgpl lgplv2 lgpl2 | lgpl ?v?2 1(?: only| or later)?
+lgpl-2.1 | lesser library | gnu (?:lesser|library) general public licen[cs]e v(?:ersion )?2(?: 1)?
+lgpl-3.0 | lgpl lgplv3 lgpl3 | lgpl ?v?3(?: 0)?(?: only| or later)?
 lgpl-3.0 | lesser | gnu lesser general public licen[cs]e v(?:ersion )?3
 lgpl | lesser | gnu lesser general public licen[cs]e
 gfdl-1.3 | gnu | gnu free documentation licen[cs]e
@@ -40,10 +40,10 @@ apache | apache | apache licen[cs]e
 apache-1.1 | apache | apache(?: software)? licen[cs]e v(?:ersion )?1 1
 apache-2.0 | apache | apache(?: software)? licen[cs]e v(?:ersion )?2(?: 0)?
 apache-2.0 | apache | apache 2(?: 0)?
-mit | mit | (?:mit|expat) licen[cs]e
+mit | mit expat | (?:mit|expat) licen[cs]e
 mit-0 | attribution | mit no attribution
 x11 | x11 | x11 licen[cs]e
-bsd-2-clause | bsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?
+bsd-2-clause | bsd freebsd | (?:bsd 2 clause|2 clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?
 bsd-3-clause | bsd | (?:bsd 3 clause|3 clause bsd|new bsd|modified bsd|revised bsd)(?: licen[cs]e)?
 bsd-4-clause | bsd | (?:bsd 4 clause|4 clause bsd|original bsd)(?: licen[cs]e)?
 bsd | bsd | bsd(?: style)? licen[cs]e
@@ -67,7 +67,7 @@ zlib | zlib | zlib(?: libpng)? licen[cs]e
 libpng | libpng | libpng licen[cs]e
 openssl | openssl | openssl licen[cs]e
 php-3.01 | php | php licen[cs]e
-python-2.0 | python | (?:python|psf|python software foundation) licen[cs]e
+python-2.0 | python psf | (?:python|psf|python software foundation) licen[cs]e
 ruby | ruby | ruby licen[cs]e
 perl | perl | same terms as perl itself
 ncsa | illinois | university of illinois (?:ncsa )?open source licen[cs]e
@@ -125,16 +125,16 @@ _TAG = "spdx licen[cs]e identifier "
 _LINK = "(?:opensource|spdx|gnu|apache|creativecommons) org licen[cs]es "
 
 
-def _rule(label: str, keyword: str, pattern: str, priority: int, confidence: float) -> Rule:
-    return Rule(label, keyword, re.compile(f"(?<= )(?:{pattern})(?= )"), priority, confidence)
+def _rule(label: str, keywords: str, pattern: str, priority: int, confidence: float) -> Rule:
+    return Rule(label, tuple(keywords.split()), re.compile(f"(?<= )(?:{pattern})(?= )"), priority, confidence)
 
 
 def _rules() -> list[Rule]:
     rules, tagged = [], set()
     for line in LICENSES:
-        label, keyword, names = (x.strip() for x in line.split(" | "))
-        rules.append(_rule(label, keyword, names, 1, 0.6))
-        rules.append(_rule(label, keyword, _GRANT + f"(?:{names})", 3, 0.95))
+        label, keywords, names = (x.strip() for x in line.split(" | "))
+        rules.append(_rule(label, keywords, names, 1, 0.6))
+        rules.append(_rule(label, keywords, _GRANT + f"(?:{names})", 3, 0.95))
         if label not in tagged:
             tagged.add(label)
             words = re.sub("[-.]", " ", label)

@@ -31,7 +31,8 @@ def _gates() -> tuple[np.ndarray, dict[str, list]]:
     """Hashes of all keywords, and each keyword's rules; a phrase's last word is its keyword."""
     rules = defaultdict(list)
     for rule in RULES:
-        rules[rule.keyword].append(rule)
+        for keyword in rule.keywords:
+            rules[keyword].append(rule)
     words = {*rules, *(phrase.split()[-1] for phrase in PHRASES)}
     return np.sort(np.array([word_hash(w) for w in words], np.uint64)), rules
 

@@ -22,7 +22,7 @@ from tidemark.llm.store import corpus_table, stored
 
 
 class Kind(NamedTuple):
-    """``pattern`` proposes spans in texts that hold one of ``marks``; ``form``, ``gazetteer`` and ``cue`` are
+    """``pattern`` proposes spans in texts that hold one of ``marks``, if any are given; ``form``, ``gazetteer`` and ``cue`` are
     patterns by which a span, or the text before it, gets a vote."""
 
     name: str
@@ -47,7 +47,7 @@ BASE_KINDS = (
 LOOSE_KINDS = (
     Kind("secret", r"(?i)\b(?:password|passwd|token|secret|api[_-]?key|access[_-]?key) ?[=:] ?[\"']?[A-Za-z0-9_+/-]{8,}|\bAKIA[0-9A-Z]{16}\b",
          ("=", ":", "AKIA"), r"(?=.*[0-9])(?=.*[A-Za-z]).{16,}$", r"(?i)akia|[0-9a-f]{16,}$", r"(?i)key|login|credential|config|user"),
-    Kind("local-phone", r"(?<![0-9+(.-])(?<!\+[0-9]{1,3} ?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", ("-", ".", ")"),
+    Kind("local-phone", r"(?<![0-9+(.-])(?<!\+[0-9]{1,3} ?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", (),
          r"^(?:\([0-9]{3}\) |[0-9]{3}([.-])[0-9]{3}\1)", r"^\(?[2-9][0-9]{2}", r"(?i)phone|call|tel|fon|mobil|fax"),
     Kind("hidden-email", r"(?i)(?<![a-z0-9._-])[a-z0-9._-]+ ?[\[(]at[\])] ?[a-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]+)+", ("at)", "at]", "AT)", "AT]"),
          r"(?i)[a-z]{2,}$", r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu)$", r"(?i)mail|contact|kontakt|correo|write"),
