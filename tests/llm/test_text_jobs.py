@@ -176,6 +176,14 @@ def test_edited_benchmark_passages_are_found_and_others_left(spark):
     assert decontamination.find_leaks(documents(spark, rows), bench.where("item_id < 0")).count() == 0
 
 
+def test_excerpts_of_benchmark_items_are_found_at_every_place(spark):
+    item = " ".join(prose(1, 100))[:394]
+    rows = [(n, f"{' '.join(prose(n + 10, 40))} {item[n: n + decontamination.EXCERPT]} {' '.join(prose(n + 900, 40))}")
+            for n in range(len(item) - decontamination.EXCERPT + 1)]
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {x.doc_id for x in decontamination.find_leaks(documents(spark, rows), bench).collect()} == {n for n, _ in rows}
+
+
 def test_toxicity_is_learned_from_few_labels(spark):
     # Invented insults: the classifier must learn them, since no lexicon holds them.
     rows, labels = list(ODD), []

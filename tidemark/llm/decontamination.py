@@ -7,8 +7,9 @@ diagonals (place in the document minus place in the passage), and only regions
 that reach that bound are aligned.
 
 Texts are compared as bytes with A-Z lower-cased and white space read as
-spaces.  Passages longer than ``WINDOW`` are searched as overlapping windows, so
-a leak of part of a long item is found too.
+spaces.  Passages longer than ``WINDOW`` are searched as overlapping windows.
+Short windows besides lie so close that every excerpt of ``EXCERPT`` bytes holds
+a whole one, so a leak of part of an item is found too.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from tidemark.llm.words import NOT_SPACE, groups, text_bytes
 
 Q = 8
 WINDOW = 200
+EXCERPT = 100
+SHORT_WINDOW = 76
 # Edits allowed in a passage, as a share of its length.
 EDIT_SHARE = 0.08
 # Benchmark text searched for in one pass over the documents; a larger benchmark takes several.
@@ -72,10 +75,12 @@ def _passages(rows: list) -> Passages:
     items, texts = [], []
     for item, text in rows:
         data = _FOLD[np.frombuffer(text.strip().encode(), np.uint8)]
-        last = max(len(data) - WINDOW, 0)
-        for start in sorted({*range(0, last, WINDOW // 2), last}):
-            items.append(item)
-            texts.append(data[start: start + WINDOW])
+        windows = [(WINDOW, WINDOW // 2)] + [(SHORT_WINDOW, EXCERPT - SHORT_WINDOW + 1)] * (len(data) > EXCERPT)
+        for size, stride in windows:
+            last = max(len(data) - size, 0)
+            for start in sorted({*range(0, last, stride), last}):
+                items.append(item)
+                texts.append(data[start: start + size])
     grams = [_grams(t) for t in texts]
     sizes = np.array([len(g) for g in grams], np.int64)
     window = np.repeat(np.arange(len(grams)), sizes)
@@ -136,11 +141,15 @@ def _search(data: np.ndarray, bounds: np.ndarray, known: Passages, sieve: np.nda
     window = keys // bands % len(known.texts)
     reached = np.flatnonzero(counts >= limits[window, 1])
     best = {}
+    sizes = np.array([len(t) for t in known.texts])
+    # Long windows go first, and a short one counts only where none of them is found.
+    reached = reached[np.argsort(-sizes[window[reached]], kind="stable")]
     for key, w in zip(keys[reached].tolist(), window[reached].tolist()):
         one, b, edits = key // bands // len(known.texts), key % bands - 1, int(limits[w, 0])
-        if best.get((one, known.items[w]), (1,))[0] == 0:
-            continue
         passage = known.texts[w]
+        held = best.get((one, known.items[w]))
+        if held and (held[0] == 0 or held[2] - held[1] > len(passage) + edits):
+            continue
         start = max(b * (edits + 1) - WINDOW - edits, int(bounds[one]))
         region = data[start: min((b + 2) * (edits + 1) - WINDOW + len(passage) + edits, int(bounds[one + 1]))]
         exact = region.tobytes().find(passage.tobytes())
