@@ -312,6 +312,18 @@ def test_shared_passages_are_found(spark):
     assert all(min(x.end_word, 3 * n + 60) - max(x.start_word, 3 * n) >= passages.SAME_WORDS for n, x in got.items())
 
 
+def test_passages_with_five_changed_words_are_found(spark):
+    r, rows = random.Random(7), []
+    for n in range(400):
+        passage = prose(3000 + n, passages.PASSAGE_WORDS)
+        edited = list(passage)
+        for k in r.sample(range(len(edited)), 5):
+            edited[k] = f"changed{k}"
+        rows += [(2 * n, " ".join(prose(4000 + n, 30) + passage)), (2 * n + 1, " ".join(edited + prose(5000 + n, 30)))]
+    found = {x.doc_id for x in passages.repeated_passages(documents(spark, rows)).collect()}
+    assert len(found) == len(rows)
+
+
 def test_near_embeddings_equal_brute_force(spark):
     r = np.random.default_rng(6)
     centres = r.normal(size=(40, 24))
