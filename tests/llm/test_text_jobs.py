@@ -324,6 +324,13 @@ def test_passages_with_five_changed_words_are_found(spark):
     assert len(found) == len(rows)
 
 
+def test_passages_late_in_a_very_long_text_are_found(spark):
+    shared, at = prose(21, 80), 4_250_000
+    rows = [(1, " ".join([*map(str, range(at)), *shared])), (2, " ".join(prose(22, 30) + shared))]
+    got = {x.doc_id: x for x in passages.repeated_passages(documents(spark, rows)).collect()}
+    assert (got[1].start_word, got[1].end_word) == (pytest.approx(at, abs=5), pytest.approx(at + 80, abs=5)) and set(got) == {1, 2}
+
+
 def test_near_embeddings_equal_brute_force(spark):
     r = np.random.default_rng(6)
     centres = r.normal(size=(40, 24))
