@@ -331,6 +331,15 @@ def test_passages_late_in_a_very_long_text_are_found(spark):
     assert (got[1].start_word, got[1].end_word) == (pytest.approx(at, abs=5), pytest.approx(at + 80, abs=5)) and set(got) == {1, 2}
 
 
+def test_separate_passages_of_two_texts_stay_separate(spark):
+    head, foot = prose(31, 60), prose(32, 60)
+    rows = [(n, " ".join(head + prose(40 + n, 200) + foot)) for n in (1, 2)]
+    got = sorted((x.doc_id, x.start_word, x.end_word) for x in passages.repeated_passages(documents(spark, rows)).collect())
+    assert [x[0] for x in got] == [1, 1, 2, 2]
+    for (_, start, end), want in zip(got, [(0, 60), (260, 320)] * 2):
+        assert abs(start - want[0]) <= 5 and abs(end - want[1]) <= 5
+
+
 def test_near_embeddings_equal_brute_force(spark):
     r = np.random.default_rng(6)
     centres = r.normal(size=(40, 24))
