@@ -33,9 +33,9 @@ TOP = 2000
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 # Words per index; they bound a worker's memory.
-SHARD_WORDS = 2_000_000
+SHARD_WORDS = 1_000_000
 # Text per bucket of phrases; a bucket's counts are added up in one worker's memory.
-BUCKET_BYTES = 4_000_000
+BUCKET_BYTES = 2_000_000
 # Frequent phrases that may be sent to every executor; more are joined by a shuffle.
 BROADCAST_PHRASES = 500_000
 
