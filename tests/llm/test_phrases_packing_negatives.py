@@ -101,7 +101,7 @@ def test_cuts_have_the_least_cost():
         best = {0: 0.0}
         for place, fine in zip(places.tolist(), price.tolist()):
             best[place] = fine + min(c + padding(place - p, 16) for p, c in best.items() if place - p <= 16)
-        cuts = ordered_packing.best_cuts(places, price, 16)
+        cuts = ordered_packing.best_cuts(places, price, 16, 1)
         spent = sum(padding(n, 16) for n in np.diff(cuts, prepend=0).tolist()) + price[np.isin(places, cuts)].sum()
         assert cuts[-1] == places[-1] and np.diff(cuts, prepend=0).max() <= 16 and spent == best[int(places[-1])]
 

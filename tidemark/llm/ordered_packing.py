@@ -30,9 +30,11 @@ from tidemark.llm.tokens import text_coder, tokenizer_file
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 0
 # What a cut costs, in tokens of padding: after a document, between two sentences of one, and inside a sentence.
-DOCUMENT_CUT, SENTENCE_CUT, INNER_CUT = 8.0, 10.0, 16.0
+DOCUMENT_CUT, SENTENCE_CUT, INNER_CUT = 8.0, 10.0, 24.0
 # Inside a sentence a cut may fall at every multiple of this many tokens.
-INNER_STEP = 16
+INNER_STEP = 32
+# Shorter sequences than this are not sought for their length being a power of two.
+SHORTEST = 64
 
 
 @lru_cache(maxsize=2)
@@ -46,28 +48,36 @@ def _sentence_marks(path: str) -> tuple[np.ndarray, np.ndarray]:
 
 def possible_cuts(ids: np.ndarray, doc_ends: np.ndarray, ends: np.ndarray, blank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places where a stream of tokens may be cut, in order, with the cost of each."""
-    after = np.flatnonzero(ends[ids[:-1]] & blank[ids[1:]]) + 1
-    places = np.union1d(after, doc_ends)
-    gaps = np.diff(places, prepend=0)
-    wide = np.flatnonzero(gaps > INNER_STEP)
-    inner = [np.arange(places[i] - gaps[i] + INNER_STEP, places[i], INNER_STEP) for i in wide]
-    all_places = np.union1d(places, np.concatenate(inner)) if inner else places
-    penalty = np.where(np.isin(all_places, after), SENTENCE_CUT, INNER_CUT)
-    penalty[np.isin(all_places, doc_ends)] = DOCUMENT_CUT
-    return all_places, penalty
-
-
-def best_cuts(places: np.ndarray, penalty: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> np.ndarray:
+    cost = np.zeros(len(ids) + 1)
+    cost[INNER_STEP::INNER_STEP] = INNER_CUT
+    cost[1:-1][ends[ids[:-1]] & blank[ids[1:]]] = SENTENCE_CUT
+    cost[doc_ends] = DOCUMENT_CUT
+    places = np.flatnonzero(cost)
+    return places, cost[places]
+
+
+def _exact_starts(places: np.ndarray, capacity: int, shortest: int) -> tuple[list[int], list[int]]:
+    """Pairs (end, start) of places a power of two apart, by number from 1 on, 0 being the stream's begin; ends ascend."""
+    number = np.full(places[-1] + 1, -1)
+    number[np.append(0, places)] = np.arange(len(places) + 1)
+    pairs = []
+    for power in range(shortest.bit_length() - 1, capacity.bit_length()):
+        far = np.searchsorted(places, 1 << power)
+        start = number[places[far:] - (1 << power)]
+        pairs.append(np.stack([np.arange(far, len(places)) + 1, start])[:, start >= 0])
+    pairs = np.concatenate(pairs, axis=1)
+    return pairs[:, np.argsort(pairs[0], kind="stable")].tolist()
+
+
+def best_cuts(places: np.ndarray, penalty: np.ndarray, capacity: int = SEQUENCE_TOKENS, shortest: int = SHORTEST) -> np.ndarray:
     """The places where sequences end, of least padding and penalties together; the last place is always one.
 
-    ``places`` are ascending, above 0 and at most ``capacity`` apart.
+    ``places`` are ascending, above 0 and at most ``capacity``, a power of two, apart.
+    Only lengths from ``shortest`` on count as free of padding.
     """
-    at = np.append(0, places)
-    exact: dict[int, list[int]] = {}
-    for power in range(capacity.bit_length()):
-        start = np.searchsorted(at, places - (1 << power))
-        for end in np.flatnonzero((places >= 1 << power) & (at[start] == places - (1 << power)) & (1 << power <= capacity)).tolist():
-            exact.setdefault(end + 1, []).append(int(start[end]))
+    ends, exact = _exact_starts(places, capacity, shortest)
+    ends.append(0)
+    pair, at = 0, np.append(0, places)
     at, cost, source = at.tolist(), [0.0] * len(at), [0] * len(at)
     # Starts from which a padded sequence may come, by cost plus place: ascending, the best first.
     starts = deque([(0.0, 0)])
@@ -77,7 +87,9 @@ def best_cuts(places: np.ndarray, penalty: np.ndarray, capacity: int = SEQUENCE_
             starts.popleft()
         best, origin = starts[0]
         best += capacity - place
-        for start in exact.get(end, ()):
+        while ends[pair] == end:
+            start = exact[pair]
+            pair += 1
             if cost[start] < best:
                 best, origin = cost[start], start
         cost[end], source[end] = best + fine, origin
