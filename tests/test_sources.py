@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import levels
 from tidemark.sources import generate, jdbc, replay, schemas, tables
 from tidemark.sources.topics import file_topic_source
+from tidemark.streaming.event_time import tumbling, with_event_time
 from tidemark.streaming.runner import run_available
 from tidemark.workspace import fresh_dir
 
@@ -54,10 +55,9 @@ def test_jdbc_replay_streams_the_store_in_time_order(spark):
     df = spark.createDataFrame(rows, "id long, stock_code string, current_price decimal(10,4), trade_time timestamp_ntz")
     jdbc.write_table(df, url, "snaps", "stock_code VARCHAR(64)")
     work = fresh_dir(spark, "test-jdbc-replay")
-    stream = jdbc.jdbc_replay(spark, url, "snaps", schemas.SNAPSHOTS_EXACT, "trade_time", f"{work}/stage", slices=3,
-                              partition_column="id", lower_bound=0, upper_bound=40, num_partitions=4)
-    q = run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
-    assert q.lastProgress is not None
+    for stream in jdbc.jdbc_replay(spark, url, "snaps", schemas.SNAPSHOTS_EXACT, "trade_time", f"{work}/landing", slices=3,
+                                   partition_column="id", lower_bound=0, upper_bound=40, num_partitions=4):
+        run_available(stream.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
     got = spark.read.parquet(f"{work}/out").where("stock_code is not null")
     assert as_bag(got.collect()) == as_bag(jdbc.jdbc_scan(spark, url, "snaps", schemas.SNAPSHOTS_EXACT).collect())
 
@@ -107,38 +107,51 @@ def test_generated_stream_feeds_windows(spark):
     assert rows.where(F.col("turnover") < 1).count() == 0
 
 
-def test_replay_reads_contiguous_ranges_in_arrival_order(spark, sf001):
-    snaps = tables.snapshots(spark, sf001).select("id", "stock_code", "trade_time")
+def test_replay_lands_contiguous_slices_of_any_number_of_files(spark, sf001):
+    snaps = tables.snapshots(spark, sf001).select("id", "stock_code", "trade_time").repartition(12)
     work = fresh_dir(spark, "test-replay-order")
-    staged = replay.stage_replay(snaps, f"{work}/replay", [F.col("id")], 5, end_marker_col="trade_time")
-    seen = []
+    seen = {}
 
     def record(batch, batch_id):
-        seen.append((batch_id, *batch.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()))
-
-    run_available(replay.read_replay(spark, staged, snaps.schema).writeStream.foreachBatch(record), f"{work}/checkpoint")
-    seen.sort()
-    ranges, marker = seen[:-1], seen[-1]
-    assert len(ranges) == 5
-    assert sum(r[3] for r in ranges) == snaps.count()
-    assert all(a[2] < b[1] for a, b in zip(ranges, ranges[1:]))
-    assert marker[1:] == (None, None, 1)
-
-
-def test_a_replay_of_several_files_per_batch_keeps_its_order(spark, sf001):
-    snaps = tables.snapshots(spark, sf001).select("id", "stock_code", "trade_time").repartition(8)
-    assert replay.files_per_slice(snaps, 3) == 3
-    work = fresh_dir(spark, "test-replay-files")
-    staged = replay.stage_replay(snaps, f"{work}/replay", [F.col("id")], 3, files_per_slice=3)
-    seen = []
-
-    def record(batch, batch_id):
-        seen.append((batch_id, *batch.agg(F.min("id"), F.max("id"), F.count(F.lit(1))).first()))
-
-    run_available(replay.read_replay(spark, staged, snaps.schema, 3).writeStream.foreachBatch(record), f"{work}/checkpoint")
-    seen.sort()
-    assert len(seen) == 3 and sum(r[3] for r in seen) == snaps.count()
-    assert all(a[2] < b[1] for a, b in zip(seen, seen[1:]))
+        seen[batch_id] = batch.agg(F.min("trade_time"), F.max("trade_time"), F.count(F.lit(1)), F.max("id")).first()
+
+    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", 5, end_marker=True):
+        run_available(stream.writeStream.foreachBatch(record), f"{work}/checkpoint")
+    *slices, marker = (seen[i] for i in sorted(seen))
+    assert len(slices) == 5 and sum(s[2] for s in slices) == snaps.count()
+    assert all(a[1] < b[0] for a, b in zip(slices, slices[1:]))
+    assert marker[0].year == 9000 and marker[2:] == (1, None)
+
+
+def test_a_stopped_replay_goes_on_without_losing_or_repeating_rows(spark):
+    """No row is dropped as late, although every slice has many files and the replay stops between two of them."""
+    work = fresh_dir(spark, "test-replay-stop")
+    times = [None, *(dt.datetime(2024, 3, 4, 9, 30) + dt.timedelta(seconds=s // 2) for s in range(3000))]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "id long, trade_time timestamp_ntz").repartition(16, "id")
+
+    def run(stream):
+        timed = with_event_time(stream.where("trade_time is not null"), "trade_time", "1 second")
+        counts = timed.groupBy(tumbling("event_time", "10 seconds")).count().select("count")
+        run_available(counts.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+
+    first = replay.replay_slices(rows, f"{work}/landing", "trade_time", 4, end_marker=True)
+    run(next(first))
+    # The next slice lands, and the job stops before it has read it.
+    next(first)
+    for stream in replay.replay_slices(rows, f"{work}/landing", "trade_time", 4, end_marker=True):
+        run(stream)
+    assert spark.read.parquet(f"{work}/out").agg(F.sum("count"), F.count("count")).first()[:] == (3000, 150)
+
+
+def test_a_table_streams_from_its_own_files(spark, odd):
+    work = fresh_dir(spark, "test-own-files")
+    whole = tables.ticks(spark, odd)
+    whole.repartition(3).write.parquet(f"{work}/ticks.parquet")
+    for path in (f"{odd}/company_ticks.parquet", f"{work}/ticks.parquet", f"{work}/ticks.parquet/"):
+        out = fresh_dir(spark, "test-own-files-out")
+        stream = replay.stream_files(spark, path, whole.schema)
+        run_available(stream.writeStream.format("parquet").option("path", f"{out}/rows"), f"{out}/checkpoint")
+        assert as_bag(spark.read.parquet(f"{out}/rows").collect()) == as_bag(whole.collect())
 
 
 def test_command_line_runner_writes_a_job_result(spark, odd):

@@ -19,38 +19,13 @@ from tidemark.workspace import fresh_dir
 from conftest import as_bag
 
 
-def _copy_files(spark, src_dir, dst_dir, names):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    src = jvm.org.apache.hadoop.fs.Path(src_dir)
-    fs = src.getFileSystem(conf)
-    fs.mkdirs(jvm.org.apache.hadoop.fs.Path(dst_dir))
-    for name in names:
-        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, jvm.org.apache.hadoop.fs.Path(f"{src_dir}/{name}"), fs,
-                                               jvm.org.apache.hadoop.fs.Path(f"{dst_dir}/{name}"), False, conf)
-
-
-def _staged_files(spark, data_dir):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(data_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stats = [s for s in fs.listStatus(path) if s.getPath().getName().endswith(".parquet")]
-    return [s.getPath().getName() for s in sorted(stats, key=lambda s: s.getModificationTime())]
-
-
 def test_volume_ratio_stream_resumes_after_a_stop(spark, odd):
     work = fresh_dir(spark, "test-resume")
     ticks = tables.ticks(spark, odd)
-    staged = replay.stage_replay(ticks, f"{work}/replay", slices=6)
-    files = _staged_files(spark, staged)
-    landing = f"{work}/landing"
-    state = VolumeRatioState(f"{work}/state", ticks.schema)
-    _copy_files(spark, staged, landing, files[:3])
-    run_available(replay.read_replay(spark, landing, ticks.schema).writeStream.foreachBatch(state.apply),
-                  f"{work}/checkpoint")
-    _copy_files(spark, staged, landing, files[3:])
-    run_available(replay.read_replay(spark, landing, ticks.schema).writeStream.foreachBatch(state.apply),
-                  f"{work}/checkpoint")
+    # The second half lands after the job has stopped.
+    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 2):
+        state = VolumeRatioState(f"{work}/state", ticks.schema)
+        run_available(stream.writeStream.foreachBatch(state.apply), f"{work}/checkpoint")
     expected = market.volume_ratio(ticks).dropDuplicates(["tick_id"])
     assert as_bag(state.result(spark).collect()) == as_bag(expected.collect())
 
@@ -94,19 +69,15 @@ def test_sector_row_arriving_after_its_quotes_still_pairs(spark):
 def test_keyed_running_totals_resume(spark, odd):
     work = fresh_dir(spark, "test-running")
     ticks = tables.ticks(spark, odd)
-    staged = replay.stage_replay(ticks, f"{work}/replay", slices=4)
-    files = _staged_files(spark, staged)
-    landing = f"{work}/landing"
     state = None
-    for part in (files[:2], files[2:]):
-        _copy_files(spark, staged, landing, part)
-        totals = running.running_totals(replay.read_replay(spark, landing, ticks.schema), "stock_code", "turnover")
+    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 2):
+        totals = running.running_totals(stream, "stock_code", "turnover")
         # A new state object for each run, as a restarted job would have.
         state = running.KeyedState(f"{work}/state", totals.schema, ["stock_code"])
         running.maintain_keyed(totals, state, f"{work}/checkpoint")
     assert as_bag(state.result(spark).collect()) == as_bag(market_jobs.turnover_totals_per_stock(spark, odd).collect())
     changes = spark.read.parquet(state.changes_path)
-    assert changes.select("batch_id").distinct().count() == 4
+    assert changes.select("batch_id").distinct().count() == 2
     assert changes.groupBy("batch_id", "stock_code").count().where("count > 1").count() == 0
 
 
@@ -114,13 +85,15 @@ def test_minute_windows_match_spark_watermark_drops(spark, odd):
     """The stream emits every window once input ends, equal to the batch windows."""
     work = fresh_dir(spark, "test-windows")
     ticks = tables.ticks(spark, odd)
-    staged = replay.stage_replay(ticks, f"{work}/replay", slices=1, end_marker_col="trade_time")
-    stream = replay.read_replay(spark, staged, ticks.schema, None)
-    timed = event_time.with_event_time(stream.where("trade_time is not null"), "trade_time", "5 seconds")
-    counts = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code").count()
-    out = counts.select(*event_time.window_bounds("window"), "stock_code", "count")
-    q = run_available(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
-    assert q.lastProgress is not None
+    emitted = []
+    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 3, end_marker=True):
+        timed = event_time.with_event_time(stream.where("trade_time is not null"), "trade_time", "5 seconds")
+        counts = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code").count()
+        out = counts.select(*event_time.window_bounds("window"), "stock_code", "count")
+        run_available(out.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
+        emitted.append(spark.read.schema(out.schema).parquet(f"{work}/out").count())
+    # Windows close while the replay goes on, not only at its end.
+    assert 0 < emitted[0] < emitted[1] < emitted[3]
     got = spark.read.parquet(f"{work}/out")
     want = market_jobs.minute_turnover_per_stock(spark, odd).select("window_start", "window_end", "stock_code", "ticks")
     assert as_bag(got.collect()) == as_bag(want.collect())
@@ -129,9 +102,8 @@ def test_minute_windows_match_spark_watermark_drops(spark, odd):
 def test_router_writes_json_objects_and_quarantine(spark, sf001):
     work = fresh_dir(spark, "test-router")
     msgs = tables.messages(spark, sf001)
-    staged = replay.stage_replay(msgs, f"{work}/replay", slices=3)
     router = ClientRouter(f"{work}/state")
-    router.run(replay.read_replay(spark, staged, msgs.schema), f"{work}/checkpoint")
+    router.run(replay.stream_files(spark, f"{sf001}/app_messages.parquet", msgs.schema), f"{work}/checkpoint")
     values = [json.loads(r.value) for r in router.sink_values(spark, "sink_table2").collect()]
     assert values and all(set(v) == {"data", "client"} and v["client"] == "ios" for v in values)
     assert all(v["data"] is None or len(v["data"]) <= 6 for v in values)
@@ -221,14 +193,9 @@ def test_elapsed_stream_resumes_after_a_stop(spark, sf001):
 
     work = fresh_dir(spark, "test-elapsed-resume")
     ticks = tables.ticks(spark, sf001)
-    staged = replay.stage_replay(ticks, f"{work}/replay", slices=6)
-    files = _staged_files(spark, staged)
-    landing = f"{work}/landing"
     state = ElapsedVolumeRatioState(f"{work}/state", ticks.schema)
-    for part in (files[:3], files[3:]):
-        _copy_files(spark, staged, landing, part)
-        run_available(replay.read_replay(spark, landing, ticks.schema).writeStream.foreachBatch(state.apply),
-                      f"{work}/checkpoint")
+    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 2):
+        run_available(stream.writeStream.foreachBatch(state.apply), f"{work}/checkpoint")
     clock = ticks.agg(F.max("trade_date")).first()[0]
     assert state._clock(spark)[0] == clock
     expected = market.volume_ratio(ticks, mode="elapsed", as_of=clock.isoformat(sep=" ")).dropDuplicates(["tick_id"])
@@ -272,16 +239,12 @@ def test_elapsed_stream_with_a_fixed_clock_equals_the_batch_job(spark, odd):
 def test_sector_spread_stream_resumes_after_a_stop(spark, sf001):
     work = fresh_dir(spark, "test-spread-resume")
     quotes, assets = tables.quotes(spark, sf001), tables.assets(spark, sf001)
-    staged_q = replay.stage_replay(quotes, f"{work}/replay-q", slices=4)
-    staged_a = replay.stage_replay(assets, f"{work}/replay-a", slices=2)
-    files_q, files_a = _staged_files(spark, staged_q), _staged_files(spark, staged_a)
-    for part_q, part_a in ((files_q[:2], files_a[:1]), (files_q[2:], files_a[1:])):
-        _copy_files(spark, staged_q, f"{work}/landing-q", part_q)
-        _copy_files(spark, staged_a, f"{work}/landing-a", part_a)
+    landings = zip(replay.replay_slices(quotes, f"{work}/landing-q", "trade_time", 2),
+                   replay.replay_slices(assets.withColumn("n", F.monotonically_increasing_id()), f"{work}/landing-a", "n", 2))
+    for quotes_now, assets_now in landings:
         # A new state object for each run, as a restarted job would have.
         state = SectorSpreadState(f"{work}/state")
-        updates = sector_spread_updates(replay.read_replay(spark, f"{work}/landing-q", quotes.schema),
-                                        replay.read_replay(spark, f"{work}/landing-a", assets.schema))
+        updates = sector_spread_updates(quotes_now, assets_now)
         run_available(updates.writeStream.outputMode("update").foreachBatch(state.apply), f"{work}/checkpoint")
     got = state.result(spark).first()["total"]
     want = market.sector_spread(quotes, assets).first()["total"]
@@ -291,14 +254,10 @@ def test_sector_spread_stream_resumes_after_a_stop(spark, sf001):
 def test_distinct_count_stream_resumes_without_counting_a_code_twice(spark, sf001):
     work = fresh_dir(spark, "test-distinct-resume")
     quotes = tables.quotes(spark, sf001)
-    staged = replay.stage_replay(quotes, f"{work}/replay", slices=4)
-    files = _staged_files(spark, staged)
     key_type = quotes.schema["exchange"].dataType
-    for part in (files[:2], files[2:]):
-        _copy_files(spark, staged, f"{work}/landing", part)
+    for stream in replay.replay_slices(quotes, f"{work}/landing", "trade_time", 2):
         state = running.DistinctCountState(f"{work}/state", "exchange", "stock_code", key_type, "stocks")
-        sightings = running.pair_sightings(replay.read_replay(spark, f"{work}/landing", quotes.schema),
-                                           "exchange", "stock_code")
+        sightings = running.pair_sightings(stream, "exchange", "stock_code")
         run_available(sightings.writeStream.outputMode("update").foreachBatch(state.apply), f"{work}/checkpoint")
     assert as_bag(state.result(spark).collect()) == as_bag(market_jobs.distinct_stocks_per_exchange(spark, sf001).collect())
 
@@ -309,11 +268,7 @@ def test_top_levels_stream_resumes_after_a_stop(spark, sf001):
 
     work = fresh_dir(spark, "test-levels-resume")
     snaps = tables.snapshots(spark, sf001, schemas.SNAPSHOTS_LEVELS)
-    staged = replay.stage_replay(snaps, f"{work}/replay", [F.col("trade_time")], 4, end_marker_col="trade_time")
-    files = _staged_files(spark, staged)
-    for part in (files[:2], files[2:]):
-        _copy_files(spark, staged, f"{work}/landing", part)
-        stream = replay.read_replay(spark, f"{work}/landing", snaps.schema)
+    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", 4, end_marker=True):
         timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", "1 minute")
         levels = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code", "current_price").count()
         state = TopLevelsState(f"{work}/state", schemas.SNAPSHOTS_LEVELS["current_price"].dataType, 1000)
@@ -329,12 +284,9 @@ def test_router_resumes_without_skipping_messages(spark, odd):
 
     work = fresh_dir(spark, "test-router-resume")
     msgs = tables.messages(spark, odd)
-    staged = replay.stage_replay(msgs, f"{work}/replay", slices=4)
-    files = _staged_files(spark, staged)
-    for part in (files[:2], files[2:]):
-        _copy_files(spark, staged, f"{work}/landing", part)
+    for stream in replay.replay_slices(msgs, f"{work}/landing", "msg_offset", 2):
         router = ClientRouter(f"{work}/state")
-        router.run(replay.read_replay(spark, f"{work}/landing", msgs.schema), f"{work}/checkpoint")
+        router.run(stream, f"{work}/checkpoint")
     assert as_bag(router.routed(spark).collect()) == as_bag(message_jobs.routed_messages(spark, odd).collect())
     quarantined = router.quarantined(spark).select("msg_partition", "msg_offset")
     assert as_bag(quarantined.collect()) == as_bag(
@@ -346,12 +298,7 @@ def test_minute_windows_resume_after_a_stop(spark, sf001):
 
     work = fresh_dir(spark, "test-windows-resume")
     ticks = tables.ticks(spark, sf001)
-    staged = replay.stage_replay(ticks, f"{work}/replay", slices=1, end_marker_col="trade_time")
-    files = _staged_files(spark, staged)
-    assert len(files) == 2
-    for part in (files[:1], files[1:]):
-        _copy_files(spark, staged, f"{work}/landing", part)
-        stream = replay.read_replay(spark, f"{work}/landing", ticks.schema)
+    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 4, end_marker=True):
         timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", "5 seconds")
         windows = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code").agg(
             F.sum("turnover").alias("turnover"), F.count(F.lit(1)).alias("ticks"))
@@ -367,12 +314,8 @@ def test_tick_counts_resume_into_the_declared_double_sink(spark, odd):
 
     work = fresh_dir(spark, "test-counts-resume")
     ticks = tables.ticks(spark, odd)
-    staged = replay.stage_replay(ticks, f"{work}/replay", slices=4)
-    files = _staged_files(spark, staged)
-    for part in (files[:2], files[2:]):
-        _copy_files(spark, staged, f"{work}/landing", part)
-        counts = running.running_counts(replay.read_replay(spark, f"{work}/landing", ticks.schema), "stock_code",
-                                        "tick_count")
+    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 2):
+        counts = running.running_counts(stream, "stock_code", "tick_count")
         state = running.KeyedState(f"{work}/state", counts.schema, ["stock_code"], schemas.TICK_COUNT_SINK)
         running.maintain_keyed(counts, state, f"{work}/checkpoint")
     result = state.result(spark)
@@ -385,15 +328,11 @@ def test_sector_turnover_stream_resumes_and_ignores_a_replayed_batch(spark, odd)
 
     work = fresh_dir(spark, "test-turnover-resume")
     ticks, assets = tables.ticks(spark, odd), tables.assets(spark, odd)
-    staged_t = replay.stage_replay(ticks, f"{work}/replay-t", slices=4)
-    staged_a = replay.stage_replay(assets, f"{work}/replay-a", slices=2)
-    files_t, files_a = _staged_files(spark, staged_t), _staged_files(spark, staged_a)
-    for part_t, part_a in ((files_t[:2], files_a[:1]), (files_t[2:], files_a[1:])):
-        _copy_files(spark, staged_t, f"{work}/landing-t", part_t)
-        _copy_files(spark, staged_a, f"{work}/landing-a", part_a)
+    landings = zip(replay.replay_slices(ticks, f"{work}/landing-t", "trade_time", 2),
+                   replay.replay_slices(assets.withColumn("n", F.monotonically_increasing_id()), f"{work}/landing-a", "n", 2))
+    for ticks_now, assets_now in landings:
         state = SectorTurnoverState(f"{work}/state")
-        updates = sector_turnover_updates(replay.read_replay(spark, f"{work}/landing-t", ticks.schema),
-                                          replay.read_replay(spark, f"{work}/landing-a", assets.schema))
+        updates = sector_turnover_updates(ticks_now, assets_now)
         running.maintain_keyed(updates, state, f"{work}/checkpoint")
     want = as_bag(market_jobs.sector_turnover(spark, odd).collect())
     assert as_bag(state.result(spark).collect()) == want

@@ -1,17 +1,18 @@
-"""Streaming jobs: each replays its tables as a finite stream and returns the maintained result.
-
-A job stages its input table under a fresh folder of the shared work area
-(``spark.checkpoint.dir``), reads it with the file stream source in a few
-micro-batches, runs the streaming query until the input is drained,
-and returns the result table it maintained.  In production the same
-operators read a broker topic or a landing folder instead of a replay and
-run on a processing-time trigger.
+"""Streaming jobs: each streams its stored tables and returns the maintained result.
+
+A job whose result does not depend on the order of rows streams the table's own
+files.  One with a watermark replays the table slice by slice in event-time order.
+The query runs until its input is drained, keeping its state under a fresh
+folder of the shared work area (``spark.checkpoint.dir``).  In production the same
+operators read a broker topic or a landing folder and run on a processing-time
+trigger.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.plans import market, messages
 from tidemark.sources import replay, schemas, tables
@@ -23,33 +24,24 @@ from tidemark.streaming.routing import ClientRouter
 from tidemark.streaming.runner import run_available
 from tidemark.workspace import fresh_dir
 
-# Micro-batches a replayed table is cut into, unless a job sets a rate.
-REPLAY_BATCHES = 4
-# Rows per micro-batch of the high-rate job: 4,000 ticks/s on a 3 s trigger.
-HIGH_RATE_ROWS_PER_BATCH = 12_000
+# Slices in which an event-time replay lands its table.
+REPLAY_SLICES = 4
 # Refresh interval of the jobs that emit results in small timed batches.
 REFRESH_TRIGGER = "3 seconds"
 
 
-def _replayed(spark: SparkSession, df: DataFrame, work: str, slices: int, order_cols=None,
-              end_marker_col: str | None = None) -> DataFrame:
-    files = replay.files_per_slice(df, slices)
-    data_dir = replay.stage_replay(df, f"{work}/replay", order_cols, slices, end_marker_col, files)
-    return replay.read_replay(spark, data_dir, df.schema, files if slices > 1 else None)
+def _streamed(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+    return replay.stream_files(spark, tables.table_path(tables_dir, name), schema)
 
 
 # ------------------------------------------------------------- volume ratio
 
 
 def _volume_ratio_stream(spark: SparkSession, tables_dir: str, job: str, *, recent: bool, scale: float = 1.0,
-                         slices: int | None = None, rows_per_batch: int | None = None,
                          trigger: str | None = None) -> DataFrame:
     work = fresh_dir(spark, job)
-    ticks = tables.ticks(spark, tables_dir)
-    if rows_per_batch:
-        slices = replay.slices_for(ticks, rows_per_batch)
-    stream = _replayed(spark, ticks, work, slices or REPLAY_BATCHES)
-    state = VolumeRatioState(f"{work}/state", ticks.schema, recent=recent, scale=scale)
+    stream = _streamed(spark, tables_dir, "company_ticks", schemas.TICKS)
+    state = VolumeRatioState(f"{work}/state", schemas.TICKS, recent=recent, scale=scale)
     run_available(stream.writeStream.foreachBatch(state.apply), f"{work}/checkpoint", trigger)
     return state.result(spark)
 
@@ -71,9 +63,8 @@ def volume_ratio_recent_scaled_stream(spark: SparkSession, tables_dir: str) -> D
 
 
 def volume_ratio_high_rate_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Streaming recent volume ratio at about 4,000 ticks per second (12,000 per 3 s batch)."""
-    return _volume_ratio_stream(spark, tables_dir, "volume_ratio_high_rate_stream", recent=True,
-                                rows_per_batch=HIGH_RATE_ROWS_PER_BATCH, trigger=REFRESH_TRIGGER)
+    """Streaming recent volume ratio for feeds of 4,000 ticks per second and more, refreshed every 3 seconds."""
+    return _volume_ratio_stream(spark, tables_dir, "volume_ratio_high_rate_stream", recent=True, trigger=REFRESH_TRIGGER)
 
 
 def volume_ratio_elapsed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,9 +75,8 @@ def volume_ratio_elapsed_stream(spark: SparkSession, tables_dir: str) -> DataFra
     the ratios of all that stock's ticks change with it.
     """
     work = fresh_dir(spark, "volume_ratio_elapsed_stream")
-    ticks = tables.ticks(spark, tables_dir)
-    stream = _replayed(spark, ticks, work, REPLAY_BATCHES)
-    state = ElapsedVolumeRatioState(f"{work}/state", ticks.schema)
+    stream = _streamed(spark, tables_dir, "company_ticks", schemas.TICKS)
+    state = ElapsedVolumeRatioState(f"{work}/state", schemas.TICKS)
     run_available(stream.writeStream.foreachBatch(state.apply), f"{work}/checkpoint")
     return state.result(spark)
 
@@ -97,7 +87,7 @@ def volume_ratio_elapsed_stream(spark: SparkSession, tables_dir: str) -> DataFra
 def running_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-stock running turnover totals and tick counts over all history, changed stocks emitted every 3 seconds."""
     work = fresh_dir(spark, "running_turnover_stream")
-    stream = _replayed(spark, tables.ticks(spark, tables_dir), work, REPLAY_BATCHES)
+    stream = _streamed(spark, tables_dir, "company_ticks", schemas.TICKS)
     totals = running.running_totals(stream, "stock_code", "turnover")
     state = running.KeyedState(f"{work}/state", totals.schema, ["stock_code"])
     running.maintain_keyed(totals, state, f"{work}/checkpoint", trigger=REFRESH_TRIGGER)
@@ -107,7 +97,7 @@ def running_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tick_counts_per_stock_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streaming ticks per stock, written to a (stock_code STRING, tick_count DOUBLE) sink."""
     work = fresh_dir(spark, "tick_counts_per_stock_stream")
-    stream = _replayed(spark, tables.ticks(spark, tables_dir), work, REPLAY_BATCHES)
+    stream = _streamed(spark, tables_dir, "company_ticks", schemas.TICKS)
     counts = running.running_counts(stream, "stock_code", "tick_count")
     state = running.KeyedState(f"{work}/state", counts.schema, ["stock_code"], schemas.TICK_COUNT_SINK)
     running.maintain_keyed(counts, state, f"{work}/checkpoint")
@@ -117,9 +107,8 @@ def tick_counts_per_stock_stream(spark: SparkSession, tables_dir: str) -> DataFr
 def distinct_stocks_per_exchange_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct stock codes per exchange value, kept current as quotes arrive."""
     work = fresh_dir(spark, "distinct_stocks_per_exchange_stream")
-    quotes = tables.quotes(spark, tables_dir)
-    stream = _replayed(spark, quotes, work, REPLAY_BATCHES)
-    state = running.DistinctCountState(f"{work}/state", "exchange", "stock_code", quotes.schema["exchange"].dataType,
+    stream = _streamed(spark, tables_dir, "price_quotes", schemas.QUOTES)
+    state = running.DistinctCountState(f"{work}/state", "exchange", "stock_code", schemas.QUOTES["exchange"].dataType,
                                        "stocks")
     sightings = running.pair_sightings(stream, "exchange", "stock_code")
     run_available(sightings.writeStream.outputMode("update").foreachBatch(state.apply), f"{work}/checkpoint")
@@ -132,8 +121,8 @@ def distinct_stocks_per_exchange_stream(spark: SparkSession, tables_dir: str) ->
 def sector_spread_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Medical sector spread kept current while quotes and sector rows both stream in."""
     work = fresh_dir(spark, "sector_spread_stream")
-    quotes = _replayed(spark, tables.quotes(spark, tables_dir), f"{work}/quotes", REPLAY_BATCHES)
-    assets = _replayed(spark, tables.assets(spark, tables_dir), f"{work}/assets", 2)
+    quotes = _streamed(spark, tables_dir, "price_quotes", schemas.QUOTES)
+    assets = _streamed(spark, tables_dir, "stock_assets", schemas.ASSETS)
     state = SectorSpreadState(f"{work}/state")
     updates = sector_spread_updates(quotes, assets)
     run_available(updates.writeStream.outputMode("update").foreachBatch(state.apply), f"{work}/checkpoint")
@@ -143,8 +132,8 @@ def sector_spread_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sector_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turnover and tick/sector pairs per sector kept current while ticks and sector rows both stream in."""
     work = fresh_dir(spark, "sector_turnover_stream")
-    ticks = _replayed(spark, tables.ticks(spark, tables_dir), f"{work}/ticks", REPLAY_BATCHES)
-    assets = _replayed(spark, tables.assets(spark, tables_dir), f"{work}/assets", 2)
+    ticks = _streamed(spark, tables_dir, "company_ticks", schemas.TICKS)
+    assets = _streamed(spark, tables_dir, "stock_assets", schemas.ASSETS)
     state = SectorTurnoverState(f"{work}/state")
     running.maintain_keyed(sector_turnover_updates(ticks, assets), state, f"{work}/checkpoint")
     return state.result(spark)
@@ -153,21 +142,23 @@ def sector_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------- windows
 
 
+def _minute_windows(stream: DataFrame, delay: str, *keys: str) -> GroupedData:
+    timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", delay)
+    return timed.groupBy(event_time.tumbling("event_time", "1 minute"), *keys)
+
+
 def minute_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-stock turnover in one-minute windows, five-second watermark, each window emitted once."""
     work = fresh_dir(spark, "minute_turnover_stream")
-    ticks = tables.ticks(spark, tables_dir)
-    stream = _replayed(spark, ticks, work, 1, end_marker_col="trade_time")
-    timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", "5 seconds")
-    windows = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code").agg(
-        F.sum("turnover").alias("turnover"), F.count(F.lit(1)).alias("ticks")
-    )
-    shaped = windows.select(*event_time.window_bounds("window"), "stock_code", "turnover", "ticks")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         insert_into(batch, f"{work}/out", batch_id=batch_id)
 
-    run_available(shaped.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint")
+    for stream in replay.replay_slices(tables.ticks(spark, tables_dir), f"{work}/landing", "trade_time", REPLAY_SLICES, True):
+        windows = _minute_windows(stream, "5 seconds", "stock_code").agg(
+            F.sum("turnover").alias("turnover"), F.count(F.lit(1)).alias("ticks"))
+        shaped = windows.select(*event_time.window_bounds("window"), "stock_code", "turnover", "ticks")
+        run_available(shaped.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint")
     return versioned.read_batches(spark, f"{work}/out", shaped.schema).drop("batch_id")
 
 
@@ -175,11 +166,10 @@ def minute_price_levels_stream(spark: SparkSession, tables_dir: str, n: int = 10
     """Streaming minute price levels merged into a stored top ``n`` as windows close."""
     work = fresh_dir(spark, "minute_price_levels_stream")
     snaps = tables.snapshots(spark, tables_dir, schemas.SNAPSHOTS_LEVELS)
-    stream = _replayed(spark, snaps, work, 1, order_cols=[F.col("trade_time")], end_marker_col="trade_time")
-    timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", "1 minute")
-    levels = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code", "current_price").count()
     state = TopLevelsState(f"{work}/state", schemas.SNAPSHOTS_LEVELS["current_price"].dataType, n)
-    run_available(levels.writeStream.outputMode("append").foreachBatch(state.apply), f"{work}/checkpoint")
+    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", REPLAY_SLICES, True):
+        levels = _minute_windows(stream, "1 minute", "stock_code", "current_price").count()
+        run_available(levels.writeStream.outputMode("append").foreachBatch(state.apply), f"{work}/checkpoint")
     return state.result(spark)
 
 
@@ -189,7 +179,7 @@ def minute_price_levels_stream(spark: SparkSession, tables_dir: str, n: int = 10
 def tick_arrival_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed ticks stamped with their arrival time, used as event time with no delay."""
     work = fresh_dir(spark, "tick_arrival_stamp")
-    stream = _replayed(spark, tables.ticks(spark, tables_dir), work, REPLAY_BATCHES)
+    stream = _streamed(spark, tables_dir, "company_ticks", schemas.TICKS)
     stamped = event_time.with_arrival_time(stream).select(
         "tick_id", "stock_code", "turnover", "trade_time",
         event_time.from_event_time("arrival_time").alias("arrival_time"),
@@ -205,8 +195,7 @@ def tick_arrival_stamp(spark: SparkSession, tables_dir: str) -> DataFrame:
 def client_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the client topic once per batch, trim, and route android and ios to two sinks."""
     work = fresh_dir(spark, "client_routing")
-    msgs = tables.messages(spark, tables_dir)
-    stream = _replayed(spark, msgs, work, REPLAY_BATCHES, order_cols=[F.col("msg_time"), F.col("msg_partition"), F.col("msg_offset")])
+    stream = _streamed(spark, tables_dir, "app_messages", schemas.MESSAGES)
     router = ClientRouter(f"{work}/state")
     router.run(stream, f"{work}/checkpoint")
     return router.routed(spark)

@@ -2,13 +2,14 @@
 
 The scan reads only the declared columns, with the declared types, and can
 split the read into parallel range queries on a numeric column.  Spark has
-no streaming JDBC source, so a replay stages the scan as time-ordered
-Parquet files and streams them back (a snapshot of the store, not change
-capture).  Connection settings always come from the caller.
+no streaming JDBC source, so a replay lands the scan slice by slice in event-time
+order and streams what has landed (a snapshot of the store, not change capture).  Connection settings always come from the caller.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,23 +65,22 @@ def jdbc_replay(
     table: str,
     schema: StructType,
     time_col: str,
-    stage_dir: str,
+    folder: str,
     slices: int = 1,
     properties: dict[str, str] | None = None,
     end_marker: bool = True,
     **partitioning,
-) -> DataFrame:
-    """The table consumed as a finite event-time stream, ordered by ``time_col``.
+) -> Iterator[DataFrame]:
+    """The table consumed as a finite event-time stream, slice after slice of ``time_col``.
 
-    The scan is staged under ``stage_dir`` in ``slices`` time-ordered files,
-    with an end marker that lets the last windows close; the returned
-    streaming DataFrame reads one staged file per micro-batch.  With
+    Yields the stream after each slice has landed in ``folder``; run the query
+    each time until its input is drained (see :func:`replay.replay_slices`).  The
+    store answers one range query per slice, over several connections with
     ``partitioning`` (:func:`jdbc_scan`'s ``partition_column``, bounds and
-    ``num_partitions``) the store is read over several connections.
+    ``num_partitions``).  An end marker lets the last windows close.
     """
     scan = jdbc_scan(spark, url, table, schema, properties, **partitioning)
-    data_dir = replay.stage_replay(scan, stage_dir, [F.col(time_col)], slices, time_col if end_marker else None)
-    return replay.read_replay(spark, data_dir, schema)
+    return replay.replay_slices(scan, folder, time_col, slices, end_marker)
 
 
 def write_table(df: DataFrame, url: str, table: str, column_types: str | None = None,

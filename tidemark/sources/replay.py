@@ -1,121 +1,75 @@
-"""Replay a stored table as a finite, ordered stream.
-
-A table is staged as Parquet files in arrival order, one or more per
-micro-batch, written in parallel; the file stream source then reads them
-oldest first, one micro-batch's files per trigger.  This is how a snapshot store (or a
-table kept for back-testing) is consumed as an event-time stream: Spark has
-no streaming JDBC source, so a JDBC scan is staged the same way.
-
-An optional end marker (a row whose event time lies far in the future)
-is staged last: it moves the watermark past every real window, so that a
-finite replay emits its last windows.  Its own window never closes and is
-never emitted.
+"""Stored tables consumed as finite streams.
+
+A job whose result does not depend on the order of rows streams the table's own
+files; nothing is copied (:func:`stream_files`).  A job with a watermark needs its rows in
+event-time order: :func:`replay_slices` lands the table slice after slice in a
+folder, and the job runs its query from the same checkpoint after each.  A
+slice is one micro-batch, however many files it has, so no row can be late and
+windows close while the replay goes on.
+
+The last slice may be followed by an end marker, a row whose event time lies far in the
+future: it moves the watermark past every real window, so that the last ones
+are emitted too.  The marker's own window never closes.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.streaming.versioned import exists
+
 # Event time of the end marker: later than any real event.
 END_MARKER_TIME = "9000-01-01 00:00:00"
 
 
-def slices_for(df: DataFrame, rows_per_batch: int) -> int:
-    """Number of micro-batches that hold ``rows_per_batch`` rows each."""
-    return max(1, math.ceil(df.count() / rows_per_batch))
-
-
-def files_per_slice(df: DataFrame, slices: int) -> int:
-    """Files per micro-batch that let as many tasks stage ``df`` as read it, so that they grow with the table."""
-    return max(1, math.ceil(df.rdd.getNumPartitions() / slices))
-
-
-def stage_replay(
-    df: DataFrame,
-    stage_dir: str,
-    order_cols: list | None = None,
-    slices: int = 1,
-    end_marker_col: str | None = None,
-    files_per_slice: int = 1,
-) -> str:
-    """Stage ``df`` under ``stage_dir`` as ``slices * files_per_slice`` files in arrival order; returns the data folder.
-
-    ``order_cols`` give the arrival order (the table's own row order when
-    omitted).  Rows are cut into as many contiguous ranges by a sampled
-    range partitioning and written in one job, one task and folder per range; the
-    files are then moved into the data folder with modification times set
-    in range order, which is the order the file stream source reads them.
-    A single slice is one micro-batch of as many files as there are tasks; read
-    whole, end marker included, no row of it can be late.
-    """
-    spark = df.sparkSession
-    data_dir = f"{stage_dir}/data"
-    order = order_cols or [F.monotonically_increasing_id()]
-    if slices <= 1:
-        ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols) if order_cols else df
-        ordered.write.parquet(data_dir)
-    else:
-        ranges_dir = f"{stage_dir}/ranges"
-        (
-            df.withColumn("_arrival", F.struct(*order))
-            .repartitionByRange(slices * files_per_slice, "_arrival")
-            .withColumn("_slice", F.spark_partition_id())
-            .drop("_arrival")
-            .write.partitionBy("_slice")
-            .parquet(ranges_dir)
-        )
-        _line_up(spark, ranges_dir, data_dir)
-    if end_marker_col:
-        marker = spark.range(1).select(
-            *[
-                (F.lit(END_MARKER_TIME).cast(f.dataType) if f.name == end_marker_col else F.lit(None).cast(f.dataType)).alias(f.name)
-                for f in df.schema.fields
-            ]
-        )
-        marker.coalesce(1).write.mode("append").parquet(data_dir)
-    return data_dir
-
-
-def _line_up(spark: SparkSession, ranges_dir: str, data_dir: str) -> None:
-    """Move the range files written under ``ranges_dir`` into ``data_dir``, oldest first.
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a stored table, or those landing in a folder, oldest first.
 
-    Each file gets a modification time one second after the previous
-    range's, all in the past, so the stream reads the ranges in order and
-    later appends (the end marker) come after them.  Only file metadata is
-    touched; no rows are read or rewritten.
+    A micro-batch takes all files present, or ``files_per_batch`` of them.  ``path``
+    may be one file or a folder.
     """
-    jvm = spark.sparkContext._jvm
-    path_cls = jvm.org.apache.hadoop.fs.Path
-    src = path_cls(ranges_dir)
-    fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    ranges = []
-    for status in fs.listStatus(src):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("_slice="):
-            ranges.append((int(name.split("=", 1)[1]), status.getPath()))
-    files = []
-    for _, folder in sorted(ranges):
-        names = sorted(
-            st.getPath().getName() for st in fs.listStatus(folder) if st.isFile() and st.getPath().getName().endswith(".parquet")
-        )
-        files.extend(path_cls(folder, n) for n in names)
-    target_dir = path_cls(data_dir)
-    fs.mkdirs(target_dir)
-    first = jvm.java.lang.System.currentTimeMillis() - (len(files) + 1) * 1000
-    for i, source in enumerate(files):
-        target = path_cls(target_dir, f"range-{i:08d}.parquet")
-        if not fs.rename(source, target):
-            raise OSError(f"could not move {source} to {target}")
-        fs.setTimes(target, first + i * 1000, -1)
-
-
-def read_replay(spark: SparkSession, data_dir: str, schema: StructType, files_per_batch: int | None = 1) -> DataFrame:
-    """Streaming read of a staged replay, ``files_per_batch`` staged files (all of them when None) per micro-batch."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(data_dir)
+    # The file source wants a folder or a pattern; the pattern also matches a table that is one file.
+    return reader.parquet(path.rstrip("/") + "*")
+
+
+def _bounds(df: DataFrame, folder: str, order_col: str, slices: int) -> list:
+    """Upper bounds of all slices but the last, found once and kept beside them."""
+    if slices <= 1:
+        return []
+    spark, path = df.sparkSession, f"{folder}/bounds"
+    if not exists(spark, f"{path}/_SUCCESS"):
+        cut = F.percentile_approx(order_col, [n / slices for n in range(1, slices)], 10_000)
+        df.agg(cut.alias("bounds")).write.mode("overwrite").parquet(path)
+    return sorted(set(spark.read.parquet(path).first()["bounds"] or []))
+
+
+def replay_slices(df: DataFrame, folder: str, order_col: str, slices: int = 1, end_marker: bool = False) -> Iterator[DataFrame]:
+    """Land ``df`` in ``folder`` in about ``slices`` equal slices by ``order_col``, yielding the stream to run after each.
+
+    Run the query until its input is drained, with one checkpoint for all slices.
+    A replay that stopped goes on with the same folder and checkpoint: slices that
+    have landed are not written again.  Rows without ``order_col`` come first.
+    Each slice is read from ``df`` by a range filter, which reaches a Parquet
+    scan or a relational store.
+    """
+    spark, col = df.sparkSession, F.col(order_col)
+    bounds = _bounds(df, folder, order_col, slices)
+    parts = []
+    for low, high in zip([None, *bounds], [*bounds, None]):
+        above = col.isNull() | F.lit(True) if low is None else col > F.lit(low)
+        parts.append(df.where(above if high is None else above & (col.isNull() | (col <= F.lit(high)))))
+    if end_marker:
+        parts.append(spark.range(1).select(*[
+            F.lit(END_MARKER_TIME if f.name == order_col else None).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
+    for number, part in enumerate(parts):
+        landed = f"{folder}/slice-{number:06d}"
+        if not exists(spark, f"{landed}/_SUCCESS"):
+            part.write.mode("overwrite").parquet(landed)
+        yield stream_files(spark, f"{folder}/slice-", df.schema)

@@ -18,11 +18,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def stream_path(tables_dir: str, name: str) -> str:
-    """Path form that the file stream source accepts for a one-file table."""
-    return table_path(tables_dir, name) + "*"
-
-
 def read_declared(
     spark: SparkSession,
     path: str,
