@@ -18,6 +18,7 @@ from tidemark.plans import market, messages
 from tidemark.sources import replay, schemas, tables
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import event_time, running, versioned
+from tidemark.streaming.feed_load import TickLoad, TickTable
 from tidemark.streaming.maintained import (ElapsedVolumeRatioState, SectorSpreadState, SectorTurnoverState, TopLevelsState,
                                           VolumeRatioState, sector_spread_updates, sector_turnover_updates)
 from tidemark.streaming.routing import ClientRouter
@@ -26,6 +27,8 @@ from tidemark.workspace import fresh_dir
 
 # Slices in which an event-time replay lands its table.
 REPLAY_SLICES = 4
+# Loads in which the tick table is filled to show its upkeep.
+SMALL_LOADS = 8
 # Refresh interval of the jobs that emit results in small timed batches.
 REFRESH_TRIGGER = "3 seconds"
 
@@ -173,6 +176,26 @@ def minute_price_levels_stream(spark: SparkSession, tables_dir: str, n: int = 10
     return state.result(spark)
 
 
+# ------------------------------------------------------------- tick tables
+
+
+def tick_feed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The warehouse's clean tick table: each usable tick once, under its proper stock code, by trading day."""
+    work = fresh_dir(spark, "tick_feed_load")
+    load = TickLoad(work)
+    load.run(_streamed(spark, tables_dir, "company_ticks", schemas.TICKS), f"{work}/checkpoint")
+    return load.clean.read(spark)
+
+
+def tick_table_upkeep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every tick once, loaded in many small parts whose files are merged between loads."""
+    work = fresh_dir(spark, "tick_table_upkeep")
+    ticks = TickTable(work, fan_in=4)
+    for stream in replay.replay_slices(tables.ticks(spark, tables_dir), f"{work}/landing", "tick_id", SMALL_LOADS):
+        ticks.run(stream, f"{work}/checkpoint")
+    return ticks.read(spark)
+
+
 # ------------------------------------------------------------- arrival
 
 
@@ -223,6 +246,13 @@ TICK_COUNTS_PER_STOCK_STREAM_SQL = market.TICK_COUNTS_PER_STOCK_SQL
 DISTINCT_STOCKS_PER_EXCHANGE_STREAM_SQL = market.DISTINCT_STOCKS_PER_EXCHANGE_SQL
 SECTOR_SPREAD_STREAM_SQL = market.SECTOR_SPREAD_SQL
 SECTOR_TURNOVER_STREAM_SQL = market.SECTOR_TURNOVER_SQL
+TICK_FEED_LOAD_SQL = """
+SELECT DISTINCT tick_id, upper(trim(stock_code)) AS stock_code, turnover, market_count, current_market_value, trade_time,
+  trade_date, CAST(trade_time AS DATE) AS trade_day
+FROM company_ticks
+WHERE regexp_full_match(upper(trim(stock_code)), '(SZ|SH|BJ|HK)-[0-9]{6}') AND turnover IS NOT NULL AND trade_time IS NOT NULL
+"""
+TICK_TABLE_UPKEEP_SQL = "SELECT DISTINCT * FROM company_ticks"
 MINUTE_TURNOVER_STREAM_SQL = market.MINUTE_TURNOVER_PER_STOCK_SQL
 MINUTE_PRICE_LEVELS_STREAM_SQL = market.MINUTE_PRICE_LEVELS_SQL
 CLIENT_ROUTING_SQL = messages.CLIENT_ROUTING_SQL
