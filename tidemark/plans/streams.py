@@ -18,6 +18,7 @@ from tidemark.plans import market, messages
 from tidemark.sources import replay, schemas, tables
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import event_time, running, versioned
+from tidemark.streaming.elapsed_spread import ElapsedSpreadState, spread_rows
 from tidemark.streaming.feed_load import TickLoad, TickTable
 from tidemark.streaming.maintained import (ElapsedVolumeRatioState, SectorSpreadState, SectorTurnoverState, TopLevelsState,
                                           VolumeRatioState, sector_spread_updates, sector_turnover_updates)
@@ -132,6 +133,16 @@ def sector_spread_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state.result(spark)
 
 
+def sector_spread_elapsed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medical sector spread over the 26 days before a clock that moves with the quotes until it stands at the report time."""
+    work = fresh_dir(spark, "sector_spread_elapsed_stream")
+    assets = _streamed(spark, tables_dir, "stock_assets", schemas.ASSETS)
+    state = ElapsedSpreadState(f"{work}/state", until=market.REPORT_CLOCK)
+    for quotes in replay.replay_slices(tables.quotes(spark, tables_dir), f"{work}/landing", "trade_time", REPLAY_SLICES):
+        run_available(spread_rows(quotes, assets).writeStream.foreachBatch(state.apply), f"{work}/checkpoint")
+    return state.result(spark, market.REPORT_CLOCK)
+
+
 def sector_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turnover and tick/sector pairs per sector kept current while ticks and sector rows both stream in."""
     work = fresh_dir(spark, "sector_turnover_stream")
@@ -245,6 +256,7 @@ RUNNING_TURNOVER_STREAM_SQL = market.TURNOVER_TOTALS_PER_STOCK_SQL
 TICK_COUNTS_PER_STOCK_STREAM_SQL = market.TICK_COUNTS_PER_STOCK_SQL
 DISTINCT_STOCKS_PER_EXCHANGE_STREAM_SQL = market.DISTINCT_STOCKS_PER_EXCHANGE_SQL
 SECTOR_SPREAD_STREAM_SQL = market.SECTOR_SPREAD_SQL
+SECTOR_SPREAD_ELAPSED_STREAM_SQL = market.SECTOR_SPREAD_ELAPSED_SQL
 SECTOR_TURNOVER_STREAM_SQL = market.SECTOR_TURNOVER_SQL
 TICK_FEED_LOAD_SQL = """
 SELECT DISTINCT tick_id, upper(trim(stock_code)) AS stock_code, turnover, market_count, current_market_value, trade_time,

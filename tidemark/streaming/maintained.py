@@ -24,6 +24,7 @@ from tidemark.sources import schemas
 from tidemark.sources.sinks import insert_into
 from tidemark.streaming import versioned
 from tidemark.streaming.event_time import window_bounds
+from tidemark.streaming.merged import MergedTable
 from tidemark.streaming.running import KeyedState
 
 # ---------------------------------------------------------------- volume ratio
@@ -32,7 +33,8 @@ from tidemark.streaming.running import KeyedState
 class VolumeRatioState:
     """State of a streaming volume ratio under ``work_dir``.
 
-    * ``arrivals``: every arrived tick, one partition per micro-batch.
+    * ``arrivals``: every arrived tick with its micro-batch, in a table whose small
+      files are merged as the stream goes on.
     * ``baselines``: after each micro-batch, per stock, the summed turnover of
       all arrived ticks stamped with a trade_date (copies counted each time)
       and the number of arrived ticks: the previous snapshot plus the batch's
@@ -47,6 +49,8 @@ class VolumeRatioState:
     stocks whose tick counts make them hot.
     """
 
+    ARRIVALS_BY: str | None = None
+
     def __init__(self, work_dir: str, tick_schema: StructType, key: str = "stock_code", value: str = "turnover",
                  stamp: str = "trade_date", row_id: str = "tick_id", keep=("tick_id", "stock_code", "trade_time"),
                  recent: bool = False, scale: float = 1.0, minutes: int = BASELINE_MINUTES,
@@ -59,10 +63,9 @@ class VolumeRatioState:
         self.sink_schema = sink_schema
         self.max_broadcast_rows = max_broadcast_rows
         self.baselines = versioned.VersionedTable(self.baselines_path, self._baseline_schema())
-
-    @property
-    def arrivals_path(self):
-        return f"{self.work_dir}/arrivals"
+        batch = StructField("batch_id", LongType())
+        self.arrivals = MergedTable(f"{work_dir}/arrivals", StructType([*self._arrivals_schema().fields, batch]),
+                                    self.ARRIVALS_BY, row_id)
 
     @property
     def baselines_path(self):
@@ -87,7 +90,7 @@ class VolumeRatioState:
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*self._columns()).persist()
-        versioned.write_batch(batch, self.arrivals_path, batch_id)
+        self._keep(batch, batch_id)
         partial = batch.groupBy(self.key).agg(
             F.sum(F.when(F.col(self.stamp).isNotNull(), F.col(self.value))).alias("turnover_sum"),
             F.count(F.lit(1)).alias("ticks"),
@@ -102,6 +105,10 @@ class VolumeRatioState:
         insert_into(ratios, self.sink_path, self.sink_schema, batch_id=batch_id)
         batch.unpersist()
 
+    def _keep(self, batch: DataFrame, batch_id: int) -> None:
+        self.arrivals.load(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        self.arrivals.merge(batch.sparkSession)
+
     def _recent_condition(self, clock=None) -> Column:
         """The feed's written recency test: any tick with a stamp is recent."""
         return F.col(self.stamp).isNotNull()
@@ -121,8 +128,7 @@ class VolumeRatioState:
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Current ratio of every arrived tick, one row per ``row_id``."""
-        arrivals = versioned.read_batches(spark, self.arrivals_path, self._arrivals_schema())
-        arrivals = arrivals.drop("batch_id").dropDuplicates([self.row_id])
+        arrivals = self.arrivals.read(spark).drop("batch_id").dropDuplicates([self.row_id])
         current = self.baselines.newest(spark).drop("batch_id")
         return self._ratios(arrivals, current)
 
@@ -139,11 +145,11 @@ class ElapsedVolumeRatioState(VolumeRatioState):
     crossed, not the history.  A stock whose ticks left changes its baseline,
     and the result, joined to the newest baseline when read, revises all its
     ticks.  Sums are exact decimals, so a stock whose ticks have all left has
-    a baseline of exactly zero and NULL ratios.  Arrived ticks are stored in
-    one folder per stamp day, and finding the ones that left lists and reads
-    only the folders of the days the bound crossed.
+    a baseline of exactly zero and NULL ratios.  Arrived ticks are stored by
+    stamp day, and finding the ones that left reads only the days the bound crossed.
     """
 
+    ARRIVALS_BY = "_stamp_day"
     SUM_TYPE = DecimalType(38, 10)
     CLOCK = StructType([StructField("as_of", TimestampNTZType()), StructField("low", TimestampNTZType())])
 
@@ -186,7 +192,7 @@ class ElapsedVolumeRatioState(VolumeRatioState):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*self._columns()).withColumn("_stamp_day", F.to_date(self.stamp)).persist()
-        versioned.write_batch(batch, self.arrivals_path, batch_id, outer_partitions=("_stamp_day",))
+        self._keep(batch, batch_id)
         prev_as_of, prev_low = self._clock(spark, before=batch_id)
         if self.fixed_as_of is not None:
             as_of = self.fixed_as_of
@@ -200,10 +206,9 @@ class ElapsedVolumeRatioState(VolumeRatioState):
         if as_of is not None:
             parts.append(self._sums(batch.where(t.between(_ntz(low), _ntz(as_of))), 1))
         if prev_low is not None and low > prev_low:
-            crossed = [prev_low.date() + dt.timedelta(days=d) for d in range((low.date() - prev_low.date()).days + 1)]
-            earlier = versioned.read_folders(
-                spark, self.arrivals_path, self._arrivals_schema(), [f"_stamp_day={d.isoformat()}" for d in crossed]
-            ).where((F.col("batch_id") < batch_id) & (t >= _ntz(prev_low)) & (t < _ntz(low)))
+            earlier = self.arrivals.read(spark).where(
+                F.col("_stamp_day").between(F.lit(prev_low.date()), F.lit(low.date())) & (F.col("batch_id") < batch_id)
+                & (t >= _ntz(prev_low)) & (t < _ntz(low)))
             parts.append(self._sums(earlier, -1))
         snap = parts[0]
         for part in parts[1:]:
@@ -221,8 +226,7 @@ class ElapsedVolumeRatioState(VolumeRatioState):
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Current ratio of every arrived tick against the newest baseline and clock."""
-        arrivals = versioned.read_batches(spark, self.arrivals_path, self._arrivals_schema())
-        arrivals = arrivals.drop("batch_id", "_stamp_day").dropDuplicates([self.row_id])
+        arrivals = self.arrivals.read(spark).drop("batch_id", "_stamp_day").dropDuplicates([self.row_id])
         current = self.baselines.newest(spark).drop("batch_id")
         as_of, _ = self._clock(spark)
         return self._ratios(arrivals, current, as_of)
