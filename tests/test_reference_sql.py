@@ -6,7 +6,7 @@ import pytest
 
 from conftest import as_bag, duck
 
-MODULES = ["market", "calendar", "messages", "streams", "feed_quality", "intraday"]
+MODULES = ["market", "calendar", "messages", "streams", "feed_quality", "intraday", "reports"]
 
 
 def _cases():

@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.plans import calendar, feed_quality, intraday, market, messages, streams
+from tidemark.plans import calendar, feed_quality, intraday, market, messages, reports, streams
 
-PLAN_MODULES = (market, calendar, messages, streams, feed_quality, intraday)
+PLAN_MODULES = (market, calendar, messages, streams, feed_quality, intraday, reports)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
