@@ -115,7 +115,7 @@ def test_replay_lands_contiguous_slices_of_any_number_of_files(spark, sf001):
     def record(batch, batch_id):
         seen[batch_id] = batch.agg(F.min("trade_time"), F.max("trade_time"), F.count(F.lit(1)), F.max("id")).first()
 
-    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", 5, end_marker=True):
+    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", 5, end_marker="trade_time"):
         run_available(stream.writeStream.foreachBatch(record), f"{work}/checkpoint")
     *slices, marker = (seen[i] for i in sorted(seen))
     assert len(slices) == 5 and sum(s[2] for s in slices) == snaps.count()
@@ -134,15 +134,32 @@ def test_a_stopped_replay_goes_on_without_losing_or_repeating_rows(spark):
         counts = timed.groupBy(tumbling("event_time", "10 seconds")).count().select("count")
         run_available(counts.writeStream.format("parquet").option("path", f"{work}/out"), f"{work}/checkpoint")
 
-    first = replay.replay_slices(rows, f"{work}/landing", "trade_time", 4, end_marker=True)
+    first = replay.replay_slices(rows, f"{work}/landing", "trade_time", 4, end_marker="trade_time")
     run(next(first))
     # The next slice lands, and the job stops before it has read it.
     next(first)
-    for stream in replay.replay_slices(rows, f"{work}/landing", "trade_time", 4, end_marker=True):
+    for stream in replay.replay_slices(rows, f"{work}/landing", "trade_time", 4, end_marker="trade_time"):
         run(stream)
     assert spark.read.parquet(f"{work}/out").agg(F.sum("count"), F.count("count")).first()[:] == (3000, 150)
 
 
+def test_late_rows_are_those_that_spark_dropped(spark, sf001):
+    from tidemark.streaming.late import late_rows
+
+    work, progress = fresh_dir(spark, "test-late"), []
+    ticks = tables.ticks(spark, sf001).dropDuplicates(["tick_id"])
+    late = late_rows(ticks, work, "tick_id", "trade_time", "trade_date", "5 seconds", "1 minute", 5, progress).collect()
+    dropped = sum(op.numRowsDroppedByWatermark for p in progress for op in p.stateOperators)
+    assert 0 < dropped == sum(r.dropped for r in late) == len(late)
+    # On the test's own rows: the second slice brings one row of a closed window and one of an open one.
+    t = dt.datetime(2024, 3, 4, 9, 30)
+    rows = [(1, t, 1), (2, t + dt.timedelta(minutes=5), 2), (3, t, 3), (4, t + dt.timedelta(minutes=5, seconds=-1), 4),
+            (5, t + dt.timedelta(minutes=5, seconds=1), 5), (6, None, 6)]
+    table = spark.createDataFrame(rows, "id long, at timestamp_ntz, n int")
+    got = late_rows(table, fresh_dir(spark, "test-late-rows"), "id", "at", "n", "5 seconds", "1 minute", 3)
+    assert [tuple(r) for r in got.collect()] == [(3, 1, 1)]
+
+
 def test_a_table_streams_from_its_own_files(spark, odd):
     work = fresh_dir(spark, "test-own-files")
     whole = tables.ticks(spark, odd)

@@ -86,7 +86,7 @@ def test_minute_windows_match_spark_watermark_drops(spark, odd):
     work = fresh_dir(spark, "test-windows")
     ticks = tables.ticks(spark, odd)
     emitted = []
-    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 3, end_marker=True):
+    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 3, end_marker="trade_time"):
         timed = event_time.with_event_time(stream.where("trade_time is not null"), "trade_time", "5 seconds")
         counts = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code").count()
         out = counts.select(*event_time.window_bounds("window"), "stock_code", "count")
@@ -268,7 +268,7 @@ def test_top_levels_stream_resumes_after_a_stop(spark, sf001):
 
     work = fresh_dir(spark, "test-levels-resume")
     snaps = tables.snapshots(spark, sf001, schemas.SNAPSHOTS_LEVELS)
-    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", 4, end_marker=True):
+    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", 4, end_marker="trade_time"):
         timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", "1 minute")
         levels = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code", "current_price").count()
         state = TopLevelsState(f"{work}/state", schemas.SNAPSHOTS_LEVELS["current_price"].dataType, 1000)
@@ -298,7 +298,7 @@ def test_minute_windows_resume_after_a_stop(spark, sf001):
 
     work = fresh_dir(spark, "test-windows-resume")
     ticks = tables.ticks(spark, sf001)
-    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 4, end_marker=True):
+    for stream in replay.replay_slices(ticks, f"{work}/landing", "trade_time", 4, end_marker="trade_time"):
         timed = event_time.with_event_time(stream.where(F.col("trade_time").isNotNull()), "trade_time", "5 seconds")
         windows = timed.groupBy(event_time.tumbling("event_time", "1 minute"), "stock_code").agg(
             F.sum("turnover").alias("turnover"), F.count(F.lit(1)).alias("ticks"))

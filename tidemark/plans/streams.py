@@ -20,6 +20,7 @@ from tidemark.sources.sinks import insert_into
 from tidemark.streaming import event_time, running, versioned
 from tidemark.streaming.elapsed_spread import ElapsedSpreadState, spread_rows
 from tidemark.streaming.feed_load import TickLoad, TickTable
+from tidemark.streaming.late import late_rows
 from tidemark.streaming.maintained import (ElapsedVolumeRatioState, SectorSpreadState, SectorTurnoverState, TopLevelsState,
                                           VolumeRatioState, sector_spread_updates, sector_turnover_updates)
 from tidemark.streaming.routing import ClientRouter
@@ -28,6 +29,8 @@ from tidemark.workspace import fresh_dir
 
 # Slices in which an event-time replay lands its table.
 REPLAY_SLICES = 4
+# Micro-batches in which the jobs that look for late rows take their table.
+LATE_SLICES = 12
 # Loads in which the tick table is filled to show its upkeep.
 SMALL_LOADS = 8
 # Refresh interval of the jobs that emit results in small timed batches.
@@ -168,7 +171,7 @@ def minute_turnover_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     def write(batch: DataFrame, batch_id: int) -> None:
         insert_into(batch, f"{work}/out", batch_id=batch_id)
 
-    for stream in replay.replay_slices(tables.ticks(spark, tables_dir), f"{work}/landing", "trade_time", REPLAY_SLICES, True):
+    for stream in replay.replay_slices(tables.ticks(spark, tables_dir), f"{work}/landing", "trade_time", REPLAY_SLICES, "trade_time"):
         windows = _minute_windows(stream, "5 seconds", "stock_code").agg(
             F.sum("turnover").alias("turnover"), F.count(F.lit(1)).alias("ticks"))
         shaped = windows.select(*event_time.window_bounds("window"), "stock_code", "turnover", "ticks")
@@ -181,12 +184,25 @@ def minute_price_levels_stream(spark: SparkSession, tables_dir: str, n: int = 10
     work = fresh_dir(spark, "minute_price_levels_stream")
     snaps = tables.snapshots(spark, tables_dir, schemas.SNAPSHOTS_LEVELS)
     state = TopLevelsState(f"{work}/state", schemas.SNAPSHOTS_LEVELS["current_price"].dataType, n)
-    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", REPLAY_SLICES, True):
+    for stream in replay.replay_slices(snaps, f"{work}/landing", "trade_time", REPLAY_SLICES, "trade_time"):
         levels = _minute_windows(stream, "1 minute", "stock_code", "current_price").count()
         run_available(levels.writeStream.outputMode("append").foreachBatch(state.apply), f"{work}/checkpoint")
     return state.result(spark)
 
 
+def late_tick_drops_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ticks that a five-second watermark drops from one-minute windows when they arrive in the order of their feed stamps."""
+    return late_rows(tables.ticks(spark, tables_dir), fresh_dir(spark, "late_tick_drops_stream"), "tick_id", "trade_time", "trade_date",
+                     "5 seconds", "1 minute", LATE_SLICES)
+
+
+def late_snapshot_drops_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of snapshot rows that a one-minute watermark drops when the store is replayed in insert order."""
+    late = late_rows(tables.snapshots(spark, tables_dir), fresh_dir(spark, "late_snapshot_drops_stream"), "id", "trade_time", "id",
+                     "1 minute", "1 minute", LATE_SLICES)
+    return late.agg(F.coalesce(F.sum("dropped"), F.lit(0)).alias("dropped_rows"))
+
+
 # ------------------------------------------------------------- tick tables
 
 

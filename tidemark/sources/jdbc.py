@@ -80,7 +80,7 @@ def jdbc_replay(
     ``num_partitions``).  An end marker lets the last windows close.
     """
     scan = jdbc_scan(spark, url, table, schema, properties, **partitioning)
-    return replay.replay_slices(scan, folder, time_col, slices, end_marker)
+    return replay.replay_slices(scan, folder, time_col, slices, time_col if end_marker else None)
 
 
 def write_table(df: DataFrame, url: str, table: str, column_types: str | None = None,

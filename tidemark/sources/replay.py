@@ -50,12 +50,14 @@ def _bounds(df: DataFrame, folder: str, order_col: str, slices: int) -> list:
     return sorted(set(spark.read.parquet(path).first()["bounds"] or []))
 
 
-def replay_slices(df: DataFrame, folder: str, order_col: str, slices: int = 1, end_marker: bool = False) -> Iterator[DataFrame]:
+def replay_slices(df: DataFrame, folder: str, order_col: str, slices: int = 1,
+                  end_marker: str | None = None) -> Iterator[DataFrame]:
     """Land ``df`` in ``folder`` in about ``slices`` equal slices by ``order_col``, yielding the stream to run after each.
 
     Run the query until its input is drained, with one checkpoint for all slices.
     A replay that stopped goes on with the same folder and checkpoint: slices that
     have landed are not written again.  Rows without ``order_col`` come first.
+    ``end_marker`` names the event-time column, if an end marker is wanted.
     Each slice is read from ``df`` by a range filter, which reaches a Parquet
     scan or a relational store.
     """
@@ -67,7 +69,7 @@ def replay_slices(df: DataFrame, folder: str, order_col: str, slices: int = 1, e
         parts.append(df.where(above if high is None else above & (col.isNull() | (col <= F.lit(high)))))
     if end_marker:
         parts.append(spark.range(1).select(*[
-            F.lit(END_MARKER_TIME if f.name == order_col else None).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
+            F.lit(END_MARKER_TIME if f.name == end_marker else None).cast(f.dataType).alias(f.name) for f in df.schema.fields]))
     for number, part in enumerate(parts):
         landed = f"{folder}/slice-{number:06d}"
         if not exists(spark, f"{landed}/_SUCCESS"):
