@@ -33,9 +33,10 @@ class Kind(NamedTuple):
     cue: str
 
 
+# Groups repeat without a way back (++), which would cost the regular expressions a stack frame for each repetition.
 # A match begins where a run of its characters begins, or where the last match ended; so each run is read once.
 BASE_KINDS = (
-    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", ("@",),
+    Kind("email", r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++", ("@",),
          r"\.[A-Za-z]{2,}$", r"(?i)\.(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu)$", r"(?i)mail|contact|kontakt|correo|write"),
     Kind("ip", r"(?:\G|(?<![0-9]))[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", (".",),
          r"^[0-9]{1,3}(?:\.[0-9]{1,3}){3}$", r"^(?!0\.|127\.|255\.)", r"(?i)\bip\b|address|server|host|from"),
@@ -49,7 +50,7 @@ LOOSE_KINDS = (
          ("=", ":", "AKIA"), r"(?=.*[0-9])(?=.*[A-Za-z]).{16,}$", r"(?i)akia|[0-9a-f]{16,}$", r"(?i)key|login|credential|config|user"),
     Kind("local-phone", r"(?<![0-9+(.-])(?<!\+[0-9]{1,3} ?)\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", (),
          r"^(?:\([0-9]{3}\) |[0-9]{3}([.-])[0-9]{3}\1)", r"^\(?[2-9][0-9]{2}", r"(?i)phone|call|tel|fon|mobil|fax"),
-    Kind("hidden-email", r"(?i)(?<![a-z0-9._-])[a-z0-9._-]+ ?[\[(]at[\])] ?[a-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]+)+", ("at)", "at]", "AT)", "AT]"),
+    Kind("hidden-email", r"(?i)(?<![a-z0-9._-])[a-z0-9._-]+ ?[\[(]at[\])] ?[a-z0-9-]+(?: ?(?:\.|[\[(]dot[\])]) ?[a-z0-9-]+)++", ("at)", "at]", "AT)", "AT]"),
          r"(?i)[a-z]{2,}$", r"(?i)(?:com|org|net|edu|gov|info|io|de|fr|es|it|uk|eu)$", r"(?i)mail|contact|kontakt|correo|write"),
 )
 LABELERS = ("form", "gazetteer", "context")
