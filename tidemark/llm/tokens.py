@@ -19,8 +19,9 @@ import pyarrow as pa
 
 from tidemark.llm.words import groups, hash_spans, text_bytes
 
-# Distinct pieces remembered by a worker; beyond it the memory starts afresh.
+# Distinct pieces, and ids of them all, remembered by a worker; beyond either the memory starts afresh.
 REMEMBERED_PIECES = 1_000_000
+REMEMBERED_IDS = 8_000_000
 GROUP_BYTES = 1_000_000
 
 _ALNUM = np.zeros(256, bool)
@@ -90,7 +91,7 @@ class TextCoder:
             starts = np.flatnonzero(cut)
             starts, ends = starts[:-1], starts[1:]
             codes, keys = pd.factorize(hash_spans(data, starts, ends))
-            if len(self.keys) + len(keys) > REMEMBERED_PIECES:
+            if len(self.keys) + len(keys) > REMEMBERED_PIECES or len(self.ids) > REMEMBERED_IDS:
                 self._forget()
             at = np.searchsorted(self.keys, keys)
             new = np.flatnonzero(np.append(self.keys, np.uint64(0))[at] != keys) if len(self.keys) else np.arange(len(keys))

@@ -3,13 +3,15 @@
 The text jobs look at every word of every document.  Making a Python string
 of each would cost most of their time, so a batch is split and hashed with a
 few array passes.  A word's hash is a polynomial over random 64-bit byte codes
-with A-Z coded as a-z, finished by a mixer.
+with A-Z coded as a-z, finished by a mixer.  Such polynomials collide for certain
+patterns of a thousand letters and more, so long spans are hashed by BLAKE2.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +20,8 @@ import pyarrow.compute as pc
 
 # Texts are taken in groups of about this many bytes, which bounds the arrays made for them.
 GROUP_BYTES = 1_000_000
+# Spans of this many bytes get a cryptographic hash.
+LONG_SPAN = 512
 
 # Bytes that belong to words: everything but white space; or ASCII letters, digits and all non-ASCII characters.
 NOT_SPACE = np.ones(256, bool)
@@ -63,12 +67,22 @@ def _powers(base: int, size: int) -> np.ndarray:
         return np.cumprod(steps, dtype=np.uint64)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray | None = None) -> np.ndarray:
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray = _EXACT_CODES) -> np.ndarray:
     """Hash of ``data[starts[i]: ends[i]]`` for every i; ``codes`` gives each byte's 64-bit code."""
+    hashes = _polynomials(data, starts, ends, codes)
+    folded = codes[ord("A")] == codes[ord("a")]
+    for i in np.flatnonzero(ends - starts >= LONG_SPAN).tolist():
+        span = data[starts[i]: ends[i]].tobytes()
+        digest = blake2b(span.lower() if folded else span, digest_size=8, key=codes[:4].tobytes()).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
+
+
+def _polynomials(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
     with np.errstate(over="ignore"):
         size = 1 << max(20, int(len(data) + 1).bit_length())
         total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((_EXACT_CODES if codes is None else codes)[data] * _powers(_BASE, size)[: len(data)], out=total[1:])
+        np.cumsum(codes[data] * _powers(_BASE, size)[: len(data)], out=total[1:])
         return mix((total[ends] - total[starts]) * _powers(_INVERSE, size)[starts])
 
 
