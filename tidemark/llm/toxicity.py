@@ -41,7 +41,7 @@ WRITTEN_LEXICONS = {
                "crétin idiote abruti idiota imbécil estúpido estúpida tonto",
     "contempt": "trash scum garbage vermin worthless pathetic disgusting abschaum wertlos widerlich erbärmlich ordure "
                 "vermine minable dégoûtant basura escoria inútil asqueroso patético",
-    "hostility": "kill die hate hurt shut hasse verrecke crève déteste muérete odio",
+    "hostility": "kill hate hurt shut hasse verrecke crève déteste muérete odio",
 }
 
 
@@ -83,11 +83,12 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _learn_lexicon(toxic: np.ndarray, doc: np.ndarray, feature: np.ndarray) -> Lexicon:
     base = np.clip(toxic.mean() if len(toxic) else 0.5, 1e-3, 1 - 1e-3)
-    marked = np.bincount(feature[toxic[doc] > 0], minlength=BUCKETS)
-    total = np.maximum(np.bincount(feature, minlength=BUCKETS), 1)
+    present, place = np.unique(feature, return_inverse=True)
+    marked = np.bincount(place[toxic[doc] > 0], minlength=len(present))
+    total = np.bincount(place, minlength=len(present))
     share = np.clip(marked / total, 1e-12, 1 - 1e-12)
     evidence = marked * np.log(share / base) + (total - marked) * np.log((1 - share) / (1 - base))
-    learned = np.flatnonzero((evidence > LEXICON_EVIDENCE) & (share > LEXICON_SHARE))
+    learned = present[(evidence > LEXICON_EVIDENCE) & (share > LEXICON_SHARE)]
     # A pattern and a word of it can share a bucket number only by accident, so the number tells neither; deal both out.
     written = {name: np.array([word_hash(w) % BUCKETS for w in words.split()]) for name, words in WRITTEN_LEXICONS.items()}
     features = np.unique(np.concatenate([learned, *written.values()]))
@@ -145,12 +146,15 @@ def fit_label_model(agreements: np.ndarray, n: int, prior: float) -> LabelModel:
 
 
 def _fit_classifier(labels: np.ndarray, doc: np.ndarray, feature: np.ndarray, n_features: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on soft labels, both classes weighted alike, by accelerated gradient steps."""
+    """Logistic regression on soft labels, both classes weighted alike, by accelerated gradient steps.
+
+    Without labels every feature, then one of a written lexicon, speaks for toxicity alike.
+    """
+    if not len(labels):
+        return np.full(n_features, 2.0), -1.0
     positive = np.clip(labels.sum(), 1e-6, None)
     weight = np.where(labels > 0.5, len(labels) / positive, len(labels) / max(len(labels) - positive, 1e-6)) / 2
     w, bias, dw, db = np.zeros(n_features), -1.0, np.zeros(n_features), 0.0
-    if not len(labels):
-        return w, bias
     for _ in range(400):
         margin = np.bincount(doc, w[feature], len(labels)) + bias
         slope = weight * (1 / (1 + np.exp(-margin)) - labels)
