@@ -210,16 +210,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     members = checked_broadcast(stored(own.select("id").distinct(), "unexplained"), materialize=False)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     details = stored(texts.join(members, "id").mapInArrow(_details, "id long, detail array<long>"), "details")
-    own = own.join(details, "id")
+    own = own.join(details, "id").join(classes.select("id", "bands"), "id")
     outside = own.where("component <> anchor").select(
-        "band", "value", F.col("id").alias("x"), F.col("component").alias("of_x"), F.col("detail").alias("detail_x"))
+        "band", "value", F.col("id").alias("x"), F.col("component").alias("of_x"), F.col("detail").alias("detail_x"),
+        F.col("bands").alias("bands_x"))
     rest = own.where("id <> centre").select(
-        "band", "value", F.col("id").alias("y"), F.col("component").alias("of_y"), F.col("detail").alias("detail_y"))
+        "band", "value", F.col("id").alias("y"), F.col("component").alias("of_y"), F.col("detail").alias("detail_y"),
+        F.col("bands").alias("bands_y"))
     differing = F.lit(0)
     for k in range(2 * DETAIL_PERMUTATIONS // 64):
         differing = differing + F.bit_count(F.col("detail_x")[k].bitwiseXOR(F.col("detail_y")[k]))
     met = (outside["band"] == rest["band"]) & (outside["value"] == rest["value"]) & (F.col("of_x") != F.col("of_y"))
-    others = outside.join(rest, met & (differing <= DIFFERING_BITS)).select(
+    # Of two documents in different components one lies outside in every band they share, so the first such band will do.
+    first = F.array_position(F.zip_with("bands_x", "bands_y", lambda x, y: x == y), F.lit(True)) - 1 == outside["band"]
+    others = outside.join(rest, met & (differing <= DIFFERING_BITS) & first).select(
         F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     others = stored(others.join(tried, ["a", "b"], "left_anti"), "pairs")
