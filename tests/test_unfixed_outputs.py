@@ -23,5 +23,6 @@ def test_arrival_stamps_are_one_clock_per_micro_batch(spark, odd):
     assert stamped.count() == ticks.count()
     assert stamped.where(F.col("arrival_time").isNull()).count() == 0
     clocks = stamped.select("arrival_time").distinct().count()
-    assert 1 <= clocks <= streams.REPLAY_BATCHES
+    # A table of one file is one micro-batch.
+    assert clocks == 1
     assert sorted(stamped.select("tick_id").collect()) == sorted(ticks.select("tick_id").collect())
