@@ -324,6 +324,26 @@ def test_passages_with_five_changed_words_are_found(spark):
     assert len(found) == len(rows)
 
 
+def test_passages_of_overlapping_excerpts_equal_brute_force(spark):
+    size, rows = passages.PASSAGE_WORDS, []
+    for n in range(40):
+        source, r = prose(6000 + n, 140), random.Random(n)
+        cuts = [(0, 85), (45, 130), (40, 90), (40, 90)] if n % 2 else [(at, at + r.randrange(30, 80)) for at in r.sample(range(60), 4)]
+        rows += [(10 * n + k, " ".join(prose(7000 + 10 * n + k, 20) + source[a: b] + prose(8000 + 10 * n + k, 20)))
+                 for k, (a, b) in enumerate(cuts)]
+    holders = collections.defaultdict(set)
+    for doc_id, text in rows:
+        words = text.split()
+        for at in range(len(words) - size + 1):
+            holders[tuple(words[at: at + size])].add((doc_id, at))
+    found = collections.defaultdict(list)
+    for x in passages.repeated_passages(documents(spark, rows)).collect():
+        found[x.doc_id].append((x.start_word, x.end_word))
+    shared = [place for places in holders.values() if len({d for d, _ in places}) > 1 for place in places]
+    assert len(shared) > 500
+    assert all(any(start <= at and at + size <= end for start, end in found[doc_id]) for doc_id, at in shared)
+
+
 def test_passages_late_in_a_very_long_text_are_found(spark):
     shared, at = prose(21, 80), 4_250_000
     rows = [(1, " ".join([*map(str, range(at)), *shared])), (2, " ".join(prose(22, 30) + shared))]
