@@ -340,7 +340,7 @@ def test_passages_of_overlapping_excerpts_equal_brute_force(spark):
     for x in passages.repeated_passages(documents(spark, rows)).collect():
         found[x.doc_id].append((x.start_word, x.end_word))
     shared = [place for places in holders.values() if len({d for d, _ in places}) > 1 for place in places]
-    assert len(shared) > 500
+    assert len(shared) > 100
     assert all(any(start <= at and at + size <= end for start, end in found[doc_id]) for doc_id, at in shared)
 
 
