@@ -375,6 +375,15 @@ def test_near_embeddings_equal_brute_force(spark):
     assert {g.vec_id: (g.n_links, g.component_id) for g in embedding_dedup.near_embeddings(df).collect()} == want
 
 
+def test_comparing_embeddings_writes_no_vector_once_for_each_pair(spark, monkeypatch):
+    plans, stored = {}, embedding_dedup.stored
+    monkeypatch.setattr(embedding_dedup, "stored", lambda df, job: plans.update(
+        {job: df._jdf.queryExecution().executedPlan().toString()}) or stored(df, job))
+    x = np.random.default_rng(8).normal(size=(300, 16)).tolist()
+    assert embedding_dedup.near_embeddings(spark.createDataFrame(list(enumerate(x)), "vec_id long, embedding array<float>")).count() == 300
+    assert "Exchange" not in plans["vector-links"]
+
+
 def test_empty_tables(spark):
     none = documents(spark, ODD).where("false")
     tokenizer = f"{TOKENIZERS}/byte_bpe_50k.json"
