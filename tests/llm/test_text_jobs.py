@@ -16,6 +16,7 @@ from tidemark.llm import (decontamination, embedding_dedup, license_scan, line_d
                           personal_data, simple8b, token_files, tokens, toxicity)
 from tidemark.llm.cuckoo import CuckooFilter
 from tidemark.llm.license_rules import PHRASES, RULES
+from tidemark.llm.words import NOT_SPACE, split_words
 from tidemark.workspace import fresh_dir
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
@@ -351,6 +352,21 @@ def test_passages_late_in_a_very_long_text_are_found(spark):
     assert (got[1].start_word, got[1].end_word) == (pytest.approx(at, abs=5), pytest.approx(at + 80, abs=5)) and set(got) == {1, 2}
 
 
+def test_repeated_passage_keys_are_counted_without_a_row_for_each_window(spark, monkeypatch):
+    shared, written, stored = prose(33, 90), {}, passages.stored
+    texts = documents(spark, [(n, " ".join(prose(60 + n, 300) + shared)) for n in range(6)]).select("doc_id", "text").coalesce(1)
+    monkeypatch.setattr(passages, "stored", lambda df, job: written.update(
+        {job: df._jdf.queryExecution().optimizedPlan().toString()}) or stored(df, job))
+    got = {x.key for x in passages._repeated(texts).collect()}
+    want = collections.defaultdict(set)
+    for doc_id, text in texts.collect():
+        for key, _, _ in passages._single(passages._passages(next(split_words(pa.array([text]), NOT_SPACE)))):
+            for k in key:
+                want[int(passages._marks(k))].add(doc_id)
+    assert got == {k for k, docs in want.items() if len(docs) > 1} and len(got) >= passages.HASHES
+    assert "marks" in written["passage-keys"] and "Aggregate" not in written["passage-keys"]
+
+
 def test_separate_passages_of_two_texts_stay_separate(spark):
     head, foot = prose(31, 60), prose(32, 60)
     rows = [(n, " ".join(head + prose(40 + n, 200) + foot)) for n in (1, 2)]
