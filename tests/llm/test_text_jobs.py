@@ -325,6 +325,26 @@ def test_passages_with_five_changed_words_are_found(spark):
     assert len(found) == len(rows)
 
 
+@pytest.mark.parametrize("at_once", [None, 4])
+def test_near_passages_are_found_between_other_texts_with_their_phrases(spark, monkeypatch, at_once):
+    if at_once:
+        monkeypatch.setattr(passages, "GROUP_WINDOWS", at_once)
+    r, rows, apart = random.Random(8), [], []
+    for n in range(40):
+        passage = prose(9000 + n, 55)
+        edited = list(passage)
+        for k in (8, 27, 46):
+            edited[k] = f"changed{k}"
+        rows += [(1000 + 2 * n, " ".join(prose(9100 + n, 30) + passage)), (1001 + 2 * n, " ".join(edited + prose(9200 + n, 30)))]
+        # All phrases of both, but never a passage.
+        apart += [text[k: k + 10] for text in (passage, edited) for k in range(0, 46, 5)]
+    for doc_id in (1, 2, 3, 5001, 5002, 5003):
+        r.shuffle(apart)
+        rows.append((doc_id, " ".join(w for k, piece in enumerate(apart) for w in piece + prose(10_000 * doc_id + k, 20))))
+    found = {(x.doc_id, x.passage_doc) for x in passages.repeated_passages(documents(spark, rows)).collect()}
+    assert found == {(1000 + n, 1000 + n // 2 * 2) for n in range(80)}
+
+
 def test_passages_of_overlapping_excerpts_equal_brute_force(spark):
     size, rows = passages.PASSAGE_WORDS, []
     for n in range(40):
