@@ -387,6 +387,31 @@ def test_repeated_passage_keys_are_counted_without_a_row_for_each_window(spark,
     assert "marks" in written["passage-keys"] and "Aggregate" not in written["passage-keys"]
 
 
+def test_a_run_of_one_word_gives_few_windows():
+    texts = pa.array([" ".join(prose(70, 60)), " ".join(["word"] * 6400)])
+    for _, first, last in passages._single(passages._passages(next(split_words(texts, NOT_SPACE)))):
+        assert len(first) < 300 and (last - first + 1).sum() == 6400 + 60 - 2 * (passages.PASSAGE_WORDS - 1)
+
+
+def test_edited_passages_of_repeated_words_are_found(spark):
+    rows = []
+    for n in range(60):
+        passage = [f"one{n}"] * 22 + ["and"] * 12 + [f"two{n}"] * 26
+        edited = passage[:15] + ["edited"] + passage[16:40] + ["changed"] + passage[41:]
+        rows += [(2 * n, " ".join(prose(100 + n, n) + passage)), (2 * n + 1, " ".join(prose(200 + n, 3 * n) + edited + prose(300 + n, 30)))]
+    found = {(x.doc_id, x.passage_doc) for x in passages.repeated_passages(documents(spark, rows)).collect()}
+    assert {doc // 2 for doc, other in found if doc // 2 == other // 2 and doc != other} == set(range(60))
+    assert all(doc // 2 == other // 2 for doc, other in found)
+
+
+def test_joined_windows_are_not_linked_again():
+    # 40 texts that agree with each other, in one group.
+    near = np.tile(np.arange(1, 96, dtype=np.uint8), (40, 1))
+    near[np.arange(40), 40 + np.arange(40) % 10] = 100 + np.arange(40)
+    links = [pair for own, other, _, _ in passages._partners(np.zeros(40, np.int64), np.arange(40), near) for pair in zip(own, other)]
+    assert len(links) == 39 and {int(own) for own, _ in links} == set(range(1, 40))
+
+
 def test_separate_passages_of_two_texts_stay_separate(spark):
     head, foot = prose(31, 60), prose(32, 60)
     rows = [(n, " ".join(head + prose(40 + n, 200) + foot)) for n in (1, 2)]
